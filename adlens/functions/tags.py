@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import is_blank, not_blank, utf16_length
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+def empty_tags() -> Column:
+    """An empty ``array<string>``: a row with no tags from a tagger."""
+    return F.array().cast("array<string>")
 
 
 def ad_slot_tags() -> Column:
@@ -94,4 +97,4 @@ def keyword_tags(min_len: int = 3, max_len: int = 8) -> Column:
 
 def business_area_tags(areas_col: str = "areas") -> Column:
     """One unprefixed tag per cached business area of the row's cell; empty when unknown."""
-    return F.coalesce(F.col(areas_col), EMPTY_TAGS)
+    return F.coalesce(F.col(areas_col), empty_tags())

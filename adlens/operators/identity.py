@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, primary_user_key
-from adlens.functions.tags import EMPTY_TAGS
+from adlens.functions.tags import empty_tags
 from adlens.operators.graph import connected_components
 from adlens.operators.tags import standard_tags, with_catalogue_name
 
@@ -53,7 +53,7 @@ def identity_vertices(log: DataFrame, catalogue: DataFrame) -> DataFrame:
         "sessionid",
         F.col("pos").cast("int").alias("pos"),
         "id",
-        F.when(F.col("pos") == 0, F.col("tags")).otherwise(EMPTY_TAGS).alias("tags"),
+        F.when(F.col("pos") == 0, F.col("tags")).otherwise(empty_tags()).alias("tags"),
     )
 
 

@@ -61,7 +61,7 @@ def standard_tags(include_device: bool = False, include_areas: bool = False, uni
     if include_areas:
         parts.append(TG.business_area_tags("areas"))
     # A NULL array would make concat drop the row's other tags.
-    return F.concat(*[F.coalesce(p, TG.EMPTY_TAGS) for p in parts])
+    return F.concat(*[F.coalesce(p, TG.empty_tags()) for p in parts])
 
 
 def explode_tags(rows: DataFrame, key_cols: list[str], tags_col: str = "tags") -> DataFrame:
@@ -80,7 +80,7 @@ def row_tags(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None = Non
         rows = with_business_areas(rows, cache)
     tags = standard_tags(include_device=include_device, include_areas=cache is not None)
     if extra_taggers:
-        tags = F.concat(tags, *[F.coalesce(t, TG.EMPTY_TAGS) for t in extra_taggers])
+        tags = F.concat(tags, *[F.coalesce(t, TG.empty_tags()) for t in extra_taggers])
     tagged = rows.select(primary_user_key().alias("user_key"), tags.alias("tags"))
     return explode_tags(tagged, ["user_key"])
 
