@@ -58,11 +58,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    multi_parent = e.groupBy("node").count().where(F.col("count") > 1)
-    if not multi_parent.isEmpty():
-        return False
-    chained = e.join(e.select(F.col("node").alias("parent")), "parent", "left_semi")
-    return chained.isEmpty()
+    """True when every vertex has at most one parent and no parent has a parent itself.
+
+    One aggregation over both ends of every edge answers both questions.
+    """
+    as_child = e.select(F.col("node").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    as_parent = e.select(F.col("parent").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    per_vertex = as_child.unionByName(as_parent).groupBy("v").agg(
+        F.sum("up").alias("parents"), F.max("down").alias("is_parent")
+    )
+    bad = per_vertex.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
+    return bad.isEmpty()
 
 
 def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
