@@ -14,35 +14,39 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 SERVICE_BOX = (3.0, 54.0, 73.0, 135.0)
 
 
+def _spread_bits(v: Column) -> Column:
+    """Move bit i of a 16-bit integer to bit 2i (the "Morton" spreading steps)."""
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask).cast("long"))
+    return v
+
+
 def geohash(lat: Column | str, lon: Column | str, precision: int = 6) -> Column:
     """Standard geohash of a point, computed with integer bit arithmetic.
 
-    The point is quantised to ``5 * precision / 2`` bits per axis, the bits are
-    interleaved starting with longitude's highest, and each group of 5 bits
-    indexes the base-32 alphabet. No Python runs per row.
+    Each axis is quantised to ``5 * precision / 2`` bits, the bits are
+    interleaved starting with longitude's highest (a Morton code), and each
+    group of 5 bits indexes the base-32 alphabet. Precision is at most 6 here,
+    which keeps every axis within 16 bits. No Python runs per row.
     """
+    if not 1 <= precision <= 6:
+        raise ValueError("precision must be between 1 and 6")
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     total_bits = 5 * precision
     lon_bits = (total_bits + 1) // 2
     lat_bits = total_bits // 2
-    x = F.least(F.floor((lon + 180.0) / 360.0 * float(1 << lon_bits)), F.lit((1 << lon_bits) - 1))
-    y = F.least(F.floor((lat + 90.0) / 180.0 * float(1 << lat_bits)), F.lit((1 << lat_bits) - 1))
-
-    def bit(k: int) -> Column:
-        # k counts interleaved bits from the most significant (0).
-        if k % 2 == 0:
-            return F.shiftright(x, lon_bits - 1 - k // 2).bitwiseAND(1)
-        return F.shiftright(y, lat_bits - 1 - k // 2).bitwiseAND(1)
-
+    x = F.least(F.floor((lon + 180.0) / 360.0 * float(1 << lon_bits)), F.lit((1 << lon_bits) - 1)).cast("long")
+    y = F.least(F.floor((lat + 90.0) / 180.0 * float(1 << lat_bits)), F.lit((1 << lat_bits) - 1)).cast("long")
+    if lon_bits == lat_bits:
+        code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
+    else:
+        code = _spread_bits(x).bitwiseOR(F.shiftleft(_spread_bits(y), 1))
     alphabet = F.lit(GEOHASH_ALPHABET)
-    chars = []
-    for i in range(precision):
-        idx = None
-        for j in range(5):
-            term = F.shiftleft(bit(5 * i + j), 4 - j)
-            idx = term if idx is None else idx + term
-        chars.append(alphabet.substr(idx.cast("int") + 1, F.lit(1)))
+    chars = [
+        alphabet.substr(F.shiftright(code, total_bits - 5 * (i + 1)).bitwiseAND(31).cast("int") + 1, F.lit(1))
+        for i in range(precision)
+    ]
     return F.concat(*chars)
 
 

@@ -91,7 +91,16 @@ def keyword_tags(min_len: int = 3, max_len: int = 8) -> Column:
     split gives the same tags as one that drops trailing empties.
     """
     words = F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|")
-    kept = F.filter(words, lambda w: utf16_length(w).between(min_len, max_len))
+
+    def fits(w: Column) -> Column:
+        # A word has between its code-point count and twice that in UTF-16 units,
+        # so only words of max_len code points or fewer need the exact count.
+        n = F.length(w)
+        return F.when((n * 2 < min_len) | (n > max_len), F.lit(False)).otherwise(
+            utf16_length(w).between(min_len, max_len)
+        )
+
+    kept = F.filter(words, fits)
     return F.transform(kept, lambda w: F.concat(F.lit("K"), w))
 
 

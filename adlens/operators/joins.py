@@ -12,11 +12,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count runs over the lookup table only. Above the bound the table is
+    The count runs over the lookup table only and stops after ``max_rows + 1``
+    rows. Above the bound the table is
     returned unhinted, so the join shuffles both sides on the key and adaptive
     execution splits hot keys (skew join) instead of one task taking them.
     """
-    n = small.count()
+    n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
 

@@ -37,7 +37,9 @@ def with_business_areas(log: DataFrame, cache: DataFrame, max_rows: int = DEFAUL
     lat, lon = F.col("_lat"), F.col("_lon")
     plat, plon = log_point(True)
     with_pt = log.withColumn("_lat", plat).withColumn("_lon", plon)
-    cell = F.when(in_box(lat, lon, SERVICE_BOX), geohash(lat, lon, 6))
+    # The cell is computed for every row, outside any conditional, so Spark can
+    # share its subexpressions; rows outside the box get a NULL key instead.
+    cell = F.concat(geohash(lat, lon, 6), F.when(in_box(lat, lon, SERVICE_BOX), F.lit("")))
     with_cell = with_pt.withColumn("geohash", cell).drop("_lat", "_lon")
     table = cache.select("geohash", "areas")
     return with_cell.join(bounded_broadcast(table, max_rows), "geohash", "left").drop("geohash")
@@ -65,8 +67,13 @@ def standard_tags(include_device: bool = False, include_areas: bool = False, uni
 
 
 def explode_tags(rows: DataFrame, key_cols: list[str], tags_col: str = "tags") -> DataFrame:
-    """One record per tag occurrence: ``*key_cols, tag, weight`` with weight 1."""
-    return rows.select(*key_cols, F.explode(tags_col).alias("tag")).withColumn("weight", F.lit(1).cast("long"))
+    """One record per tag occurrence: ``*key_cols, tag, weight`` with weight 1.
+
+    ``explode_outer`` plus a NULL filter avoids the ``size(tags) > 0`` filter a
+    plain ``explode`` gets, which would evaluate every tagger twice per row.
+    """
+    exploded = rows.select(*key_cols, F.explode_outer(tags_col).alias("tag")).where(F.col("tag").isNotNull())
+    return exploded.withColumn("weight", F.lit(1).cast("long"))
 
 
 def row_tags(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None = None, include_device: bool = False,
