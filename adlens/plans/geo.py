@@ -11,6 +11,7 @@ from adlens.operators.joins import bounded_broadcast
 from adlens.operators.tags import with_business_areas
 from adlens.sources.geocode import business_areas, poi_rows as poi_items
 from adlens.sources.sinks import replace_table
+from adlens.plans.sql import IN_BOX_SQL, LOG_POINTS_SQL, geohash_sql
 from adlens.workspace import read_table, run_dir
 
 
@@ -110,3 +111,84 @@ def poi_type_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     p = poi_rows(spark, base_dir).withColumn("category", F.split_part("type", F.lit(";"), F.lit(1)))
     p = p.withColumn("category", F.when(F.col("type").isNotNull(), F.col("category")))
     return p.groupBy("businessarea", "category").agg(F.count(F.lit(1)).alias("ct"))
+
+
+# Reference SQL for the jobs above.
+_POSITIONED_SQL = f"""
+  SELECT *, {geohash_sql('latitude', 'longitude')} AS geohash FROM ({LOG_POINTS_SQL}) WHERE {IN_BOX_SQL}
+"""
+VALID_COORDINATES_SQL = f"SELECT sessionid, latitude, longitude FROM ({LOG_POINTS_SQL}) WHERE {IN_BOX_SQL}"
+ASSIGN_GEO_CELLS_SQL = f"SELECT sessionid, latitude, longitude, geohash FROM ({_POSITIONED_SQL})"
+LOOKUP_BUSINESS_AREAS_SQL = f"""
+SELECT p.sessionid, p.geohash, c.areas FROM ({_POSITIONED_SQL}) p LEFT JOIN geo_cells c ON p.geohash = c.geohash
+"""
+MISSING_GEO_CELLS_SQL = f"""
+WITH p AS ({_POSITIONED_SQL}),
+     m AS (SELECT geohash, min(latitude) AS latitude, count(*) AS rows FROM p GROUP BY geohash)
+SELECT m.geohash, m.latitude,
+       (SELECT min(p.longitude) FROM p WHERE p.geohash = m.geohash AND p.latitude = m.latitude) AS longitude, m.rows
+FROM m WHERE m.geohash NOT IN (SELECT geohash FROM geo_cells)
+"""
+BUSINESS_AREA_TAGS_SQL = f"""
+SELECT p.sessionid, coalesce(c.areas, []::VARCHAR[]) AS tags
+FROM (SELECT *, CASE WHEN {IN_BOX_SQL} THEN {geohash_sql('latitude', 'longitude')} END AS cell FROM ({LOG_POINTS_SQL})) p
+LEFT JOIN geo_cells c ON p.cell = c.geohash
+"""
+GEO_CACHE_COVERAGE_SQL = f"""
+SELECT provincename, count(*) AS rows, count(c.geohash) AS cached_rows, count(c.geohash) / count(*) AS coverage
+FROM ({_POSITIONED_SQL}) p LEFT JOIN geo_cells c ON p.geohash = c.geohash
+GROUP BY provincename
+"""
+
+# Geocoder bodies: parsed JSON (NULL when invalid), integer status and whether status is exactly 1.
+PARSED_RESPONSES_SQL = """
+  SELECT *,
+    CASE WHEN json_type(jb, '$.status') IN ('UBIGINT', 'BIGINT')
+           THEN TRY_CAST(json_extract_string(jb, '$.status') AS INTEGER)
+         WHEN json_type(jb, '$.status') = 'VARCHAR' AND regexp_full_match(json_extract_string(jb, '$.status'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(jb, '$.status') AS INTEGER) END AS status,
+    coalesce(json_type(jb, '$.status') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
+             AND json_extract_string(jb, '$.status') = '1', false) AS status_one
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM geocode_responses)
+"""
+RESPONSE_AREAS_SQL = f"""
+  SELECT *,
+    CASE WHEN status IS NOT NULL AND status <> 0 THEN
+      coalesce(list_filter(list_transform(json_extract(jb, '$.regeocode.addressComponent.businessAreas[*]'),
+                                          lambda x: CASE WHEN json_type(x, '$.name') = 'VARCHAR'
+                                                         THEN json_extract_string(x, '$.name') END),
+                           lambda n: n IS NOT NULL), []::VARCHAR[])
+    ELSE []::VARCHAR[] END AS areas
+  FROM ({PARSED_RESPONSES_SQL})
+"""
+GEOCODE_BUSINESS_AREAS_SQL = f"SELECT response_id, longitude, latitude, areas FROM ({RESPONSE_AREAS_SQL})"
+POI_ROWS_SQL = f"""
+SELECT response_id, CAST(pos AS INTEGER) AS pos,
+       CASE WHEN json_type(item, '$.businessarea') = 'VARCHAR' THEN json_extract_string(item, '$.businessarea')
+            ELSE CAST(json_extract(item, '$.businessarea') AS VARCHAR) END AS businessarea,
+       CASE WHEN json_type(item, '$.type') = 'VARCHAR' THEN json_extract_string(item, '$.type') END AS type
+FROM (SELECT response_id, unnest(range(len(items))) AS pos, unnest(items) AS item
+      FROM (SELECT response_id, json_extract(jb, '$.regeocode.pois[*]') AS items
+            FROM ({PARSED_RESPONSES_SQL}) WHERE status_one))
+WHERE json_type(item) = 'OBJECT'
+"""
+POI_AREA_COUNTS_SQL = f"SELECT businessarea, count(*) AS ct FROM ({POI_ROWS_SQL}) GROUP BY businessarea"
+POI_TYPE_COUNTS_SQL = f"""
+SELECT type, count(*) AS ct
+FROM (SELECT unnest(string_split(type, ';')) AS type FROM ({POI_ROWS_SQL}) WHERE type IS NOT NULL)
+GROUP BY type ORDER BY type
+"""
+POI_TYPE_BY_AREA_SQL = f"""
+SELECT businessarea, CASE WHEN type IS NOT NULL THEN split_part(type, ';', 1) END AS category, count(*) AS ct
+FROM ({POI_ROWS_SQL}) GROUP BY ALL
+"""
+REFRESH_GEO_CELLS_SQL = f"""
+WITH cand AS (SELECT {geohash_sql('latitude', 'longitude')} AS geohash, latitude, longitude, response_id, areas
+              FROM ({RESPONSE_AREAS_SQL}) WHERE len(areas) > 0),
+     best AS (SELECT geohash, areas FROM
+                (SELECT *, row_number() OVER (PARTITION BY geohash ORDER BY latitude, longitude, response_id) AS rn
+                 FROM cand) WHERE rn = 1)
+SELECT geohash, areas, false AS is_new FROM geo_cells
+UNION ALL
+SELECT geohash, areas, true AS is_new FROM best WHERE geohash NOT IN (SELECT geohash FROM geo_cells)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import identity as ID
 from adlens.operators.graph import connected_components
+from adlens.plans.sql import ALL_USER_IDS_SQL, PRIMARY_USER_KEY_SQL, TAGGED_ROWS_SQL
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.workspace import read_table
 
@@ -69,3 +70,60 @@ def contact_group_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.groupBy("component").agg(
         F.count(F.lit(1)).cast("int").alias("size"), F.sort_array(F.collect_list("m")).alias("members")
     )
+
+
+# Reference SQL for the jobs above. Components are the transitive closure of the
+# undirected edges (a recursive query), labelled by the smallest reachable id.
+ROW_IDS_SQL = f"SELECT sessionid, {PRIMARY_USER_KEY_SQL} AS user_key, {ALL_USER_IDS_SQL} AS ids FROM ad_events"
+IDENTITY_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({ROW_IDS_SQL}) WHERE len(ids) > 0"
+
+
+def components_sql(edges_sql: str, vertices_sql: str | None = None) -> str:
+    """``id, component`` by reachability over ``edges_sql`` (columns src, dst)."""
+    extra = f"UNION SELECT id, id FROM ({vertices_sql})" if vertices_sql else ""
+    return f"""
+  WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM ({edges_sql}) UNION SELECT dst, src FROM ({edges_sql})
+                       UNION SELECT src, src FROM ({edges_sql}) UNION SELECT dst, dst FROM ({edges_sql}) {extra}),
+       r(id, c) AS (SELECT a, b FROM e UNION SELECT r.id, e.b FROM r JOIN e ON r.c = e.a)
+  SELECT id, min(c) AS component FROM r GROUP BY id
+"""
+
+
+IDENTITY_LABELS_SQL = components_sql(IDENTITY_EDGES_SQL)
+IDENTITY_COMPONENTS_SQL = f"""
+SELECT id, component, count(*) OVER (PARTITION BY component) AS size FROM ({IDENTITY_LABELS_SQL})
+"""
+ROW_COMPONENTS_SQL = f"""
+SELECT r.sessionid, r.user_key, l.component
+FROM ({ROW_IDS_SQL}) r JOIN ({IDENTITY_LABELS_SQL}) l ON r.ids[1] = l.id WHERE len(r.ids) > 0
+"""
+COMPONENT_SIZE_HISTOGRAM_SQL = f"""
+WITH l AS ({IDENTITY_COMPONENTS_SQL}),
+     rc AS (SELECT l.component, count(*) AS rows FROM ({ROW_IDS_SQL}) r JOIN l ON r.ids[1] = l.id
+            WHERE len(r.ids) > 0 GROUP BY l.component),
+     c AS (SELECT DISTINCT component, size FROM l)
+SELECT CAST(c.size AS BIGINT) AS size, count(*) AS components, CAST(coalesce(sum(rc.rows), 0) AS BIGINT) AS rows
+FROM c LEFT JOIN rc ON c.component = rc.component GROUP BY c.size
+"""
+SHARED_ID_HUBS_SQL = f"""
+WITH r AS (SELECT list_distinct(ids) AS ids FROM ({ROW_IDS_SQL}) WHERE len(ids) > 0),
+     p AS (SELECT DISTINCT id, other FROM (SELECT id, unnest(ids) AS other FROM (SELECT unnest(ids) AS id, ids FROM r))
+           WHERE id <> other),
+     n AS (SELECT id, count(*) AS rows FROM (SELECT unnest(ids) AS id FROM r) GROUP BY id)
+SELECT p.id, count(*) AS partners, any_value(n.rows) AS rows FROM p JOIN n ON p.id = n.id
+GROUP BY p.id HAVING count(*) > 50
+"""
+IDENTITY_VERTICES_SQL = f"""
+SELECT sessionid, CAST(pos AS INTEGER) AS pos, id, CASE WHEN pos = 0 THEN tags ELSE []::VARCHAR[] END AS tags
+FROM (SELECT sessionid, unnest(range(len(ids))) AS pos, unnest(ids) AS id, tags
+      FROM ({TAGGED_ROWS_SQL}) WHERE len(ids) > 0)
+"""
+UNIFIED_USER_PROFILES_SQL = f"""
+WITH l AS ({IDENTITY_LABELS_SQL}),
+     t AS (SELECT ids[1] AS first_id, unnest(tags) AS tag FROM ({TAGGED_ROWS_SQL}) WHERE len(ids) > 0)
+SELECT l.component AS user_key, 'tag' AS kind, t.tag, count(*) AS weight
+FROM t JOIN l ON t.first_id = l.id GROUP BY l.component, t.tag
+UNION ALL
+SELECT component, 'id', id, CAST(0 AS BIGINT) FROM l
+"""
+CONTACT_COMPONENTS_SQL = components_sql("SELECT src, dst FROM contact_links", "SELECT id FROM contacts")

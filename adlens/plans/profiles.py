@@ -11,6 +11,7 @@ from adlens.operators.identity import unified_profiles
 from adlens.operators.joins import bounded_broadcast
 from adlens.operators.ranking import top_k
 from adlens.operators.tags import row_tags
+from adlens.plans.sql import IN_BOX_SQL, TAGGED_ROWS_SQL, geohash_sql, java_double_sql
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.sinks import profile_text, upsert_day_partition
 from adlens.workspace import read_table, run_dir
@@ -120,3 +121,41 @@ def daily_profile_upsert(spark: SparkSession, base_dir: str, day: str = "2026-03
     pairs = unified_profiles(log, _catalogue(spark, base_dir))
     upsert_day_partition(spark, store, day, profile_text(pairs, ["user_key"]))
     return spark.read.parquet(store).select("user_key", F.col("day").cast("string").alias("day"), "tags")
+
+
+# Reference SQL for the jobs above.
+_ALL_TAGS_SQL = f"""
+  SELECT user_key, list_concat(tags, coalesce(g.areas, []::VARCHAR[])) AS tags
+  FROM (SELECT *, CASE WHEN {IN_BOX_SQL} THEN {geohash_sql('latitude', 'longitude')} END AS cell
+        FROM (SELECT *, {java_double_sql('"long"')} AS latitude, {java_double_sql('lat')} AS longitude
+              FROM ({TAGGED_ROWS_SQL}))) t
+  LEFT JOIN geo_cells g ON t.cell = g.geohash
+"""
+USER_TAG_PROFILES_SQL = f"""
+SELECT user_key, tag, count(*) AS weight FROM (SELECT user_key, unnest(tags) AS tag FROM ({_ALL_TAGS_SQL}))
+GROUP BY user_key, tag
+"""
+TAG_REACH_SQL = f"""
+SELECT tag, count(CASE WHEN user_key <> '其他' THEN 1 END) AS users, CAST(sum(weight) AS BIGINT) AS total_weight
+FROM ({USER_TAG_PROFILES_SQL}) GROUP BY tag
+"""
+TOP_TAGS_PER_USER_SQL = f"""
+SELECT user_key, CAST(rank AS INTEGER) AS rank, tag, weight
+FROM (SELECT *, row_number() OVER (PARTITION BY user_key ORDER BY weight DESC, tag) AS rank
+      FROM ({USER_TAG_PROFILES_SQL}))
+WHERE rank <= 5
+"""
+_SEGMENT_TAGS_SQL = ", ".join("'" + t + "'" for t in DEFAULT_SEGMENT_TAGS)
+AUDIENCE_SEGMENT_SQL = f"""
+SELECT user_key, CAST(sum(weight) AS BIGINT) AS weight FROM ({USER_TAG_PROFILES_SQL})
+WHERE tag IN ({_SEGMENT_TAGS_SQL}) AND weight >= 1 AND user_key <> '其他'
+GROUP BY user_key HAVING count(*) = {len(DEFAULT_SEGMENT_TAGS)}
+"""
+WEEKLY_PROFILES_FROM_STORE_SQL = """
+SELECT user_key, tag, CAST(sum(w) AS BIGINT) AS weight, CAST(count(DISTINCT day) AS INTEGER) AS days
+FROM (SELECT user_key, day, regexp_extract(p, '^(.*),[0-9]+$', 1) AS tag,
+             CAST(regexp_extract(p, ',([0-9]+)$', 1) AS BIGINT) AS w
+      FROM (SELECT user_key, day, unnest(string_split(substr(tags, 2, length(tags) - 2), '),(')) AS p
+            FROM profile_store WHERE day BETWEEN '2026-03-01' AND '2026-03-07'))
+GROUP BY user_key, tag
+"""

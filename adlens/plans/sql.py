@@ -79,3 +79,65 @@ CATALOGUE_SQL = """
     WHERE len(t) >= 5)
   GROUP BY appid
 """
+
+# Java's Double.parseDouble over text (0.0 when it is not a number), as SQL.
+_JAVA_DOUBLE_RE = r"[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)[\x00-\x20]*"
+
+
+def java_double_sql(c: str) -> str:
+    cleaned = rf"regexp_replace(regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '')"
+    return f"CASE WHEN regexp_full_match({c}, '{_JAVA_DOUBLE_RE}') THEN TRY_CAST({cleaned} AS DOUBLE) ELSE 0.0 END"
+
+
+def java_int_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({c} AS INTEGER), 0) ELSE 0 END"
+
+
+def geohash_sql(lat: str, lon: str) -> str:
+    """Geohash-6 of a point as SQL bit arithmetic over 15-bit cell coordinates."""
+    x = f"CAST(least(floor(({lon} + 180) / 360 * 32768), 32767) AS BIGINT)"
+    y = f"CAST(least(floor(({lat} + 90) / 180 * 32768), 32767) AS BIGINT)"
+    chars = []
+    for i in range(6):
+        terms = []
+        for j in range(5):
+            k = 5 * i + j
+            axis, shift = (x, 14 - k // 2) if k % 2 == 0 else (y, 14 - k // 2)
+            terms.append(f"((({axis}) >> {shift}) & 1) * {1 << (4 - j)}")
+        chars.append(f"substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST({' + '.join(terms)} AS INTEGER) + 1, 1)")
+    return " || ".join(chars)
+
+
+# Ad-log rows with their point read the feed's way round (latitude from "long").
+LOG_POINTS_SQL = f"""
+  SELECT *, {java_double_sql('"long"')} AS latitude, {java_double_sql('lat')} AS longitude FROM ad_events
+"""
+IN_BOX_SQL = "(latitude BETWEEN 3 AND 54 AND longitude BETWEEN 73 AND 135)"
+
+# Rows tagged with the five standard taggers (no business areas), keyed by user.
+SLOT_TAGS_SQL = (
+    "list_filter([CASE WHEN adspacetype BETWEEN 1 AND 9 THEN 'LC' || lpad(CAST(adspacetype AS VARCHAR), 2, '0') "
+    "WHEN adspacetype > 9 THEN 'LC' || CAST(adspacetype AS VARCHAR) END, "
+    f"CASE WHEN {not_blank_sql('adspacetypename')} THEN 'LN' || adspacetypename END], lambda x: x IS NOT NULL)"
+)
+AREA_TAGS_SQL = (
+    f"list_filter([CASE WHEN NOT {not_blank_sql('provincename')} THEN 'ZP' || coalesce(provincename, '') END, "
+    f"CASE WHEN {not_blank_sql('cityname')} THEN 'ZC' || cityname END], lambda x: x IS NOT NULL)"
+)
+CHANNEL_TAG_SQL = "'CN' || CAST(adplatformproviderid AS VARCHAR)"
+KEYWORD_TAGS_SQL = """
+  list_transform(list_filter(string_split(coalesce(keywords, ''), '|'),
+                             lambda w: length(w) + length(regexp_replace(w, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))
+                                       BETWEEN 3 AND 8),
+                 lambda w: 'K' || w)
+"""
+APP_TAG_SQL = (
+    f"CASE WHEN {not_blank_sql('e.appname')} THEN 'APP' || e.appname ELSE 'App' || coalesce(c.appname, e.appid) END"
+)
+STANDARD_TAGS_SQL = (
+    f"list_concat({SLOT_TAGS_SQL}, [{APP_TAG_SQL}], {AREA_TAGS_SQL}, [{CHANNEL_TAG_SQL}], {KEYWORD_TAGS_SQL})"
+)
+TAGGED_ROWS_SQL = f"""
+  SELECT e.*, {PRIMARY_USER_KEY_SQL} AS user_key, {ALL_USER_IDS_SQL} AS ids, {STANDARD_TAGS_SQL} AS tags
+  FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid
+"""

@@ -10,7 +10,17 @@ from adlens.functions.ids import all_user_ids as all_user_ids_col
 from adlens.functions.ids import primary_user_key as primary_user_key_col
 from adlens.operators.ranking import top_k
 from adlens.operators.tags import explode_tags, row_tags as row_tag_records, with_catalogue_name
-from adlens.plans.sql import ALL_USER_IDS_SQL, PRIMARY_USER_KEY_SQL
+from adlens.plans.sql import (
+    ALL_USER_IDS_SQL,
+    APP_TAG_SQL,
+    AREA_TAGS_SQL,
+    CATALOGUE_SQL,
+    CHANNEL_TAG_SQL,
+    KEYWORD_TAGS_SQL,
+    PRIMARY_USER_KEY_SQL,
+    SLOT_TAGS_SQL,
+    TAGGED_ROWS_SQL,
+)
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.workspace import read_table
 
@@ -87,15 +97,24 @@ def approx_top_keywords(spark: SparkSession, base_dir: str, k: int = 100) -> Dat
 # Reference SQL for the jobs above.
 PRIMARY_USER_KEY_QUERY_SQL = f"SELECT sessionid, {PRIMARY_USER_KEY_SQL} AS user_key FROM ad_events"
 ALL_USER_IDS_QUERY_SQL = f"SELECT sessionid, {ALL_USER_IDS_SQL} AS ids FROM ad_events"
-CHANNEL_TAGS_SQL = "SELECT sessionid, 'CN' || CAST(adplatformproviderid AS VARCHAR) AS tag FROM ad_events"
-_KEYWORD_TAGS_SQL = """
-  list_transform(list_filter(string_split(coalesce(keywords, ''), '|'),
-                             lambda w: length(w) + length(regexp_replace(w, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))
-                                       BETWEEN 3 AND 8),
-                 lambda w: 'K' || w)
+AD_SLOT_TAGS_SQL = f"SELECT sessionid, {SLOT_TAGS_SQL} AS tags FROM ad_events"
+AREA_TAGS_QUERY_SQL = f"SELECT sessionid, {AREA_TAGS_SQL} AS tags FROM ad_events"
+CHANNEL_TAGS_SQL = f"SELECT sessionid, {CHANNEL_TAG_SQL} AS tag FROM ad_events"
+KEYWORD_TAGS_QUERY_SQL = f"SELECT sessionid, {KEYWORD_TAGS_SQL} AS tags FROM ad_events"
+APP_TAGS_SQL = f"""
+SELECT e.sessionid, {APP_TAG_SQL} AS tag FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid
 """
+DEVICE_TAGS_SQL = """
+SELECT sessionid, [CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D0001003' ELSE 'D0001004' END,
+                   CASE upper(networkmannername) WHEN 'WIFI' THEN 'D00020001' WHEN '4G' THEN 'D00020002'
+                        WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' ELSE 'D00020005' END,
+                   CASE ispname WHEN '移动' THEN 'D00030001' WHEN '联通' THEN 'D00030002' WHEN '电信' THEN 'D00030003'
+                        ELSE 'D00030004' END] AS tags
+FROM ad_events
+"""
+ROW_TAGS_SQL = f"SELECT user_key, unnest(tags) AS tag, CAST(1 AS BIGINT) AS weight FROM ({TAGGED_ROWS_SQL})"
 TOP_KEYWORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY ct DESC, tag) AS INTEGER) AS rank, tag, ct
-FROM (SELECT tag, count(*) AS ct FROM (SELECT unnest({_KEYWORD_TAGS_SQL}) AS tag FROM ad_events) GROUP BY tag)
+FROM (SELECT tag, count(*) AS ct FROM (SELECT unnest({KEYWORD_TAGS_SQL}) AS tag FROM ad_events) GROUP BY tag)
 ORDER BY ct DESC, tag LIMIT 100
 """
