@@ -13,7 +13,7 @@ from adlens.operators.ranking import top_k
 from adlens.operators.tags import row_tags
 from adlens.plans.sql import IN_BOX_SQL, TAGGED_ROWS_SQL, geohash_sql, java_double_sql
 from adlens.sources.app_dictionary import load_catalogue
-from adlens.sources.sinks import profile_text, upsert_day_partition
+from adlens.sources.sinks import PROFILE_STORE_SCHEMA, profile_text, upsert_day_partition
 from adlens.workspace import read_table, run_dir
 
 # Tags a campaign targets by default: users seen on ad platform 100001 in a
@@ -120,7 +120,7 @@ def daily_profile_upsert(spark: SparkSession, base_dir: str, day: str = "2026-03
     log = _log(spark, base_dir).where(F.col("requestdate").startswith(day))
     pairs = unified_profiles(log, _catalogue(spark, base_dir))
     upsert_day_partition(spark, store, day, profile_text(pairs, ["user_key"]))
-    return spark.read.parquet(store).select("user_key", F.col("day").cast("string").alias("day"), "tags")
+    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(store).select("user_key", "day", "tags")
 
 
 # Reference SQL for the jobs above.
