@@ -5,9 +5,10 @@ et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round
 is two hash aggregations (a minimum per vertex) and two equi-joins, so no vertex
 ever has its neighbour list collected: a hub with millions of neighbours is
 reduced by partial aggregation, and its join rows are split by adaptive skew
-handling. Edges are checkpointed to the shared checkpoint folder every round to
-cut lineage, which also lets a lost executor's work be recomputed from the last
-round instead of from the start. The loop ends when the edges form stars (each
+handling. Edges are written as a Parquet table in the shared checkpoint folder
+every round to cut lineage, which also lets a lost executor's work be re-read
+from the last round instead of recomputed from the start; a round's table is
+deleted once the next one is written. The loop ends when the edges form stars (each
 vertex points to one parent and no parent has a parent); the parent is then the
 smallest vertex of the component.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.workspace import ensure_checkpointing
+from adlens.workspace import cut_lineage, remove_own_dir, run_dir, source_folder
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -33,7 +34,11 @@ def _normalise(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
+    """Connect every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
+
+    Duplicates are left in: the small-star step that follows takes minima, which
+    ignore them, and removes them in its own final ``distinct``, saving a shuffle.
+    """
     both = e.select(F.col("parent").alias("x"), F.col("node").alias("y")).unionByName(
         e.select(F.col("node").alias("x"), F.col("parent").alias("y"))
     )
@@ -42,7 +47,6 @@ def _large_star(e: DataFrame) -> DataFrame:
         both.where(F.col("y") > F.col("x"))
         .join(mins, "x")
         .select(F.col("y").alias("node"), F.col("m").alias("parent"))
-        .distinct()
     )
 
 
@@ -71,13 +75,18 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Edges rewritten so each non-root vertex points straight at its component's smallest vertex."""
+def star_edges(edges: DataFrame, folder: str, max_rounds: int = 64) -> DataFrame:
+    """Edges rewritten so each non-root vertex points straight at its component's smallest vertex.
+
+    Each round's edges are written under ``folder``.
+    """
     spark = edges.sparkSession
-    ensure_checkpointing(spark)
-    e = _normalise(edges).checkpoint()
+    e = cut_lineage(_normalise(edges), folder)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        previous = source_folder(e)
+        e = cut_lineage(_small_star(_large_star(e)), folder)
+        if previous:
+            remove_own_dir(spark, previous)
         if _is_star_forest(e):
             return e
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
@@ -90,11 +99,16 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
     harmless); ``vertices`` has ``id`` and adds vertices with no edges. Every
     edge end is a vertex too. An isolated vertex labels itself.
     """
-    stars = star_edges(edges, max_rounds)
+    folder = run_dir(edges.sparkSession, "components")
+    # The input is read once: both the rounds and the vertex list start from this copy.
+    edges = cut_lineage(edges.select("src", "dst"), folder)
+    stars = star_edges(edges, folder, max_rounds)
     ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
     ids = ids.where(F.col("id").isNotNull()).distinct()
-    return ids.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+    labels = ids.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce(F.col("parent"), F.col("id")).alias("component")
     )
+    # Callers join the labels more than once; a stored copy keeps them from re-running the rounds.
+    return cut_lineage(labels, folder)

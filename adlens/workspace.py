@@ -48,6 +48,23 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under ``folder`` and return it read back.
+
+    The result depends only on files in shared storage, so a lost executor's work
+    is re-read rather than recomputed from the start of a long plan.
+    """
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def source_folder(df: DataFrame) -> str | None:
+    """The folder a DataFrame returned by ``cut_lineage`` was read from."""
+    files = df.inputFiles()
+    return files[0].rsplit("/", 1)[0] if files else None
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
