@@ -77,15 +77,21 @@ def explode_tags(rows: DataFrame, key_cols: list[str], tags_col: str = "tags") -
 
 
 def row_tags(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None = None, include_device: bool = False,
-             extra_taggers: list[Column] | None = None) -> DataFrame:
+             extra_taggers: list[Column] | None = None, uniform_app_prefix: bool = False,
+             fix_province: bool = False) -> DataFrame:
     """``user_key, tag, weight`` per tag occurrence of each row, in one scan of the log.
 
-    With ``cache`` given, rows also get their business-area tags.
+    With ``cache`` given, rows also get their business-area tags. ``include_device``
+    adds the three device codes; ``uniform_app_prefix`` tags catalogue and id
+    fallbacks with ``APP`` like logged names; ``fix_province`` tags non-blank
+    provinces instead of blank ones. ``extra_taggers`` are further
+    ``array<string>`` columns over the log's columns.
     """
     rows = with_catalogue_name(log, catalogue)
     if cache is not None:
         rows = with_business_areas(rows, cache)
-    tags = standard_tags(include_device=include_device, include_areas=cache is not None)
+    tags = standard_tags(include_device=include_device, include_areas=cache is not None,
+                         uniform_app_prefix=uniform_app_prefix, fix_province=fix_province)
     if extra_taggers:
         tags = F.concat(tags, *[F.coalesce(t, TG.empty_tags()) for t in extra_taggers])
     tagged = rows.select(primary_user_key().alias("user_key"), tags.alias("tags"))

@@ -13,6 +13,7 @@ from adlens.functions.schema import AD_LOG_SCHEMA
 from adlens.operators import geo as GEO
 from adlens.operators.identity import unified_profiles
 from adlens.operators.profiles import user_tag_profiles
+from adlens.operators.tags import row_tags
 from adlens.sources.geocode import business_areas, parsed_responses, poi_rows
 
 _DEFAULTS = {"string": "", "int": 0, "double": 0.0}
@@ -188,3 +189,14 @@ def test_ids_with_equal_java_hashes_stay_apart(spark):
 def test_row_type_is_the_log_schema(spark):
     assert log_rows(spark, [{}]).schema == AD_LOG_SCHEMA
     assert isinstance(log_rows(spark, [{}]).first(), Row)
+
+
+def test_tag_options_and_extra_taggers(spark):
+    log = log_rows(spark, [{"imei": "i", "provincename": "P", "appname": "", "appid": "com.z", "client": 1,
+                            "adplatformproviderid": 2}])
+    catalogue = spark.createDataFrame([], "appid string, appname string")
+    default = {r.tag for r in row_tags(log, catalogue).collect()}
+    assert default == {"Appcom.z", "CN2"}  # a non-blank province gets no tag by default
+    chosen = {r.tag for r in row_tags(log, catalogue, include_device=True, uniform_app_prefix=True, fix_province=True,
+                                      extra_taggers=[F.array(F.lit("X1"))]).collect()}
+    assert chosen == {"APPcom.z", "ZPP", "CN2", "D00010001", "D00020005", "D00030004", "X1"}
