@@ -59,7 +59,16 @@ def catalogue_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def read_catalogue_text(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue text files as ``line_no, line``, numbered in reading order."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    """Catalogue text files as ``line_no, line``.
+
+    ``line_no`` orders lines as the files are laid out: by file path, then the
+    byte offset of the split a line was read from, then its position within the
+    split. It is a struct rather than a dense number so no global sort is needed;
+    "the largest line_no wins" still means "the last line in file order wins".
+    """
+    position = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    return spark.read.text(path).select(position.alias("line_no"), F.col("value").alias("line"))

@@ -31,11 +31,17 @@ def test_log_text_round_trips_to_parquet(spark, data_root, scratch):
 
 
 def test_catalogue_text_keeps_file_order(spark, scratch):
-    path = os.path.join(scratch, "apps.txt")
-    with open(path, "w", encoding="utf-8") as fh:
+    folder = os.path.join(scratch, "apps")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as fh:
         fh.write("1\tNews\tx\ty\tcom.a\n2\tMaps\tx\ty\n6\tDaily\tx\ty\tcom.a\n")
-    got = {r.appid: r.appname for r in load_catalogue(read_catalogue_text(spark, path)).collect()}
-    assert got == {"com.a": "Daily"}
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as fh:
+        # The later file is much smaller, so Spark schedules it apart from the first.
+        fh.write("7\tLater\tx\ty\tcom.a\n")
+    with open(os.path.join(folder, "a.txt"), "a", encoding="utf-8") as fh:
+        fh.write("".join(f"{i}\tFill\tx\ty\tcom.f{i}\n" for i in range(10, 2000)))
+    got = {r.appid: r.appname for r in load_catalogue(read_catalogue_text(spark, folder)).collect()}
+    assert got["com.a"] == "Later" and len(got) == 1991
 
 
 def test_geocoder_json_lines(spark, scratch):
