@@ -13,16 +13,9 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
 
     The count runs over the lookup table only and stops after ``max_rows + 1``
-    rows. Above the bound the table is
-    returned unhinted, so the join shuffles both sides on the key and adaptive
-    execution splits hot keys (skew join) instead of one task taking them.
+    rows. Above the bound the table is returned unhinted, so the join shuffles
+    both sides on the key and adaptive execution splits hot keys (skew join)
+    instead of one task taking them.
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
-
-
-def lookup_join(
-    big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """Left join of a fact table to a lookup table that is unique on ``on``."""
-    return big.join(bounded_broadcast(small, max_rows), on, "left")

@@ -15,13 +15,6 @@ from adlens.functions.geo import SERVICE_BOX, geohash, in_box, log_point
 from adlens.functions.ids import primary_user_key
 from adlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
-# Columns a row needs for the five standard taggers and the id expressions.
-TAG_INPUT_COLUMNS = [
-    "adspacetype", "adspacetypename", "appid", "appname", "provincename", "cityname",
-    "adplatformproviderid", "keywords",
-]
-
-
 def with_catalogue_name(log: DataFrame, catalogue: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Adds ``catalogue_appname``: the catalogue's name for the row's app id, NULL if unlisted."""
     names = catalogue.select("appid", F.col("appname").alias("catalogue_appname"))

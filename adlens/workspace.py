@@ -1,8 +1,8 @@
 """Where jobs keep their outputs and intermediate tables.
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
-so every executor can read what another wrote, and so lineage can be cut with a
-reliable ``checkpoint()``. Nothing here falls back to a machine-local folder.
+so every executor can read what another wrote, and so long plans can cut their
+lineage by writing a table there. Nothing here falls back to a machine-local folder.
 """
 
 from __future__ import annotations
@@ -27,13 +27,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/adlens/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpointing(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/adlens/rdd-checkpoints")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
