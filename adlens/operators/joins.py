@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup table, in rows, that is shipped whole to every executor. The
+# lookups broadcast here (app names, cached business areas, profile centroids)
+# carry well under 100 bytes a row, so this keeps a broadcast to tens of MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
