@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adlens.functions.funnel import FUNNEL_METRICS, live_conditions
 from adlens.functions.ids import NO_ID_KEY, all_user_ids, primary_user_key
 from adlens.operators.funnel import funnel_report
-from adlens.operators.tags import row_tags
+from adlens.operators.joins import bounded_broadcast
+from adlens.operators.tags import row_tags, with_catalogue_name
 from adlens.plans import audits, geo, profiles, reports, tagging
 from adlens.plans.models import click_propensity_model, impression_examples, is_holdout
 from adlens.sources.app_dictionary import load_catalogue
@@ -139,3 +140,13 @@ def test_reports_shuffle_once_and_prune_columns(spark, base, job):
 def test_no_python_evaluation_in_plans(spark, base, job):
     plan = _plan(job(spark, base))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_lookups_over_the_bound_are_joined_without_a_hint(spark, base):
+    catalogue = load_catalogue(read_table(spark, base, "app_dictionary"))
+    assert "ResolvedHint" in bounded_broadcast(catalogue)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in bounded_broadcast(catalogue, max_rows=0)._jdf.queryExecution().analyzed().toString()
+    log = read_table(spark, base, "ad_events")
+    small = with_catalogue_name(log, catalogue).select("sessionid", "catalogue_appname")
+    large = with_catalogue_name(log, catalogue, max_rows=0).select("sessionid", "catalogue_appname")
+    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from adlens.__main__ import main
 from adlens.functions.schema import AD_LOG_COLUMNS
 from adlens.sources.app_dictionary import load_catalogue, read_catalogue_text
 from adlens.sources.geocode import business_areas, read_geocode_text
@@ -52,3 +53,9 @@ def test_geocoder_json_lines(spark, scratch):
         fh.write('{"status":"1","regeocode":{"addressComp\n')
     got = sorted(r.areas for r in business_areas(read_geocode_text(spark, path)).collect())
     assert got == [[], ["A"]]
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    out = os.path.join(scratch, "out")
+    main(["reports.carrier_funnel_report", f"{data_root}/sf0.001", out])
+    assert spark.read.parquet(out).count() > 0
