@@ -5,7 +5,9 @@ Labels come from a distinct list of clicked sessions joined back to the
 impressions (a partial aggregation and an equi-join, so a degenerate session
 id with many rows is split by adaptive skew handling rather than collected).
 Features are one-hot encoded categorical context plus the hour of day; the
-model is fitted on the JVM by MLlib, so no row passes through Python.
+model is fitted on the JVM by MLlib, so no row passes through Python. The
+examples are written once to the shared folder before fitting, because the
+optimizer reads them on every iteration.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.time import wall_clock
-from adlens.workspace import read_table
+from adlens.workspace import cut_lineage, read_table, run_dir
 
 CATEGORICAL = ["slot", "network", "carrier", "app", "device", "client", "province", "hour"]
 
@@ -60,7 +62,9 @@ def click_model_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipelin
 
 def click_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted click chance ``p_click`` for every held-out impression (``sessionid, p_click``)."""
-    examples = impression_examples(read_table(spark, base_dir, "ad_events"))
+    # Fitting passes over the examples many times; they are built once and stored.
+    examples = cut_lineage(impression_examples(read_table(spark, base_dir, "ad_events")),
+                           run_dir(spark, "click_propensity_model"))
     train = examples.where(~is_holdout())
     holdout = examples.where(is_holdout())
     model = click_model_pipeline().fit(train)

@@ -14,7 +14,7 @@ from adlens.operators.tags import row_tags
 from adlens.plans.sql import IN_BOX_SQL, TAGGED_ROWS_SQL, geohash_sql, java_double_sql
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.sinks import PROFILE_STORE_SCHEMA, profile_text, upsert_day_partition
-from adlens.workspace import read_table, run_dir
+from adlens.workspace import cut_lineage, read_table, run_dir
 
 # Tags a campaign targets by default: users seen on ad platform 100001 in a
 # banner slot (slot name 横幅, "banner").
@@ -59,22 +59,30 @@ def audience_segment(spark: SparkSession, base_dir: str, tags: list[str] | None
     return P.audience_segment(user_tag_profiles(spark, base_dir), tags or DEFAULT_SEGMENT_TAGS)
 
 
-def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, k: int = 1000) -> DataFrame:
+def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, k: int = 1000,
+                     work_dir: str | None = None) -> DataFrame:
     """The ``k`` non-seed users whose tag profile is most cosine-similar to the seed centroid.
 
     Profiles are L2-normalised per user; the centroid is the mean normalised
     seed profile, one row per tag, broadcast when its size allows. Scoring is
-    a join on tag and a sum per user, so no pair of users is ever formed.
+    a join on tag and a sum per user, so no pair of users is ever formed. The
+    normalised profiles and the centroid are each written once under
+    ``work_dir`` (a fresh folder in the shared checkpoint folder by default),
+    so the later steps read them instead of recomputing the profiles.
     """
+    spark = profiles.sparkSession
+    folder = work_dir or run_dir(spark, "lookalike")
     real = profiles.where(F.col("user_key") != NO_ID_KEY).select("user_key", "tag", F.col("weight").cast("double").alias("w"))
     norms = real.groupBy("user_key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = real.join(norms, "user_key").select("user_key", "tag", (F.col("w") / F.col("norm")).alias("u"))
-    seeds = seed_users.select("user_key").distinct()
+    unit = cut_lineage(
+        real.join(norms, "user_key").select("user_key", "tag", (F.col("w") / F.col("norm")).alias("u")), folder
+    )
+    seeds = cut_lineage(seed_users.select("user_key").distinct(), folder)
     n_seeds = seeds.count()
     if n_seeds == 0:
-        return unit.sparkSession.createDataFrame([], "rank int, user_key string, score double")
-    centroid = (
-        unit.join(seeds, "user_key", "left_semi").groupBy("tag").agg((F.sum("u") / n_seeds).alias("c"))
+        return spark.createDataFrame([], "rank int, user_key string, score double")
+    centroid = cut_lineage(
+        unit.join(seeds, "user_key", "left_semi").groupBy("tag").agg((F.sum("u") / n_seeds).alias("c")), folder
     )
     c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") * F.col("c")))).first()[0] or 1.0
     scored = (
@@ -87,10 +95,15 @@ def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, k: int = 1000)
 
 
 def lookalike_audience(spark: SparkSession, base_dir: str, seed_tags: list[str] | None = None, k: int = 1000) -> DataFrame:
-    """Users most like the seed audience (holders of ``seed_tags``), ranked by cosine similarity."""
-    profiles = user_tag_profiles(spark, base_dir)
+    """Users most like the seed audience (holders of ``seed_tags``), ranked by cosine similarity.
+
+    The profiles are built once and stored in the run's folder; seeds, centroid
+    and scores all read that copy.
+    """
+    folder = run_dir(spark, "lookalike_audience")
+    profiles = cut_lineage(user_tag_profiles(spark, base_dir), folder)
     seeds = P.audience_segment(profiles, seed_tags or DEFAULT_SEGMENT_TAGS)
-    return lookalike_scores(profiles, seeds, k)
+    return lookalike_scores(profiles, seeds, k, work_dir=folder)
 
 
 def unified_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
