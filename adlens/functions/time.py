@@ -27,6 +27,29 @@ def wall_clock(c: Column | str) -> Column:
     )
 
 
+def wall_clock_instant(c: Column | str) -> Column:
+    """The same wall-clock text as a ``timestamp`` instant, read as UTC.
+
+    Event-time watermarks need instants; reading the text as UTC keeps hour
+    windows on the written hours whatever the session time zone is.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, _WALL_CLOCK, i).cast("int")
+
+    return F.when(
+        c.rlike(_WALL_CLOCK),
+        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
+    )
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant written as its UTC wall-clock time (``timestamp_ntz``)."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+
+
 def csv_field(c: Column | str, index: int) -> Column:
     """The ``index``-th (0-based) comma-separated field of a line, NULL if missing."""
     c = F.col(c) if isinstance(c, str) else c

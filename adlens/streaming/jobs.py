@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.funnel import FUNNEL_METRICS, live_metric_aggregates
-from adlens.functions.time import wall_clock
+from adlens.functions.time import utc_wall_clock, wall_clock_instant
 from adlens.operators.tags import row_tags
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.log_lines import ingest_lines, read_log_lines_stream
@@ -146,12 +146,12 @@ def hourly_funnel_windows(lines: DataFrame, lateness: str = "2 hours") -> DataFr
     out; lines arriving after their window closed (more than ``lateness``
     behind the latest request time seen) are dropped by the watermark.
     """
-    rows = ingest_lines(lines).withColumn("event_time", wall_clock("requestdate").cast("timestamp"))
+    rows = ingest_lines(lines).withColumn("event_time", wall_clock_instant("requestdate"))
     rows = rows.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
     agg = rows.groupBy(F.window("event_time", "1 hour")).agg(*live_metric_aggregates())
     return agg.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        utc_wall_clock("window.start").alias("window_start"),
+        utc_wall_clock("window.end").alias("window_end"),
         *FUNNEL_METRICS,
     )
 

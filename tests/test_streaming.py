@@ -77,15 +77,21 @@ def test_user_profile_stream_equals_batch(spark, data_root, feed, scratch):
     assert _rows(jobs.published_user_profiles(spark, out)) == _rows(want)
 
 
-def test_closed_hourly_windows_hold_exact_metrics(spark, data_root, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_closed_hourly_windows_hold_exact_metrics(spark, data_root, scratch, zone):
     lines = read_table(spark, f"{data_root}/sf0.001", "log_lines")
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "hourly")
     lines.coalesce(1).write.parquet(landing)
-    jobs.run_hourly_windows(spark, landing, out, lateness="2 hours")
-    windows = jobs.published_hourly_windows(spark, out)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        jobs.run_hourly_windows(spark, landing, out, lateness="2 hours")
+        windows = jobs.published_hourly_windows(spark, out).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
     rows = ingest_lines(lines).withColumn("hour", F.date_trunc("hour", wall_clock("requestdate")))
     batch = funnel_report(rows.where(F.col("hour").isNotNull()), ["hour"])
-    got = {r.window_start: tuple(r)[2:] for r in windows.collect()}
+    got = {r.window_start: tuple(r)[2:] for r in windows}
     want = {r.hour: tuple(r)[1:] for r in batch.collect()}
     assert got, "some windows close within one batch"
     for start, metrics in got.items():
