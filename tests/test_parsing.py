@@ -14,6 +14,7 @@ from adlens.sources.log_lines import first_deliveries, ingest_lines, line_reject
 
 
 def _line(values: dict[int, str], n: int = 85) -> str:
+    """A made-up raw log line: ``n`` fields of ``x`` with the given positions set."""
     fields = ["x"] * n
     for i, v in values.items():
         fields[i] = v
@@ -79,6 +80,7 @@ def test_quoted_comma_shifts_fields(spark):
 
 
 def test_first_deliveries_keep_smallest_line_number(spark):
+    # Made-up deliveries: the same text arriving twice, and texts differing only in case.
     t = dt.datetime(2026, 3, 1, 1, 0, 0)
     df = spark.createDataFrame(
         [(3, "f3", t, "A"), (1, "f1", t + dt.timedelta(hours=1), "A"), (2, "f2", t, "B"), (4, "f4", t, "a")],
@@ -89,6 +91,7 @@ def test_first_deliveries_keep_smallest_line_number(spark):
 
 
 def test_catalogue_parsing_and_last_line_wins(spark):
+    # Made-up catalogue lines, including short ones and a name holding a space.
     lines = [
         (1, "1\tNews\tx\ty\tcom.a"),
         (2, "2\tMaps\tx\ty"),

@@ -13,6 +13,7 @@ from adlens.workspace import read_table
 
 
 def _report(spark):
+    """A made-up two-row report, one row with a NULL and an empty key."""
     vals = [1, 0, 0, 2, 1, 3, 1, 2.5, 10000000.0]
     return spark.createDataFrame([("P", "C", *vals), (None, "", *vals)],
                                  "p string, c string, " + ", ".join(
@@ -49,6 +50,7 @@ def test_published_reports_write_text(spark, data_root, scratch):
 
 
 def test_upsert_replaces_users_of_the_day_only(spark, scratch):
+    # Made-up stored profiles for two days.
     store = os.path.join(scratch, "store")
     spark.createDataFrame(
         [("u1", "(a,1)", "2026-03-01"), ("u2", "(b,2)", "2026-03-01"), ("u1", "(c,3)", "2026-03-02")],
