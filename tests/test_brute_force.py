@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adlens.functions.geo import geohash
+from adlens.functions.text import java_double, java_int
 from adlens.operators.identity import unified_profiles
 from adlens.plans import identity, profiles
 from adlens.plans.profiles import lookalike_scores
@@ -100,3 +101,54 @@ def test_upserted_day_holds_formatted_unified_profiles(spark, data_root, scratch
     want = {u: ",".join(sorted(v, key=lambda s: s.encode("utf-8"))) for u, v in texts.items()}
     got = {r.user_key: r.tags for r in result.where(F.col("day") == day).collect()}
     assert want and all(got[u] == t for u, t in want.items())
+
+
+def java_parse_int(s: str | None) -> int:
+    """Integer.parseInt with ASCII digits, 0 when it would throw."""
+    if not s:
+        return 0
+    body = s[1:] if s[0] in "+-" else s
+    if not body or any(ch not in "0123456789" for ch in body):
+        return 0
+    v = int(s)
+    return v if -(2**31) <= v < 2**31 else 0
+
+
+def java_parse_double(s: str | None) -> float:
+    """Double.parseDouble for decimal text, 0.0 when it would throw."""
+    if s is None:
+        return 0.0
+    lo, hi = 0, len(s)
+    while lo < hi and s[lo] <= " ":
+        lo += 1
+    while hi > lo and s[hi - 1] <= " ":
+        hi -= 1
+    t = s[lo:hi]
+    sign, body = ("-", t[1:]) if t[:1] == "-" else ("", t[1:] if t[:1] == "+" else t)
+    if body == "NaN":
+        return float("nan")
+    if body == "Infinity":
+        return float(sign + "inf")
+    if body[-1:] in ("f", "F", "d", "D"):
+        body = body[:-1]
+    mantissa, _, exponent = body.partition("e") if "e" in body else body.partition("E")
+    whole, dot, frac = mantissa.partition(".")
+    digits_ok = all(ch.isdigit() and ch.isascii() for ch in whole + frac) and (whole + frac) != ""
+    exp_body = exponent[1:] if exponent[:1] in ("+", "-") else exponent
+    exp_ok = ("e" not in body and "E" not in body) or (exp_body != "" and all(c in "0123456789" for c in exp_body))
+    if not digits_ok or not exp_ok or mantissa.count(".") > 1:
+        return 0.0
+    return float(sign + body)
+
+
+_NUMBER_TEXT = st.text(alphabet="0123456789+-.eEfFdDNaInfity \t", max_size=9)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_NUMBER_TEXT, min_size=1, max_size=300))
+def test_number_parsing_matches_java_rules(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", java_int("s").alias("i"), java_double("s").alias("d")).collect():
+        assert r.i == java_parse_int(r.s), r.s
+        want = java_parse_double(r.s)
+        assert (r.d == want) or (math.isnan(r.d) and math.isnan(want)), r.s
