@@ -92,6 +92,17 @@ def app_funnel_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _published(spark, "app_funnel_report", funnel_report(log, keys), keys, "plain", out_dir)
 
 
+def daily_app_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nine-metric funnel per request day and app name (names filled as in the app report).
+
+    One aggregation after the catalogue lookup; rows whose request time cannot be
+    read form the NULL day.
+    """
+    log = filled_app_names(_log(spark, base_dir), _catalogue(spark, base_dir))
+    log = with_event_time(log).withColumn("day", F.to_date("event_time"))
+    return funnel_report(log, ["day", "appname"])
+
+
 def fill_app_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row's app name, filled from the catalogue or the placeholder when blank."""
     log = filled_app_names(_log(spark, base_dir), _catalogue(spark, base_dir))
@@ -243,6 +254,12 @@ FROM (SELECT e.* EXCLUDE (appname), {_FILLED_APPNAME_SQL} AS appname
       FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid)
 GROUP BY ALL
 """
+DAILY_APP_FUNNEL_SQL = f"""
+SELECT CAST({wall_clock_sql('requestdate')} AS DATE) AS day, appname, {LIVE_METRICS_SQL}
+FROM (SELECT e.* EXCLUDE (appname), {_FILLED_APPNAME_SQL} AS appname
+      FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid)
+GROUP BY ALL
+"""
 FILLED_APP_NAMES_SQL = f"""
 SELECT e.sessionid, e.appid, {_FILLED_APPNAME_SQL} AS appname
 FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid
