@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from adlens.functions.ids import all_user_ids, primary_user_key
 from adlens.functions.tags import empty_tags
 from adlens.operators.graph import connected_components
+from adlens.operators.joins import bounded_broadcast
 from adlens.operators.tags import standard_tags, with_catalogue_name
+from adlens.workspace import cut_lineage, run_dir
 
 
 def rows_with_ids(log: DataFrame, keep: list[str], ignore_ids: list[str] | None = None) -> DataFrame:
@@ -129,3 +131,38 @@ def shared_id_hubs(log: DataFrame, k: int = 50) -> DataFrame:
     )
     partners = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("partners")).where(F.col("partners") > k)
     return partners.join(rows_per_id, "id").select("id", "partners", "rows")
+
+
+def placeholder_merges(log: DataFrame, k: int = 50, work_dir: str | None = None) -> DataFrame:
+    """Persons that fall apart when hub ids (sharing rows with more than ``k`` other ids) are removed.
+
+    Components are computed twice: over all ids, and over the ids left after
+    dropping the hubs from every row. A person whose non-hub ids land in more
+    than one component without the hubs was held together only through them.
+    Rows are numbered once and stored, so the per-row regrouping after the hub
+    filter is a bounded aggregation (at most 15 ids per row) on a stable key.
+    Returns ``component, size, parts, hubs``.
+    """
+    spark = log.sparkSession
+    folder = work_dir or run_dir(spark, "placeholder_merges")
+    hubs = shared_id_hubs(log, k).select("id")
+    numbered = cut_lineage(rows_with_ids(log, []).select(F.monotonically_increasing_id().alias("row"), "ids"), folder)
+    exploded = numbered.select("row", F.posexplode("ids").alias("pos", "id"))
+    kept = exploded.join(bounded_broadcast(hubs), "id", "left_anti")
+    firsts = kept.groupBy("row").agg(F.min_by("id", "pos").alias("first_id"))
+    edges = kept.join(firsts, "row").select(F.col("first_id").alias("src"), F.col("id").alias("dst")).distinct()
+    without = connected_components(edges).withColumnRenamed("component", "part")
+    with_hubs = identity_labels(log)
+    is_hub = with_hubs.join(hubs.withColumn("hub", F.lit(1)), "id", "left")
+    per_person = (
+        is_hub.join(without, "id", "left")
+        .groupBy("component")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.count_distinct("part").alias("parts"),
+            F.count("hub").alias("hubs"),
+        )
+    )
+    return per_person.where((F.col("parts") > 1) & (F.col("hubs") > 0)).select(
+        "component", F.col("size").cast("long"), F.col("parts").cast("long"), F.col("hubs").cast("long")
+    )

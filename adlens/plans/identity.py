@@ -49,6 +49,11 @@ def shared_id_hubs(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame
     return ID.shared_id_hubs(_log(spark, base_dir), k)
 
 
+def identity_placeholder_merges(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
+    """Persons held together only through hub ids such as placeholders, to audit over-merging."""
+    return ID.placeholder_merges(_log(spark, base_dir), k)
+
+
 def contact_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Friend groups: each contact or link end labelled by the smallest id of its group."""
     contacts = read_table(spark, base_dir, "contacts")

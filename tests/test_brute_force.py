@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from adlens.functions.geo import geohash
 from adlens.functions.text import java_double, java_int
-from adlens.operators.identity import unified_profiles
+from adlens.functions.schema import AD_LOG_SCHEMA
+from adlens.operators.identity import placeholder_merges, unified_profiles
 from adlens.plans import identity, profiles
 from adlens.plans.profiles import lookalike_scores
 from adlens.sources.app_dictionary import load_catalogue
@@ -152,3 +153,19 @@ def test_number_parsing_matches_java_rules(spark, texts):
         assert r.i == java_parse_int(r.s), r.s
         want = java_parse_double(r.s)
         assert (r.d == want) or (math.isnan(r.d) and math.isnan(want)), r.s
+
+
+
+def test_placeholder_merges_split_on_hubs(spark):
+    # Made-up device ids: "P" is a shared placeholder linking three otherwise separate people.
+    id_rows = [{"imei": "a", "mac": "b"}, {"mac": "b", "idfa": "P"}, {"idfa": "P", "openudid": "c"},
+               {"openudid": "c", "androidid": "d"}, {"idfa": "P", "imeimd5": "e"}, {"imei": "x", "mac": "y"}]
+    defaults = {"string": "", "int": 0, "double": 0.0}
+    full = []
+    for r in id_rows:
+        row = {f.name: defaults[f.dataType.simpleString()] for f in AD_LOG_SCHEMA.fields}
+        row.update(r)
+        full.append(tuple(row[f.name] for f in AD_LOG_SCHEMA.fields))
+    log = spark.createDataFrame(full, AD_LOG_SCHEMA)
+    got = [tuple(r) for r in placeholder_merges(log, k=2).collect()]
+    assert got == [("ADd", 6, 3, 1)]
