@@ -11,7 +11,8 @@ from adlens.operators.identity import unified_profiles
 from adlens.operators.joins import bounded_broadcast
 from adlens.operators.ranking import top_k
 from adlens.operators.tags import row_tags
-from adlens.plans.sql import IN_BOX_SQL, TAGGED_ROWS_SQL, geohash_sql, java_double_sql
+from adlens.plans.audits import INGEST_LOG_LINES_SQL
+from adlens.plans.sql import IN_BOX_SQL, geohash_sql, java_double_sql, tagged_rows_sql
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.sinks import PROFILE_STORE_SCHEMA, profile_text, upsert_day_partition
 from adlens.workspace import cut_lineage, read_table, run_dir
@@ -137,17 +138,24 @@ def daily_profile_upsert(spark: SparkSession, base_dir: str, day: str = "2026-03
 
 
 # Reference SQL for the jobs above.
-_ALL_TAGS_SQL = f"""
+def user_tag_profiles_sql(source: str = "ad_events") -> str:
+    """Reference SQL for the tag profiles of the ad-log rows in ``source``, business areas included."""
+    all_tags = f"""
   SELECT user_key, list_concat(tags, coalesce(g.areas, []::VARCHAR[])) AS tags
   FROM (SELECT *, CASE WHEN {IN_BOX_SQL} THEN {geohash_sql('latitude', 'longitude')} END AS cell
         FROM (SELECT *, {java_double_sql('"long"')} AS latitude, {java_double_sql('lat')} AS longitude
-              FROM ({TAGGED_ROWS_SQL}))) t
+              FROM ({tagged_rows_sql(source)}))) t
   LEFT JOIN geo_cells g ON t.cell = g.geohash
 """
-USER_TAG_PROFILES_SQL = f"""
-SELECT user_key, tag, count(*) AS weight FROM (SELECT user_key, unnest(tags) AS tag FROM ({_ALL_TAGS_SQL}))
+    return f"""
+SELECT user_key, tag, count(*) AS weight FROM (SELECT user_key, unnest(tags) AS tag FROM ({all_tags}))
 GROUP BY user_key, tag
 """
+
+
+USER_TAG_PROFILES_SQL = user_tag_profiles_sql()
+# What the streaming profile job converges to: the same profiles over the ingested raw lines.
+STREAM_USER_PROFILES_SQL = user_tag_profiles_sql(f"({INGEST_LOG_LINES_SQL})")
 TAG_REACH_SQL = f"""
 SELECT tag, count(CASE WHEN user_key <> '其他' THEN 1 END) AS users, CAST(sum(weight) AS BIGINT) AS total_weight
 FROM ({USER_TAG_PROFILES_SQL}) GROUP BY tag

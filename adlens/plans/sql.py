@@ -137,7 +137,12 @@ APP_TAG_SQL = (
 STANDARD_TAGS_SQL = (
     f"list_concat({SLOT_TAGS_SQL}, [{APP_TAG_SQL}], {AREA_TAGS_SQL}, [{CHANNEL_TAG_SQL}], {KEYWORD_TAGS_SQL})"
 )
-TAGGED_ROWS_SQL = f"""
+def tagged_rows_sql(source: str = "ad_events") -> str:
+    """Ad-log rows of ``source`` (a table name or a parenthesised query) with user key, ids and tags."""
+    return f"""
   SELECT e.*, {PRIMARY_USER_KEY_SQL} AS user_key, {ALL_USER_IDS_SQL} AS ids, {STANDARD_TAGS_SQL} AS tags
-  FROM ad_events e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid
+  FROM {source} e LEFT JOIN ({CATALOGUE_SQL}) c ON e.appid = c.appid
 """
+
+
+TAGGED_ROWS_SQL = tagged_rows_sql()
