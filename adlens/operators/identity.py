@@ -17,7 +17,7 @@ from adlens.functions.ids import all_user_ids, primary_user_key
 from adlens.functions.tags import empty_tags
 from adlens.operators.graph import connected_components
 from adlens.operators.joins import bounded_broadcast
-from adlens.operators.tags import standard_tags, with_catalogue_name
+from adlens.operators.tags import explode_tags, standard_tags, with_catalogue_name
 from adlens.workspace import cut_lineage, run_dir
 
 
@@ -80,7 +80,7 @@ def unified_profiles(log: DataFrame, catalogue: DataFrame, labels: DataFrame | N
     rows = with_catalogue_name(log, catalogue)
     rows = rows.select(all_user_ids().alias("ids"), standard_tags().alias("tags")).where(F.size("ids") > 0)
     per_first = (
-        rows.select(F.get("ids", 0).alias("id"), F.explode("tags").alias("tag"))
+        explode_tags(rows.select(F.get("ids", 0).alias("id"), "tags"), ["id"])
         .groupBy("id", "tag")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
