@@ -150,3 +150,27 @@ def test_lookups_over_the_bound_are_joined_without_a_hint(spark, base):
     small = with_catalogue_name(log, catalogue).select("sessionid", "catalogue_appname")
     large = with_catalogue_name(log, catalogue, max_rows=0).select("sessionid", "catalogue_appname")
     assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+
+
+def test_cube_total_and_time_reports_agree_with_totals(spark, base):
+    totals = reports.funnel_totals(spark, base).first().asDict()
+    grand = reports.funnel_cube_report(spark, base).where(F.col("level") == 7).collect()
+    assert len(grand) == 1
+    for job in (reports.hourly_funnel, reports.daily_region_funnel, reports.daily_app_funnel):
+        sums = job(spark, base).agg(*[F.sum(m).alias(m) for m in FUNNEL_METRICS]).first().asDict()
+        for m in FUNNEL_METRICS:
+            assert sums[m] == pytest.approx(totals[m]) and grand[0][m] == pytest.approx(totals[m]), (job.__name__, m)
+
+
+def test_rollup_total_counts_every_alternative_flag(spark, base):
+    total = reports.funnel_rollup_report(spark, base).where(F.col("level") == 3).first()
+    flags = reports.sql_funnel_flags(spark, base).agg(*[F.sum(c).alias(c) for c in
+                                                        ("raw_requests", "bids", "wins", "billed_wins")]).first()
+    assert (total.raw_requests, total.bids, total.wins, total.billed_wins) == tuple(flags)
+
+
+def test_duplicate_report_shuffles_the_row_hash_first(spark, base):
+    plan = _plan(audits.duplicate_event_report(spark, base))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("hashpartitioning(_h" in line for line in exchanges)
+    assert len(exchanges) == 2  # the 8-byte hash, then only candidate rows on all columns
