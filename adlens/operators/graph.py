@@ -3,14 +3,14 @@
 The algorithm alternates the large-star and small-star operations of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round
 is two hash aggregations (a minimum per vertex) and two equi-joins, so no vertex
-ever has its neighbour list collected: a hub with millions of neighbours is
-reduced by partial aggregation, and its join rows are split by adaptive skew
-handling. Edges are written as a Parquet table in the shared checkpoint folder
-every round to cut lineage, which also lets a lost executor's work be re-read
-from the last round instead of recomputed from the start; a round's table is
-deleted once the next one is written. The loop ends when the edges form stars (each
-vertex points to one parent and no parent has a parent); the parent is then the
-smallest vertex of the component.
+ever has its neighbour list collected. The minima are written to the shared
+checkpoint folder before they are joined: adaptive execution splits a hub's rows
+only where no aggregation stands between the shuffle and the join. The edges of
+each round are written there too, so a lost executor's work is re-read instead
+of recomputed from the start, and a round's tables are deleted once the next one
+is written. The loop ends when the edges form stars (each vertex points to one
+parent and no parent has a parent); the parent is then the smallest vertex of
+the component. Every round lowers some parent, so the loop always ends.
 """
 
 from __future__ import annotations
@@ -18,11 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.workspace import cut_lineage, remove_own_dir, run_dir, source_folder
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    pass
+from adlens.workspace import cut_lineage, remove_own_dir, run_dir
 
 
 def _normalise(edges: DataFrame) -> DataFrame:
@@ -33,7 +29,7 @@ def _normalise(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, folder: str) -> DataFrame:
     """Connect every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
 
     Duplicates are left in: the small-star step that follows takes minima, which
@@ -45,14 +41,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     mins = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
     return (
         both.where(F.col("y") > F.col("x"))
-        .join(mins, "x")
+        .join(cut_lineage(mins, folder), "x")
         .select(F.col("y").alias("node"), F.col("m").alias("parent"))
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, folder: str) -> DataFrame:
     """Connect a vertex and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("node").agg(F.min("parent").alias("m"))
+    mins = cut_lineage(e.groupBy("node").agg(F.min("parent").alias("m")), folder)
     moved = (
         e.join(mins, "node")
         .where(F.col("parent") != F.col("m"))
@@ -75,34 +71,40 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def star_edges(edges: DataFrame, folder: str, max_rounds: int = 64) -> DataFrame:
+def star_edges(edges: DataFrame, folder: str) -> DataFrame:
     """Edges rewritten so each non-root vertex points straight at its component's smallest vertex.
 
-    Each round's edges are written under ``folder``.
+    Each round's tables are written under ``folder``; only the last round's remain.
     """
     spark = edges.sparkSession
-    e = cut_lineage(_normalise(edges), folder)
-    for _ in range(max_rounds):
-        previous = source_folder(e)
-        e = cut_lineage(_small_star(_large_star(e)), folder)
-        if previous:
-            remove_own_dir(spark, previous)
-        if _is_star_forest(e):
-            return e
-    raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
-
-
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+    held = f"{folder}/round-0"
+    e = cut_lineage(_normalise(edges), held)
+    done = _is_star_forest(e)
+    n = 0
+    while not done:
+        n += 1
+        new = f"{folder}/round-{n}"
+        e = cut_lineage(_small_star(cut_lineage(_large_star(e, new), new), new), f"{new}-edges")
+        remove_own_dir(spark, held)
+        remove_own_dir(spark, new)
+        held = f"{new}-edges"
+        done = _is_star_forest(e)
+    return e
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``id, component`` for every vertex: the smallest id of its connected set.
 
     ``edges`` has ``src, dst`` (direction ignored, repeats and self-loops
     harmless); ``vertices`` has ``id`` and adds vertices with no edges. Every
     edge end is a vertex too. An isolated vertex labels itself.
     """
-    folder = run_dir(edges.sparkSession, "components")
+    spark = edges.sparkSession
+    folder = run_dir(spark, "components")
+    rounds = f"{folder}/rounds"
     # The input is read once: both the rounds and the vertex list start from this copy.
-    edges = cut_lineage(edges.select("src", "dst"), folder)
-    stars = star_edges(edges, folder, max_rounds)
+    edges = cut_lineage(edges.select("src", "dst"), rounds)
+    stars = star_edges(edges, rounds)
     ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
@@ -111,4 +113,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, ma
         "id", F.coalesce(F.col("parent"), F.col("id")).alias("component")
     )
     # Callers join the labels more than once; a stored copy keeps them from re-running the rounds.
-    return cut_lineage(labels, folder)
+    stored = cut_lineage(labels, folder)
+    remove_own_dir(spark, rounds)
+    return stored

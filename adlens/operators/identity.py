@@ -33,9 +33,9 @@ def identity_edges(log: DataFrame, ignore_ids: list[str] | None = None) -> DataF
     return rows.select(F.col("first_id").alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
-def identity_labels(log: DataFrame, ignore_ids: list[str] | None = None, max_rounds: int = 64) -> DataFrame:
+def identity_labels(log: DataFrame, ignore_ids: list[str] | None = None) -> DataFrame:
     """``id, component`` for every id of the log."""
-    return connected_components(identity_edges(log, ignore_ids), max_rounds=max_rounds)
+    return connected_components(identity_edges(log, ignore_ids))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:

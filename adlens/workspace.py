@@ -52,12 +52,6 @@ def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def source_folder(df: DataFrame) -> str | None:
-    """The folder a DataFrame returned by ``cut_lineage`` was read from."""
-    files = df.inputFiles()
-    return files[0].rsplit("/", 1)[0] if files else None
-
-
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
