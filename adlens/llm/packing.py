@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from adlens.llm.ordering import with_position
-from adlens.workspace import run_dir
+from adlens.workspace import cut_lineage, run_dir
 
 CAPACITY = 2048
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -180,7 +180,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     folder = run_dir(pieces.sparkSession, "packing")
     mixed = F.xxhash64("doc_id", "piece")
-    placed = with_position(pieces, [F.col("length"), mixed], folder, "_rank")
+    # Sorting reads its input twice, and the pieces may still have to be tokenised.
+    placed = with_position(cut_lineage(pieces, folder), [F.col("length"), mixed], folder, "_rank")
     sizes = placed.groupBy("length").agg(F.count(F.lit(1)).alias("n"), F.min("_rank").alias("first")).collect()
     runs = plan_sequences({r["length"]: r["n"] for r in sizes}, capacity)
     if not len(runs):
