@@ -170,7 +170,8 @@ def repeat_documents(docs: DataFrame, targets, max_copies: int = 2, id_col: str
     """``docs`` with every row as often as the mix takes it. Columns stay as they are."""
     folder = run_dir(docs.sparkSession, "entropy_mixing")
     columns = {"key": source_key(F.col(source_col)), "size": word_count(F.col(text_col)), "draw": F.xxhash64(id_col)}
-    plan = plan_copies(docs.select(*[c.alias(k) for k, c in columns.items()]), targets, max_copies, folder)
+    counted = cut_lineage(docs.select(*[c.alias(k) for k, c in columns.items()]), folder)
+    plan = plan_copies(counted, targets, max_copies, folder)
     key, size, copies = free_names(docs, "mix_key", "mix_size", "mix_copies")
     cells = plan.select(F.col("key").alias(key), F.col("size").alias(size), F.struct("base", "last").alias(copies))
     taken = F.col(copies)["base"] + F.coalesce((columns["draw"] <= F.col(copies)["last"]).cast("long"), F.lit(0))
