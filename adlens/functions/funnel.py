@@ -76,6 +76,11 @@ def live_flag_columns() -> list[Column]:
     return cols
 
 
+def _total(c: Column) -> Column:
+    """The sum, 0 over no rows."""
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
 def live_metric_aggregates() -> list[Column]:
     """The nine live metrics as aggregate expressions.
 
@@ -84,9 +89,9 @@ def live_metric_aggregates() -> list[Column]:
     """
     conds = live_conditions()
     win = conds["wins"]
-    aggs = [F.sum(flag(conds[m])).alias(m) for m in FUNNEL_COUNTS]
-    aggs.append((F.sum(F.when(win, _c("winprice")).otherwise(F.lit(0.0))) / 1000.0).alias("spend"))
-    aggs.append((F.sum(F.when(win, _c("adpayment")).otherwise(F.lit(0.0))) / 1000.0).alias("cost"))
+    aggs = [_total(flag(conds[m])).alias(m) for m in FUNNEL_COUNTS]
+    aggs.append((_total(F.when(win, _c("winprice")).otherwise(F.lit(0.0))) / 1000.0).alias("spend"))
+    aggs.append((_total(F.when(win, _c("adpayment")).otherwise(F.lit(0.0))) / 1000.0).alias("cost"))
     return aggs
 
 
@@ -97,4 +102,4 @@ def sql_flag_columns() -> list[Column]:
 
 def sql_metric_aggregates() -> list[Column]:
     conds = sql_conditions()
-    return [F.sum(flag(conds[m])).alias(m) for m in SQL_FUNNEL_COUNTS]
+    return [_total(flag(conds[m])).alias(m) for m in SQL_FUNNEL_COUNTS]

@@ -11,13 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of document"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_body(body: Column | str) -> Column:
-    """The parsed document as a variant; NULL when the text is not one JSON document."""
+    """The parsed document as a variant; NULL when the text is not one whole JSON document.
+
+    The parser stops after the first document, so the text is parsed as the first
+    of two array items: only if the other item is still the last one was the text
+    complete. A document that repeats a key is refused unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == _END_MARK)
+    return F.when(whole, F.get(pair, 0))
 
 
 def _kind(v: Column) -> Column:
@@ -35,7 +44,7 @@ def status_code(doc: Column | str) -> Column:
     text = F.try_variant_get(st, "$", "string")
     return (
         F.when(kind.isin(*_INTEGRAL), F.try_variant_get(st, "$", "int"))
-        .when((kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+        .when((kind == "STRING") & text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))
     )
 
 

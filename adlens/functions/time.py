@@ -5,26 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_WALL_CLOCK = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def wall_clock(c: Column | str) -> Column:
     """Parse exact ``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``.
 
-    Blank text, other layouts (``/`` separators, missing seconds) and impossible
-    dates give NULL. The result is the written wall-clock time, independent of
-    the session time zone.
+    Blank text, other layouts (``/`` separators, missing seconds, a trailing line
+    break) and impossible dates give NULL. The result is the written wall-clock
+    time, independent of the session time zone.
     """
     c = F.col(c) if isinstance(c, str) else c
-    ok = c.rlike(_WALL_CLOCK)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _WALL_CLOCK, i).cast("int")
-
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(c.rlike(_WALL_CLOCK), c.try_cast("timestamp_ntz"))
 
 
 def wall_clock_instant(c: Column | str) -> Column:
@@ -34,14 +26,13 @@ def wall_clock_instant(c: Column | str) -> Column:
     windows on the written hours whatever the session time zone is.
     """
     c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(_WALL_CLOCK), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _WALL_CLOCK, i).cast("int")
 
-    return F.when(
-        c.rlike(_WALL_CLOCK),
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC")),
-    )
+def hour_start(t: Column | str) -> Column:
+    """The hour a wall-clock time falls in. Unlike ``date_trunc``, no clock change of the session's zone shifts it."""
+    t = F.col(t) if isinstance(t, str) else t
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.geo import SERVICE_BOX, geohash, in_box, log_point
-from adlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from adlens.operators.joins import stored_lookup
 from adlens.sources.geocode import business_areas
 
 
@@ -30,10 +30,10 @@ def assign_geo_cells(points: DataFrame, precision: int = 6) -> DataFrame:
     return points.withColumn("geohash", geohash("latitude", "longitude", precision))
 
 
-def lookup_business_areas(cells_of_rows: DataFrame, cache: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_business_areas(cells_of_rows: DataFrame, cache: DataFrame) -> DataFrame:
     """Adds ``areas`` from the cache, NULL for uncached cells."""
     table = cache.select("geohash", "areas")
-    return cells_of_rows.join(bounded_broadcast(table, max_rows), "geohash", "left")
+    return cells_of_rows.join(stored_lookup(table), "geohash", "left")
 
 
 def missing_geo_cells(cells_of_rows: DataFrame, cache: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlens.functions.ids import all_user_ids, primary_user_key
 from adlens.functions.tags import empty_tags
 from adlens.operators.graph import connected_components
-from adlens.operators.joins import bounded_broadcast
+from adlens.operators.joins import stored_lookup
 from adlens.operators.tags import explode_tags, standard_tags, with_catalogue_name
 from adlens.workspace import cut_lineage, run_dir
 
@@ -40,7 +40,8 @@ def identity_labels(log: DataFrame, ignore_ids: list[str] | None = None) -> Data
 
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Adds ``size``: the number of ids in the id's component."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Stored, so that the rows of a very large person can be split in the join.
+    sizes = stored_lookup(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labels.join(sizes, "component").select("id", "component", "size")
 
 
@@ -99,14 +100,13 @@ def unified_profiles(log: DataFrame, catalogue: DataFrame, labels: DataFrame | N
 
 def component_size_histogram(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Per group size: how many groups have it and how many log rows fall in them."""
-    sized = with_component_size(labels)
     first_ids = rows_with_ids(log, []).groupBy("first_id").agg(F.count(F.lit(1)).alias("rows"))
     rows_per_comp = (
         first_ids.join(labels.withColumnRenamed("id", "first_id"), "first_id")
         .groupBy("component")
         .agg(F.sum("rows").alias("rows"))
     )
-    comps = sized.select("component", "size").distinct()
+    comps = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     per_comp = comps.join(rows_per_comp, "component", "left").fillna(0, ["rows"])
     return per_comp.groupBy("size").agg(
         F.count(F.lit(1)).alias("components"), F.sum("rows").alias("rows")
@@ -145,10 +145,10 @@ def placeholder_merges(log: DataFrame, k: int = 50, work_dir: str | None = None)
     """
     spark = log.sparkSession
     folder = work_dir or run_dir(spark, "placeholder_merges")
-    hubs = shared_id_hubs(log, k).select("id")
+    hubs = cut_lineage(shared_id_hubs(log, k).select("id"), folder)
     numbered = cut_lineage(rows_with_ids(log, []).select(F.monotonically_increasing_id().alias("row"), "ids"), folder)
     exploded = numbered.select("row", F.posexplode("ids").alias("pos", "id"))
-    kept = exploded.join(bounded_broadcast(hubs), "id", "left_anti")
+    kept = exploded.join(hubs, "id", "left_anti")
     firsts = kept.groupBy("row").agg(F.min_by("id", "pos").alias("first_id"))
     edges = kept.join(firsts, "row").select(F.col("first_id").alias("src"), F.col("id").alias("dst")).distinct()
     without = connected_components(edges).withColumnRenamed("component", "part")

@@ -1,23 +1,17 @@
-"""Lookup joins against small tables, broadcast only behind a measured size bound."""
+"""Lookup tables for joins with the log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every executor. The
-# lookups broadcast here (app names, cached business areas, profile centroids)
-# carry well under 100 bytes a row, so this keeps a broadcast to tens of MB.
-DEFAULT_BROADCAST_ROWS = 500_000
+from adlens.workspace import cut_lineage, run_dir
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+def stored_lookup(table: DataFrame) -> DataFrame:
+    """``table`` written to the shared folder and read back.
 
-    The count runs over the lookup table only and stops after ``max_rows + 1``
-    rows. Above the bound the table is returned unhinted, so the join shuffles
-    both sides on the key and adaptive execution splits hot keys (skew join)
-    instead of one task taking them.
+    Spark then knows its size in bytes and broadcasts it only when it is small. If it
+    is not, no aggregation stands between the join and its shuffles, so adaptive
+    execution can split the rows of a hot key.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    return cut_lineage(table, run_dir(table.sparkSession, "lookup"))

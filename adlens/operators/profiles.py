@@ -10,6 +10,10 @@ from adlens.operators.ranking import top_k_per_group
 from adlens.operators.tags import row_tags, sum_tags
 
 
+# Sketches of 2**13 registers start sparse and are off by about 1%.
+SKETCH_BITS = 13
+
+
 def user_tag_profiles(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None) -> DataFrame:
     """``user_key, tag, weight``: tag occurrences summed per user key (rows without ids pool under one key).
 
@@ -28,14 +32,14 @@ def tag_reach(profiles: DataFrame) -> DataFrame:
     )
 
 
-def approx_tag_reach(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_tag_reach(records: DataFrame) -> DataFrame:
     """Like ``tag_reach`` but straight from tag records, with a HyperLogLog++ user estimate.
 
     Skips the (user, tag) shuffle: each tag keeps a fixed-size sketch instead.
     """
     real_user = F.when(F.col("user_key") != NO_ID_KEY, F.col("user_key"))
     return records.groupBy("tag").agg(
-        F.approx_count_distinct(real_user, rsd).cast("long").alias("users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(real_user, SKETCH_BITS)), F.lit(0)).alias("users"),
         F.sum("weight").cast("long").alias("total_weight"),
     )
 
@@ -60,7 +64,7 @@ def audience_segment(profiles: DataFrame, required_tags: list[str]) -> DataFrame
 
 # A stored pair is "(tag,weight)": the weight is the digits after the pair's last
 # comma, the tag everything between "(" and that comma; pairs are joined by commas.
-_PAIR = r"\((.*?),([0-9]+)\)(?=,\(|$)"
+_PAIR = r"(?s)\((.*?),([0-9]+)\)(?=,\(|\z)"
 
 
 def parse_profile_text(store: DataFrame) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as TG
 from adlens.functions.geo import SERVICE_BOX, geohash, in_box, log_point
 from adlens.functions.ids import primary_user_key
-from adlens.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from adlens.operators.joins import stored_lookup
 
-def with_catalogue_name(log: DataFrame, catalogue: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+
+def with_catalogue_name(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Adds ``catalogue_appname``: the catalogue's name for the row's app id, NULL if unlisted."""
     names = catalogue.select("appid", F.col("appname").alias("catalogue_appname"))
-    return log.join(bounded_broadcast(names, max_rows), "appid", "left")
+    return log.join(stored_lookup(names), "appid", "left")
 
 
-def with_business_areas(log: DataFrame, cache: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_business_areas(log: DataFrame, cache: DataFrame) -> DataFrame:
     """Adds ``areas``: the cached business areas of the row's valid cell, else NULL.
 
     The cell is computed on the row itself (no separate point table), then the
@@ -35,7 +36,7 @@ def with_business_areas(log: DataFrame, cache: DataFrame, max_rows: int = DEFAUL
     cell = F.concat(geohash(lat, lon, 6), F.when(in_box(lat, lon, SERVICE_BOX), F.lit("")))
     with_cell = with_pt.withColumn("geohash", cell).drop("_lat", "_lon")
     table = cache.select("geohash", "areas")
-    return with_cell.join(bounded_broadcast(table, max_rows), "geohash", "left").drop("geohash")
+    return with_cell.join(stored_lookup(table), "geohash", "left").drop("geohash")
 
 
 def standard_tags(include_device: bool = False, include_areas: bool = False, uniform_app_prefix: bool = False,
@@ -71,14 +72,15 @@ def explode_tags(rows: DataFrame, key_cols: list[str], tags_col: str = "tags") -
 
 def row_tags(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None = None, include_device: bool = False,
              extra_taggers: list[Column] | None = None, uniform_app_prefix: bool = False,
-             fix_province: bool = False) -> DataFrame:
+             fix_province: bool = False, weighted_tagger: Column | None = None) -> DataFrame:
     """``user_key, tag, weight`` per tag occurrence of each row, in one scan of the log.
 
     With ``cache`` given, rows also get their business-area tags. ``include_device``
     adds the three device codes; ``uniform_app_prefix`` tags catalogue and id
     fallbacks with ``APP`` like logged names; ``fix_province`` tags non-blank
     provinces instead of blank ones. ``extra_taggers`` are further
-    ``array<string>`` columns over the log's columns.
+    ``array<string>`` columns over the log's columns. ``weighted_tagger`` is one of
+    ``array<struct<tag: string, weight: bigint>>``; its NULL or empty list adds nothing.
     """
     rows = with_catalogue_name(log, catalogue)
     if cache is not None:
@@ -87,8 +89,12 @@ def row_tags(log: DataFrame, catalogue: DataFrame, cache: DataFrame | None = Non
                          uniform_app_prefix=uniform_app_prefix, fix_province=fix_province)
     if extra_taggers:
         tags = F.concat(tags, *[F.coalesce(t, TG.empty_tags()) for t in extra_taggers])
-    tagged = rows.select(primary_user_key().alias("user_key"), tags.alias("tags"))
-    return explode_tags(tagged, ["user_key"])
+    if weighted_tagger is None:
+        return explode_tags(rows.select(primary_user_key().alias("user_key"), tags.alias("tags")), ["user_key"])
+    ones = F.transform(tags, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("weight")))
+    pairs = F.concat(ones, F.coalesce(weighted_tagger, F.array().cast("array<struct<tag:string,weight:bigint>>")))
+    found = rows.select(primary_user_key().alias("user_key"), F.explode_outer(pairs).alias("p")).where("p.tag IS NOT NULL")
+    return found.select("user_key", "p.tag", "p.weight")
 
 
 def sum_tags(records: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.tags import business_area_tags as area_list
 from adlens.operators import geo as GEO
-from adlens.operators.joins import bounded_broadcast
+from adlens.operators.joins import stored_lookup
 from adlens.operators.tags import with_business_areas
 from adlens.sources.geocode import business_areas, poi_rows as poi_items
 from adlens.sources.sinks import replace_table
@@ -57,7 +57,7 @@ def business_area_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 def geo_cache_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per province: positioned rows, those the cache can tag, and the share."""
     pts = positioned_rows(spark, base_dir, ["provincename"])
-    cached = bounded_broadcast(_cells(spark, base_dir).select("geohash", F.lit(1).alias("hit")))
+    cached = stored_lookup(_cells(spark, base_dir).select("geohash", F.lit(1).alias("hit")))
     looked = pts.join(cached, "geohash", "left")
     agg = looked.groupBy("provincename").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -4,7 +4,7 @@ Examples are impressions; the label says whether the same session was clicked.
 Labels come from a distinct list of clicked sessions joined back to the
 impressions (a partial aggregation and an equi-join, so a degenerate session
 id with many rows is split by adaptive skew handling rather than collected).
-Features are one-hot encoded categorical context plus the hour of day; the
+Features are hashed categorical context and the hour of day; the
 model is fitted on the JVM by MLlib, so no row passes through Python. The
 examples are written once to the shared folder before fitting, because the
 optimizer reads them on every iteration.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +50,9 @@ def is_holdout(session: str = "sessionid") -> F.Column:
 
 
 def click_model_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    idx = [c + "_i" for c in CATEGORICAL]
-    vec = [c + "_v" for c in CATEGORICAL]
+    # Hashing needs no list of the values, which grows with the number of apps.
     return Pipeline(stages=[
-        StringIndexer(inputCols=CATEGORICAL, outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-        VectorAssembler(inputCols=vec, outputCol="features"),
+        FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=1 << 16),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
     ])
 

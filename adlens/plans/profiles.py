@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.funnel import sql_conditions
 from adlens.functions.ids import NO_ID_KEY
 from adlens.operators import profiles as P
 from adlens.operators.identity import unified_profiles
-from adlens.operators.joins import bounded_broadcast
-from adlens.operators.ranking import top_k
-from adlens.operators.tags import row_tags
+from adlens.operators.tags import row_tags, sum_tags
 from adlens.plans.audits import INGEST_LOG_LINES_SQL
 from adlens.plans.sql import IN_BOX_SQL, geohash_sql, java_double_sql, tagged_rows_sql
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.sinks import PROFILE_STORE_SCHEMA, profile_text, upsert_day_partition
-from adlens.workspace import cut_lineage, read_table, run_dir
+from adlens.workspace import cut_lineage, read_table, remove_own_dir, run_dir
 
 # Tags a campaign targets by default: users seen on ad platform 100001 in a
 # banner slot (slot name 横幅, "banner").
@@ -60,12 +59,12 @@ def audience_segment(spark: SparkSession, base_dir: str, tags: list[str] | None
     return P.audience_segment(user_tag_profiles(spark, base_dir), tags or DEFAULT_SEGMENT_TAGS)
 
 
-def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, k: int = 1000,
+def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, min_score: float = 0.0,
                      work_dir: str | None = None) -> DataFrame:
-    """The ``k`` non-seed users whose tag profile is most cosine-similar to the seed centroid.
+    """``user_key, score``: cosine similarity to the seed centroid of every other user that shares a tag with it.
 
     Profiles are L2-normalised per user; the centroid is the mean normalised
-    seed profile, one row per tag, broadcast when its size allows. Scoring is
+    seed profile, one row per tag. Users scoring less than ``min_score`` are left out. Scoring is
     a join on tag and a sum per user, so no pair of users is ever formed. The
     normalised profiles and the centroid are each written once under
     ``work_dir`` (a fresh folder in the shared checkpoint folder by default),
@@ -81,22 +80,23 @@ def lookalike_scores(profiles: DataFrame, seed_users: DataFrame, k: int = 1000,
     seeds = cut_lineage(seed_users.select("user_key").distinct(), folder)
     n_seeds = seeds.count()
     if n_seeds == 0:
-        return spark.createDataFrame([], "rank int, user_key string, score double")
+        return spark.createDataFrame([], "user_key string, score double")
     centroid = cut_lineage(
         unit.join(seeds, "user_key", "left_semi").groupBy("tag").agg((F.sum("u") / n_seeds).alias("c")), folder
     )
     c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") * F.col("c")))).first()[0] or 1.0
     scored = (
         unit.join(seeds, "user_key", "left_anti")
-        .join(bounded_broadcast(centroid), "tag")
+        .join(centroid, "tag")
         .groupBy("user_key")
         .agg((F.sum(F.col("u") * F.col("c")) / F.lit(c_norm)).alias("score"))
     )
-    return top_k(scored, k, [F.col("score").desc(), F.col("user_key").asc()]).select("rank", "user_key", "score")
+    return scored.where(F.col("score") >= min_score)
 
 
-def lookalike_audience(spark: SparkSession, base_dir: str, seed_tags: list[str] | None = None, k: int = 1000) -> DataFrame:
-    """Users most like the seed audience (holders of ``seed_tags``), ranked by cosine similarity.
+def lookalike_audience(spark: SparkSession, base_dir: str, seed_tags: list[str] | None = None,
+                       min_score: float = 0.0) -> DataFrame:
+    """How much each user resembles the seed audience (holders of ``seed_tags``), by cosine similarity.
 
     The profiles are built once and stored in the run's folder; seeds, centroid
     and scores all read that copy.
@@ -104,7 +104,7 @@ def lookalike_audience(spark: SparkSession, base_dir: str, seed_tags: list[str]
     folder = run_dir(spark, "lookalike_audience")
     profiles = cut_lineage(user_tag_profiles(spark, base_dir), folder)
     seeds = P.audience_segment(profiles, seed_tags or DEFAULT_SEGMENT_TAGS)
-    return lookalike_scores(profiles, seeds, k, work_dir=folder)
+    return lookalike_scores(profiles, seeds, min_score, work_dir=folder)
 
 
 def unified_user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,3 +180,32 @@ FROM (SELECT user_key, day, regexp_extract(p, '^(.*),[0-9]+$', 1) AS tag,
             FROM profile_store WHERE day BETWEEN '2026-03-01' AND '2026-03-07'))
 GROUP BY user_key, tag
 """
+
+
+def advertiser_interest() -> Column:
+    """The row's advertiser as a weighted tag: 3 for a click, 1 for an impression."""
+    flags = sql_conditions()
+    weight = F.when(flags["clicks"], 3).when(flags["impressions"], 1).cast("long")
+    pair = F.struct(F.concat(F.lit("AV"), F.col("advertisersid").cast("string")).alias("tag"), weight.alias("weight"))
+    return F.when(weight.isNotNull(), F.array(pair))
+
+
+def custom_tagger_profiles(spark: SparkSession, base_dir: str, tagger: Column | None = None) -> DataFrame:
+    """User profiles with the weighted tags of the caller's tagger added, by default advertiser interest."""
+    records = row_tags(_log(spark, base_dir), _catalogue(spark, base_dir), _cells(spark, base_dir),
+                       weighted_tagger=advertiser_interest() if tagger is None else tagger)
+    return sum_tags(records, ["user_key"])
+
+
+def profile_store_retention(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-01") -> DataFrame:
+    """The profile store without days before ``cutoff``.
+
+    A working copy is written with a folder for each day, and the folders of old
+    days are removed; those of kept days are not touched.
+    """
+    store = f"{run_dir(spark, 'profile_store_retention')}/store"
+    read_table(spark, base_dir, "profile_store").select("user_key", "tags", "day").write.partitionBy("day").parquet(store)
+    copy = spark.read.schema(PROFILE_STORE_SCHEMA).parquet(store)
+    for row in copy.where(F.col("day") < cutoff).select("day").distinct().collect():
+        remove_own_dir(spark, f"{store}/day={row['day']}")
+    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(store).select("user_key", "day", "tags")

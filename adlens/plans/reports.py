@@ -8,13 +8,12 @@ as Parquet and the text is produced from that table, so the aggregation runs onc
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.funnel import FUNNEL_METRICS, live_conditions
 from adlens.functions.text import not_blank
+from adlens.functions.time import hour_start
 from adlens.operators.funnel import (
     event_flags,
     funnel_cube,
@@ -24,11 +23,11 @@ from adlens.operators.funnel import (
     sql_event_flags,
     with_event_time,
 )
-from adlens.operators.joins import bounded_broadcast
+from adlens.operators.joins import stored_lookup
 from adlens.operators.ranking import top_k
 from adlens.plans.sql import CATALOGUE_SQL, LIVE_METRICS_SQL, WIN_SQL, not_blank_sql, wall_clock_sql
 from adlens.sources.app_dictionary import load_catalogue
-from adlens.sources.sinks import append_jdbc, read_jdbc, write_partitioned_json, write_report_text
+from adlens.sources.sinks import append_jdbc, write_partitioned_json, write_report_text
 from adlens.workspace import materialize, read_table, run_dir
 
 # Placeholder name for apps with no logged or catalogue name.
@@ -73,7 +72,7 @@ def device_type_funnel_report(spark: SparkSession, base_dir: str, out_dir: str |
 
 def filled_app_names(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The log with ``appname`` filled: own name if not blank, else catalogue name, else ``unknow``."""
-    names = bounded_broadcast(catalogue.select("appid", F.col("appname").alias("_catalogue_name")))
+    names = stored_lookup(catalogue.select("appid", F.col("appname").alias("_catalogue_name")))
     joined = log.join(names, "appid", "left")
     filled = F.when(not_blank("appname"), F.col("appname")).otherwise(
         F.coalesce(F.col("_catalogue_name"), F.lit(UNKNOWN_APP))
@@ -132,7 +131,7 @@ def daily_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nine metrics per wall-clock hour of the request time."""
-    log = with_event_time(_log(spark, base_dir)).withColumn("hour", F.date_trunc("hour", "event_time"))
+    log = with_event_time(_log(spark, base_dir)).withColumn("hour", hour_start("event_time"))
     return funnel_report(log, ["hour"])
 
 
@@ -228,15 +227,12 @@ def region_counts_to_jdbc(spark: SparkSession, base_dir: str, url: str = DEFAULT
                           table: str = "REGION_COUNTS", properties: dict[str, str] | None = None) -> DataFrame:
     """Append per (province, city) counts to a JDBC table; returns the rows this run appended.
 
-    Each run tags its rows with a numeric run id, so the rows it appended can be
-    read back apart from earlier runs' rows with a filter the database evaluates.
+    The counts are stored first, so the rows returned are those that were appended.
     """
     props = dict(properties) if properties is not None else dict(DERBY_DRIVER)
-    run_id = uuid.uuid4().int >> 65
-    counts = region_counts(_log(spark, base_dir)).withColumn("run_id", F.lit(run_id).cast("long"))
+    counts = materialize(region_counts(_log(spark, base_dir)), f"{run_dir(spark, 'region_counts_to_jdbc')}/counts")
     append_jdbc(counts, url, table, props)
-    back = read_jdbc(spark, url, table, props).where(F.col("run_id") == run_id)
-    return back.select("provincename", "cityname", F.col("ct").cast("long").alias("ct"))
+    return counts
 
 
 # Reference SQL for the reports above.

@@ -63,7 +63,7 @@ def test_lookalike_scores_match_cosine_similarity(spark):
             ("其他", "a", 9)]
     prof = spark.createDataFrame(rows, "user_key string, tag string, weight bigint")
     seeds = spark.createDataFrame([("s1",), ("s2",)], "user_key string")
-    got = {r.user_key: (r.rank, r.score) for r in lookalike_scores(prof, seeds, k=10).collect()}
+    got = {r.user_key: r.score for r in lookalike_scores(prof, seeds).collect()}
 
     vec = defaultdict(dict)
     for u, t, w in rows:
@@ -79,9 +79,7 @@ def test_lookalike_scores_match_cosine_similarity(spark):
             for u in unit if u not in ("s1", "s2") and any(t in centroid for t in unit[u])}
     assert set(got) == set(want)
     for u, score in want.items():
-        assert got[u][1] == pytest.approx(score)
-    order = sorted(want, key=lambda u: (-want[u], u))
-    assert [got[u][0] for u in order] == list(range(1, len(order) + 1))
+        assert got[u] == pytest.approx(score)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from adlens.functions.funnel import FUNNEL_METRICS, live_conditions
 from adlens.functions.ids import NO_ID_KEY, all_user_ids, primary_user_key
 from adlens.operators.funnel import funnel_report
-from adlens.operators.joins import bounded_broadcast
 from adlens.operators.tags import row_tags, with_catalogue_name
 from adlens.plans import audits, geo, profiles, reports, tagging
 from adlens.plans.models import click_propensity_model, impression_examples, is_holdout
@@ -142,14 +141,26 @@ def test_no_python_evaluation_in_plans(spark, base, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_lookups_over_the_bound_are_joined_without_a_hint(spark, base):
-    catalogue = load_catalogue(read_table(spark, base, "app_dictionary"))
-    assert "ResolvedHint" in bounded_broadcast(catalogue)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in bounded_broadcast(catalogue, max_rows=0)._jdf.queryExecution().analyzed().toString()
-    log = read_table(spark, base, "ad_events")
-    small = with_catalogue_name(log, catalogue).select("sessionid", "catalogue_appname")
-    large = with_catalogue_name(log, catalogue, max_rows=0).select("sessionid", "catalogue_appname")
-    assert small.exceptAll(large).isEmpty() and large.exceptAll(small).isEmpty()
+def test_hot_keys_are_split_in_lookup_joins(spark):
+    """One app with most rows: without a broadcast, the join with the stored lookup is split."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        log = spark.range(40000, numPartitions=8).select(
+            F.when(F.col("id") % 10 < 8, "hot").otherwise(F.col("id").cast("string")).alias("appid"), F.rand(1).alias("x"))
+        names = log.groupBy("appid").agg(F.lit("name").alias("appname"))
+        joined = with_catalogue_name(log, names)
+        assert joined.count() == 40000
+        joined.write.format("noop").mode("overwrite").save()
+        rows = joined.collect()
+        assert len(rows) == 40000 and "skew=true" in _plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_cube_total_and_time_reports_agree_with_totals(spark, base):
@@ -169,8 +180,7 @@ def test_rollup_total_counts_every_alternative_flag(spark, base):
     assert (total.raw_requests, total.bids, total.wins, total.billed_wins) == tuple(flags)
 
 
-def test_duplicate_report_shuffles_the_row_hash_first(spark, base):
+def test_duplicate_report_shuffles_once_and_narrowly(spark, base):
     plan = _plan(audits.duplicate_event_report(spark, base))
     exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
-    assert any("hashpartitioning(_h" in line for line in exchanges)
-    assert len(exchanges) == 2  # the 8-byte hash, then only candidate rows on all columns
+    assert len(exchanges) == 1 and "keywords" not in exchanges[0]
