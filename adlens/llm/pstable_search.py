@@ -13,6 +13,7 @@ bucket larger than a block is spread over several, so no task gets a hot bucket
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,12 +125,14 @@ def _exact(queries: np.ndarray, found: np.ndarray) -> np.ndarray:
 
 
 def _compare(index: _Index, k: int):
-    """The best ``k`` vectors of a block for each query that visits it."""
+    """The best ``k`` vectors of a block for each query that visits it, in one row."""
+    groups = math.ceil(math.sqrt(sum(int((f + n).max()) for f, n in zip(index.first_block, index.parts, strict=True))))
 
     def run(key: tuple, data: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(data) and len(queries):
-            x, ids = np.stack(data["vector"]), data["id"].to_numpy()
+            data = data.sort_values(["first", "id"])  # among equal scores the smaller row number wins
+            x, first, ids = np.stack(data["vector"]), data["first"].to_numpy(), data["id"].to_numpy()
             local = np.searchsorted(index.buckets[key[0]], data["bucket"].to_numpy())
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at : at + 512]
@@ -139,13 +142,11 @@ def _compare(index: _Index, k: int):
                 top = np.argpartition(-score, n - 1, axis=1)[:, :n]
                 seen = np.isfinite(np.take_along_axis(score, top, axis=1))
                 exact = np.where(seen, _exact(q, x[top]), -np.inf)
-                order = np.lexsort((ids[top], -exact), axis=1)[:, :k]
-                best = np.take_along_axis(exact, order, axis=1)
-                chosen = ids[np.take_along_axis(top, order, axis=1)]
-                keep = np.isfinite(best)
-                out.append(pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), keep.sum(axis=1)),
-                                         "id": chosen[keep], "score": best[keep]}))
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "id": [], "score": []})
+                order = np.lexsort((top, -exact), axis=1)[:, :k]
+                for query, o, rows, scores in zip(part["id"], order, top, exact, strict=True):
+                    o = o[np.isfinite(scores[o])]
+                    out.append((query, int(key[1]) % groups, -scores[o], first[rows[o]], ids[rows[o]]))
+        return pd.DataFrame(out, columns=["query", "part", "minus", "first", "id"])
 
     return run
 
@@ -185,7 +186,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, hashing: Hashing = Has
 
     data = []
     for table in range(hashing.tables):
-        coded = cut_lineage(classes.select("id", "vector", codes(table).alias("bucket")), folder)
+        coded = cut_lineage(classes.select("id", F.get("members", 0).alias("first"), "vector", codes(table).alias("bucket")), folder)
         # At most 16 ** directions rows, however many vectors there are.
         sizes = coded.groupBy("bucket").count().toPandas().sort_values("bucket")
         index.add_table(sizes["bucket"].to_numpy(), sizes["count"].to_numpy())
@@ -218,10 +219,12 @@ def _search(data: list[DataFrame], asked: DataFrame, classes: DataFrame, index:
     queries = asked.select("id").distinct().join(classes.select("id", "vector"), "id")
     sent = queries.withColumn("to", F.explode(blocks("vector"))).select("id", "vector", "to.table", "to.block")
     found = stored.groupBy("table", "block").cogroup(sent.groupBy("table", "block")).applyInPandas(
-        _compare(index, k + 1), "query string, id string, score double")
-    merged = found.groupBy("query", "id").agg(F.max("score").alias("score")).join(classes.select("id", "members"), "id")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), F.get("members", 0))
-    top = merged.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+        _compare(index, k + 1), "query string, part int, minus array<double>, first array<long>, id array<string>")
+    # Tables may find the same vector. Merging in two steps keeps the lists short however many blocks there are.
+    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k + 1).alias("near")
+    merged = found.select("query", "part", F.arrays_zip("minus", "first", "id").alias("near")).groupBy("query", "part").agg(best)
+    top = merged.groupBy("query").agg(best).select("query", F.explode("near").alias("n")).select(
+        "query", (-F.col("n.minus")).alias("score"), F.col("n.id").alias("id")).join(classes.select("id", "members"), "id")
     each = top.select("query", "score", F.explode("members").alias("vec_id"))
     lists = each.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("near"))
     lists = cut_lineage(lists.select(F.col("query").alias("id"), F.slice("near", 1, k + 1).alias("near")),
