@@ -72,7 +72,7 @@ def solve_multipliers(cells: DataFrame, targets: DataFrame, max_copies: int, fol
     state = targets.select(
         "*",
         # At these ends the rates give at most, and at least, the target, as sizes are 1 or more.
-        F.least(F.lit(0.0), F.log(F.col("target") / F.col("source_size"))).alias("low"),
+        F.least(F.lit(0.0), F.log(F.try_divide("target", "source_size"))).alias("low"),
         F.lit(math.log(max_copies)).alias("high"),
         F.lit(0.0).alias("multiplier"),
         ((F.col("target") <= 0) | (F.col("target") >= max_copies * F.col("source_size"))).alias("done"),
