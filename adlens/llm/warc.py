@@ -61,7 +61,7 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return "".join(lines).encode("utf-8", "surrogatepass") + b"Content-Length: %d\r\n\r\n" % len(block) + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, digest: str,
+def page_records(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, digest: str,
                  segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response in one or more segments."""
     name = f"<urn:uuid:{uuid4()}>"
@@ -89,33 +89,37 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
 
 
 def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``id, digest, refers_to`` per page: the largest id with the same payload, null for that page itself.
+    """``id, digest, refers_to`` for pages whose payload a page with a larger id has too: the largest such id.
 
-    Payloads under ``least_bytes`` are always stored.
+    ``pages`` has ``id, digest, payload``. Payloads under ``least_bytes`` are always stored.
     """
-    rows = pages.select("id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
-    holders = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("holder"), F.count(F.lit(1)).alias("n"))
-    again = rows.where(F.col("size") >= least_bytes).join(holders.where("n > 1"), "digest")
-    return again.where(F.col("holder") != F.col("id")).select("id", F.col("holder").alias("refers_to")).distinct()
+    rows = pages.where(F.octet_length("payload") >= least_bytes).select("id", "digest")
+    holders = rows.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    again = rows.join(holders.where("n > 1"), "digest")
+    return again.where(F.col("refers_to") != F.col("id")).select("id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 15, least_revisit_bytes: int = 1000,
                    id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
     """Write a record for each page to new archives in the folder ``path``.
 
-    A null payload is empty. Repeated rows of the largest id are stored each.
+    A null payload is empty. Repeated rows of the largest id are stored each, an id
+    with several payloads has a record for each, and a page without an id is always stored.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn(
+        "digest", F.sha1("payload"))
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for r in part.itertuples(index=False):
-                refers = None if pd.isna(r.refers_to) else int(r.refers_to)
-                records = page_records(r.id, r.url, r.payload, refers, hashlib.sha1(r.payload).hexdigest(), segment_bytes)
+                records = page_records(r.id, r.url, r.payload, r.refers_to, r.digest, segment_bytes)
                 yield pd.DataFrame({"record": [_VERSION.encode() + x for x in records]})
 
-    records = rows.join(revisits(rows, least_revisit_bytes), "id", "left").mapInPandas(run, "record binary")
+    # Ids travel as text, since pandas would turn whole numbers beside nulls into floats.
+    sent = rows.join(revisits(rows, least_revisit_bytes), ["id", "digest"], "left").withColumns(
+        {c: F.col(c).cast("string") for c in ("id", "refers_to")})
+    records = sent.mapInPandas(run, "record binary")
     records.select(F.col("record").cast("string")).write.option("lineSep", _END).option("compression", "gzip").text(path)
 
 
@@ -169,24 +173,20 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     states. ``intact`` is false where segments, framing or digest are wrong.
     """
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            out = []
-            for r in part.itertuples(index=False):
-                head, _, body = r.block.partition(b"\r\n\r\n")
-                fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(b":") for x in head.split(b"\r\n"))}
-                stated = (r.digest or "").removeprefix("sha1:")
-                if r.type == "revisit":
-                    size = int(fields.get(b"content-length", b"0"))
-                    out.append((r.page_id, r.type, r.refers_to, None, size, stated, r.whole))
-                    continue
-                payload = unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
-                digest = hashlib.sha1(payload or b"").hexdigest()
-                out.append((r.page_id, r.type, None, payload, len(payload or b""), digest,
-                            r.whole and payload is not None and digest == stated))
-            frame = pd.DataFrame(out, columns=["page_id", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest", "intact"])
-            yield frame.astype({"refers_to": "Int64"})
-
-    schema = ("page_id long, record_type string, refers_to long, payload binary, payload_bytes long, "
-              "payload_digest string, intact boolean")
-    return reassembled(read_records(spark, path)).drop("record_id").mapInPandas(run, schema)
+    @F.pandas_udf("payload binary, payload_bytes long, payload_digest string, intact boolean")
+    def decoded(types: pd.Series, blocks: pd.Series, digests: pd.Series, whole: pd.Series) -> pd.DataFrame:
+        out = []
+        for kind, block, digest, complete in zip(types, blocks, digests, whole, strict=True):
+            head, _, body = (block or b"").partition(b"\r\n\r\n")
+            fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(b":") for x in head.split(b"\r\n"))}
+            stated = (digest or "").removeprefix("sha1:")
+            if kind == "revisit":
+                out.append((None, int(fields.get(b"content-length", b"0")), stated, complete))
+                continue
+            payload = unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
+            found = hashlib.sha1(payload or b"").hexdigest()
+            out.append((payload, len(payload or b""), found, complete and payload is not None and found == stated))
+        return pd.DataFrame(out, columns=["payload", "payload_bytes", "payload_digest", "intact"])
+
+    pages = reassembled(read_records(spark, path)).withColumn("d", decoded("type", "block", "digest", "whole"))
+    return pages.select("page_id", F.col("type").alias("record_type"), "refers_to", "d.*")

@@ -140,6 +140,18 @@ def test_archives_round_trip(spark):
         assert r.payload is None or bytes(r.payload) == payload
 
 
+def test_archives_keep_repeated_and_missing_ids(spark):
+    """Large ids stay exact, an id may have several payloads, and a page may have no id."""
+    big = 2**60 + 1
+    pages = [(big, "u", "x" * 2000), (5, "u", "x" * 2000), (5, "u", "y" * 2000), (None, None, "x" * 2000), (None, "u", None)]
+    path = f"{jobs.run_dir(spark, 'test')}/archives"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload and bytes(r.payload[:1])) for r in warc.read_pages(spark, path).collect()]
+    assert sorted(got, key=repr) == sorted(
+        [(big, "response", None, b"x"), (5, "revisit", big, None), (5, "response", None, b"y"), (None, "response", None, b"x"),
+         (None, "response", None, b"")], key=repr)
+
+
 def test_lost_segments_are_noticed(spark):
     path = f"{jobs.run_dir(spark, 'test')}/archives"
     warc.write_archives(spark.createDataFrame([(1, "u", "x" * 5000)], "page_id long, url string, html string"), path, 1000)
