@@ -6,7 +6,11 @@ checkpoint folder on shared storage, and publishes what each micro-batch
 produced into a folder named by the batch id. Writing a batch's folder with
 overwrite makes a replayed batch idempotent, and the checkpoint's offset log
 makes a restart resume exactly after the last committed batch, so no line is
-lost or counted twice.
+lost or counted twice. Readers see a batch only once it is written completely.
+
+Results that merge all batches can be stored as a snapshot (``compact_...``);
+later reads then start from the newest snapshot. Old batches are left for the
+owner of the folder to delete.
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.funnel import FUNNEL_METRICS, live_metric_aggregates
-from adlens.functions.time import utc_wall_clock, wall_clock_instant
+from adlens.functions.time import hour_start, utc_wall_clock, wall_clock, wall_clock_instant
+from adlens.operators.funnel import funnel_report
 from adlens.operators.tags import row_tags
 from adlens.sources.app_dictionary import load_catalogue
 from adlens.sources.log_lines import ingest_lines, read_log_lines_stream
-from adlens.workspace import path_exists, read_table
+from adlens.workspace import finished_parts, read_table
 
 
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
@@ -42,10 +47,27 @@ def _versioned_writer(path: str):
     return write
 
 
-def _read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id long")
-    return spark.read.schema(schema + ", batch_id long").parquet(path)
+def _read_batches(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
+    schema += ", batch_id long"
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _read_updates(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest snapshot and every batch after it."""
+    snapshots = finished_parts(spark, f"{out_dir}/snapshots", "batch_id")
+    newest = max(snapshots, default=-1)
+    later = [f for n, f in finished_parts(spark, f"{out_dir}/updates", "batch_id").items() if n > newest]
+    start = _read_batches(spark, f"{out_dir}/snapshots", schema, [snapshots[newest]] if snapshots else [])
+    return start.unionByName(_read_batches(spark, f"{out_dir}/updates", schema, later))
+
+
+def _store_snapshot(spark: SparkSession, out_dir: str, published) -> None:
+    """Store what ``published`` reads now, under the number of the last batch it surely holds."""
+    newest = max(finished_parts(spark, f"{out_dir}/updates", "batch_id"), default=-1)
+    if newest > max(finished_parts(spark, f"{out_dir}/snapshots", "batch_id"), default=-1):
+        published(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch_id={newest}")
 
 
 # --- running funnel per region -------------------------------------------------
@@ -71,11 +93,10 @@ def run_region_funnel(spark: SparkSession, source: str, out_dir: str, max_files_
 
 
 def published_region_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published report."""
-    versions = _read_versions(spark, f"{out_dir}/reports", REGION_FUNNEL_SCHEMA)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
-
+    """The latest complete report."""
+    reports = finished_parts(spark, f"{out_dir}/reports", "batch_id")
+    latest = [reports[max(reports)]] if reports else []
+    return _read_batches(spark, f"{out_dir}/reports", REGION_FUNNEL_SCHEMA, latest).drop("batch_id")
 
 
 # --- first arrival of each distinct line ----------------------------------------
@@ -96,11 +117,14 @@ def run_dedup_lines(spark: SparkSession, source: str, out_dir: str, max_files_pe
 
 def published_first_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """``first_line_no, line`` per distinct text, merged over all published batches."""
-    versions = _read_versions(spark, f"{out_dir}/updates", FIRST_LINES_SCHEMA)
-    merged = versions.groupBy("line").agg(F.min("first_line_no").alias("first_line_no"))
+    merged = _read_updates(spark, out_dir, FIRST_LINES_SCHEMA).groupBy("line").agg(F.min("first_line_no").alias("first_line_no"))
     return merged.select("first_line_no", "line")
 
 
+def compact_first_lines(spark: SparkSession, out_dir: str) -> None:
+    """Store the merged lines, so that reading them does not start from the first batch."""
+    _store_snapshot(spark, out_dir, published_first_lines)
+
 
 # --- running user tag profiles ----------------------------------------------------
 
@@ -122,8 +146,13 @@ def run_user_profiles(spark: SparkSession, source: str, catalogue: DataFrame, ca
 
 def published_user_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current weight per (user key, tag): the value of the latest batch that updated it."""
-    versions = _read_versions(spark, f"{out_dir}/updates", PROFILE_SCHEMA)
-    return versions.groupBy("user_key", "tag").agg(F.max_by("weight", "batch_id").alias("weight"))
+    updates = _read_updates(spark, out_dir, PROFILE_SCHEMA)
+    return updates.groupBy("user_key", "tag").agg(F.max_by("weight", "batch_id").alias("weight"))
+
+
+def compact_user_profiles(spark: SparkSession, out_dir: str) -> None:
+    """Store the current weights, so that reading them does not start from the first batch."""
+    _store_snapshot(spark, out_dir, published_user_profiles)
 
 
 def profile_lookups(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -163,4 +192,22 @@ def run_hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness:
 
 
 def published_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_versions(spark, f"{out_dir}/windows", HOURLY_WINDOW_SCHEMA).drop("batch_id")
+    windows = finished_parts(spark, f"{out_dir}/windows", "batch_id")
+    return _read_batches(spark, f"{out_dir}/windows", HOURLY_WINDOW_SCHEMA, list(windows.values())).drop("batch_id")
+
+
+def hourly_corrections(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+    """Per closed hour, the metrics of lines that came after its window was published.
+
+    The watermark drops such lines from the stream. Added to the published windows,
+    these rows give the exact funnel of every hour up to the last published one;
+    hours that need no correction are left out.
+    """
+    windows = published_hourly_windows(spark, out_dir)
+    closed = windows.agg(F.max("window_start")).first()[0]
+    rows = ingest_lines(spark.read.parquet(source)).withColumn("hour", hour_start(wall_clock("requestdate")))
+    exact = funnel_report(rows.where(F.col("hour") <= F.lit(closed).cast("timestamp_ntz")), ["hour"])
+    counted = windows.select(F.col("window_start").alias("hour"), *[(-F.col(m)).alias(m) for m in FUNNEL_METRICS])
+    # Money is in thousandths; rounding removes what is left of sums in another order.
+    missed = exact.unionByName(counted).groupBy("hour").agg(*[F.round(F.sum(m), 6).alias(m) for m in FUNNEL_METRICS])
+    return missed.where(F.greatest(*[F.abs(m) for m in FUNNEL_METRICS]) > 0)

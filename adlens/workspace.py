@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_parts(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """Folders ``<path>/<name>=<n>`` by ``n``, without those that are still being written."""
+    fs, marks = _hadoop_path(spark, f"{path.rstrip('/')}/{name}=*/_SUCCESS")
+    folders = [status.getPath().getParent() for status in fs.globStatus(marks) or []]
+    return {int(f.getName().partition("=")[2]): f.toString() for f in folders}
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging areas only)."""
     fs, hpath = _hadoop_path(spark, path)

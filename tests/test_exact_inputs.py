@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.funnel import live_metric_aggregates
+from adlens.functions.schema import AD_LOG_SCHEMA
 from adlens.functions.geocode import parse_body, status_code
 from adlens.functions.time import hour_start, wall_clock
 from adlens.operators.profiles import profiles_over_days
 from adlens.operators.tags import row_tags, sum_tags
-from adlens.plans import profiles, reports
+from adlens.operators import profiles as profile_operators
+from adlens.plans import audits, profiles, reports
 from adlens.workspace import read_table
 
 
@@ -75,3 +77,45 @@ def test_jdbc_gets_exactly_the_counts(spark, data_root, monkeypatch):
     monkeypatch.setattr(reports, "append_jdbc", lambda rows, *a: seen.append(rows))
     got = reports.region_counts_to_jdbc(spark, f"{data_root}/sf0.001")
     assert seen[0].columns == ["provincename", "cityname", "ct"] and got.count() == seen[0].count()
+
+
+def ad_log(spark, folder, rows):
+    """An ad log of made-up rows in ``folder``; columns not named are empty or 0."""
+    empty = {"string": "", "int": 0, "double": 0.0}
+    full = [tuple(r.get(f.name, empty[f.dataType.simpleString()]) for f in AD_LOG_SCHEMA.fields) for r in rows]
+    spark.createDataFrame(full, AD_LOG_SCHEMA).write.parquet(f"{folder}/ad_events.parquet")
+
+
+def test_log_reports_on_a_few_rows(spark, scratch):
+    a, b = {"imei": "1", "provincename": "P"}, {"mac": "2", "provincename": "P", "cityname": "C"}
+    ad_log(spark, scratch, [
+        {**a, "sessionid": "s", "requestmode": 1, "processnode": 1, "requestdate": "2026-03-01 10:00:00"},
+        {**a, "sessionid": "s", "requestmode": 1, "processnode": 1, "requestdate": "2026-03-01 10:00:00"},
+        {**a, "sessionid": "s", "requestmode": 2, "iseffective": 1, "requestdate": "2026-03-02 09:00:00"},
+        {**b, "sessionid": "t", "requestmode": 1, "processnode": 2, "requestdate": "2026/03/02 09:00:00"},
+        {"provincename": "P", "sessionid": "u"},
+    ])
+    rows = lambda df: {tuple(r) for r in df.collect()}
+    assert rows(audits.duplicate_event_report(spark, scratch)) == {("s", "2026-03-01 10:00:00", 1, 2)}
+    assert rows(reports.session_conversion(spark, scratch)) == {
+        ("s", 3, True, True, False, 0.0), ("t", 1, True, False, False, 0.0), ("u", 1, False, False, False, 0.0)}
+    assert rows(audits.user_activity_span(spark, scratch)) == {
+        ("IM1", 3, dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 2, 9), 2), ("MC2", 1, None, None, 0)}
+    assert rows(audits.distinct_users_by_region(spark, scratch)) == {("P", "", 1, 4), ("P", "C", 1, 1)}
+
+
+def test_lateness_on_a_few_lines(spark, scratch):
+    line = lambda t: "x," * 11 + t + ",x"
+    at = dt.datetime(2026, 3, 1, 12, 30)
+    lines = [(1, at, line("2026-03-01 11:30:00")), (2, at, line("2026-03-01 11:29:59")), (3, at, line("n/a")), (4, at, "short")]
+    frame = spark.createDataFrame(lines, "line_no long, received_at timestamp_ntz, line string")
+    frame.write.parquet(f"{scratch}/log_lines.parquet")
+    assert [tuple(r) for r in audits.feed_lateness(spark, scratch).collect()] == [(dt.datetime(2026, 3, 1, 12), 4, 2, 1, 3601)]
+
+
+def test_audiences_and_top_tags(spark):
+    rows = [("a", "x", 2), ("a", "y", 2), ("a", "z", 5), ("b", "x", 1), ("b", "y", 0), ("其他", "x", 9), ("其他", "y", 9)]
+    weights = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    assert [tuple(r) for r in profile_operators.audience_segment(weights, ["x", "y"]).collect()] == [("a", 4)]
+    top = profile_operators.top_tags_per_user(weights.where("user_key = 'a'"), 2).orderBy("rank").collect()
+    assert [tuple(r) for r in top] == [("a", 1, "z", 5), ("a", 2, "x", 2)]

@@ -119,19 +119,27 @@ def test_click_model_scores_holdout_impressions(spark, base):
     assert 0.0 < lo <= hi < 1.0
 
 
+def test_click_model_tells_clicked_impressions(spark, data_root):
+    """On held-out sessions the ranking beats chance clearly, and the mean prediction is near the click rate."""
+    base = f"{data_root}/sf0.1"
+    scored = click_propensity_model(spark, base).toPandas()
+    log = read_table(spark, base, "ad_events")
+    clicked = scored.sessionid.isin([r[0] for r in log.where("requestmode = 3").select("sessionid").distinct().collect()])
+    ones = clicked.sum()
+    auc = (scored.p_click.rank()[clicked].sum() - ones * (ones + 1) / 2) / (ones * (len(scored) - ones))
+    assert auc >= 0.58 and scored.p_click.mean() == pytest.approx(clicked.mean(), rel=0.25)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [reports.region_funnel_report, reports.carrier_funnel_report,
-                                 reports.device_type_funnel_report])
-def test_reports_shuffle_once_and_prune_columns(spark, base, job):
-    df = funnel_report(read_table(spark, base, "ad_events"), ["provincename", "cityname"])
-    plan = _plan(df)
+@pytest.mark.parametrize("keys", [["provincename", "cityname"], ["ispname"], ["devicetype"]])
+def test_reports_shuffle_once_and_prune_columns(spark, base, keys):
+    plan = _plan(funnel_report(read_table(spark, base, "ad_events"), keys))
     assert plan.count("Exchange hashpartitioning") == 1
     read_schema = plan.split("ReadSchema: ")[-1].split("\n")[0]
     assert "sessionid" not in read_schema and "keywords" not in read_schema
-    assert job(spark, base).count() > 0
 
 
 @pytest.mark.parametrize("job", [profiles.user_tag_profiles, profiles.unified_user_profiles, geo.poi_type_counts,

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.functions.funnel import FUNNEL_METRICS
 from adlens.functions.time import wall_clock
 from adlens.operators.funnel import funnel_report
 from adlens.operators.profiles import user_tag_profiles
@@ -64,6 +65,10 @@ def test_dedup_stream_keeps_first_arrival(spark, feed, scratch):
     jobs.run_dedup_lines(spark, landing, out, max_files_per_trigger=1)
     want = first_deliveries(lines).select("first_line_no", "line")
     assert _rows(jobs.published_first_lines(spark, out)) == _rows(want)
+    # A batch without its completion mark is still being written.
+    spark.createDataFrame([("half written", 0)], jobs.FIRST_LINES_SCHEMA).write.parquet(f"{out}/updates/batch_id=9")
+    os.remove(f"{out}/updates/batch_id=9/_SUCCESS")
+    assert _rows(jobs.published_first_lines(spark, out)) == _rows(want)
 
 
 def test_user_profile_stream_equals_batch(spark, data_root, feed, scratch):
@@ -73,8 +78,14 @@ def test_user_profile_stream_equals_batch(spark, data_root, feed, scratch):
     cache = read_table(spark, base, "geo_cells")
     out = os.path.join(scratch, "profiles")
     jobs.run_user_profiles(spark, landing, catalogue, cache, out, max_files_per_trigger=1)
-    want = user_tag_profiles(ingest_lines(lines), catalogue, cache)
-    assert _rows(jobs.published_user_profiles(spark, out)) == _rows(want)
+    want = _rows(user_tag_profiles(ingest_lines(lines), catalogue, cache))
+    assert _rows(jobs.published_user_profiles(spark, out)) == want
+    jobs.compact_user_profiles(spark, out)
+    assert _rows(spark.read.parquet(f"{out}/snapshots/batch_id=2")) == want
+    assert _rows(jobs.published_user_profiles(spark, out)) == want
+    lines.coalesce(1).write.mode("append").parquet(landing)  # every line once more
+    jobs.run_user_profiles(spark, landing, catalogue, cache, out)
+    assert _rows(jobs.published_user_profiles(spark, out)) == sorted(((u, t, 2 * w) for u, t, w in want), key=repr)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
@@ -96,3 +107,26 @@ def test_closed_hourly_windows_hold_exact_metrics(spark, data_root, scratch, zon
     assert got, "some windows close within one batch"
     for start, metrics in got.items():
         assert metrics == want[start]
+
+
+def test_windows_and_corrections_add_up(spark, data_root, scratch):
+    """Files in the order of arrival: nearly all lines reach their window, and the rest are reported."""
+    lines = read_table(spark, f"{data_root}/sf0.01", "log_lines")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "hourly")
+    count = lines.count()
+    for i in range(5):
+        part = lines.where(F.floor((F.col("line_no") - 1) * 5 / count) == i)
+        part.coalesce(1).sortWithinPartitions("line_no").write.mode("append").parquet(landing)
+    jobs.run_hourly_windows(spark, landing, out, max_files_per_trigger=1)
+    landed = spark.read.parquet(landing)
+    rows = ingest_lines(landed).withColumn("hour", F.date_trunc("hour", wall_clock("requestdate")))
+    exact = {r.hour: tuple(r)[1:] for r in funnel_report(rows.where("hour IS NOT NULL"), ["hour"]).collect()}
+    windows = {r.window_start: tuple(r)[2:] for r in jobs.published_hourly_windows(spark, out).collect()}
+    missed = {r.hour: tuple(r)[1:] for r in jobs.hourly_corrections(spark, landing, out).collect()}
+    none = (0,) * len(FUNNEL_METRICS)
+    closed = [h for h in exact if h <= max(windows)]
+    assert len(windows) >= 0.8 * len(exact)
+    for hour in closed:
+        total = [a + b for a, b in zip(windows.get(hour, none), missed.get(hour, none), strict=True)]
+        assert total == pytest.approx(exact[hour]), hour
+    assert sum(m[0] for m in missed.values()) <= 0.1 * sum(exact[h][0] for h in closed)
