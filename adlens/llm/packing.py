@@ -14,6 +14,7 @@ among the pieces of its length.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,7 +30,8 @@ from adlens.llm.ordering import with_position
 from adlens.workspace import cut_lineage, run_dir
 
 CAPACITY = 2048
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=1)
@@ -45,6 +47,17 @@ def encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoded(enc: tiktoken.Encoding, text: str, end_id: int) -> np.ndarray:
+    """The text's ids and ``end_id``.
+
+    The pattern would exhaust its stack on a very long blank run, so texts are cut before
+    such a run's last character. A word boundary is there anyway, and the ids stay the same.
+    """
+    cuts = [0, *(m.end() - 1 for m in _BLANKS.finditer(text) if m.end() < len(text)), len(text)]
+    parts = [enc.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate([*parts, [end_id]]).astype("<u4")
+
+
 def _pieces(ids: list[np.ndarray], capacity: int) -> tuple[np.ndarray, ...]:
     """Document, number, start and length of each piece. Only the first piece of a document may be short of capacity."""
     total = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -70,7 +83,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 0, capa
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column(1).to_pylist()
-                ids = [np.append(enc.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4") for t in texts]
+                ids = [encoded(enc, t or "", end_id) for t in texts]
                 doc, nth, start, length = _pieces(ids, capacity)
                 tokens = [ids[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length, strict=True)]
                 yield pa.RecordBatch.from_arrays(

@@ -92,6 +92,18 @@ def test_packing_round_trip(spark):
     assert packing.pack(packing.tokenized_pieces(docs.limit(0), jobs.tokenizer_file())).collect() == []
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_long_blank_runs_are_tokenised(blank):
+    file = jobs.tokenizer_file()
+    encoder, tokenizer = packing.encoding(file), Tokenizer.from_str(file)
+    for n, after in [(9_999, "x"), (10_000, "x"), (12_001, "\n"), (12_001, " ends"), (20_000, "")]:
+        text = f"some{blank * n}{after}"
+        assert packing.encoded(encoder, text, 0).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    text = f"a{blank * 1_500_000}b{blank * 1_500_000}"
+    ids = packing.encoded(encoder, text, 0).tolist()
+    assert encoder.decode(ids[:-1]) == text
+
+
 def test_at_most_two_large_pieces_share_a_sequence():
     runs = packing.plan_sequences({700: 5, 1300: 2, 683: 3, 100: 9}, 2048)
     large = np.zeros(20, int)
