@@ -35,7 +35,7 @@ def _places(words: Column, keywords: list[str], lead: int) -> Column:
                      lambda x: x["keyword"].isin(keywords))
     return F.transform(found, lambda x: F.struct(
         x["at"].alias("at"), x["keyword"].alias("keyword"), F.least(x["at"], F.lit(lead)).alias("before"),
-        F.slice(words, F.greatest(x["at"] - lead, F.lit(0)) + 1, lead + _AFTER).alias("around"),
+        F.array_join(F.slice(words, F.greatest(x["at"] - lead, F.lit(0)) + 1, lead + _AFTER), " ").alias("around"),
     ))
 
 
@@ -48,7 +48,7 @@ def _findings(scanned: DataFrame, signatures: list[Rule]) -> DataFrame:
     near = scanned.select("row", F.explode("places").alias("p")).select("row", "p.*")
     # The rules are a fixed list of a few hundred.
     tried = near.join(F.broadcast(table), "keyword").where(F.col("before") >= F.col("lead"))
-    ahead = F.array_join(F.slice("around", F.col("before") - F.col("lead") + 1, _AFTER), " ")
+    ahead = F.array_join(F.slice(F.split("around", " "), F.col("before") - F.col("lead") + 1, _AFTER), " ")
     match = F.call_function("regexp_extract", ahead, F.col("pattern"), F.lit(0))
     hits = tried.select("row", (F.col("at") - F.col("lead")).cast("long").alias("start"), "label", "rank", "base",
                         match.alias("match")).where(F.col("match") != "")
@@ -78,12 +78,13 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, id_col:
     words = normal_words(F.col(text_col))
     gate = F.col("words").rlike(f"(?:^| )(?:{'|'.join(keywords)})(?= |$)")
     count = F.when(F.col("words") == "", 0).otherwise(F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "))) + 1)
-    near = F.when(gate, _places(F.split("words", " "), keywords, max(r.lead for r in signatures)))
+    # The array is a column of its own, as an expression inside the places would run again for each of them.
+    gated = docs.select(F.col(id_col).alias("doc_id"), words.alias("words")).select(
+        "doc_id", count.cast("long").alias("n_words"), F.when(gate, F.split("words", " ")).alias("words"))
+    places = _places(F.col("words"), keywords, max(r.lead for r in signatures))
     folder = run_dir(docs.sparkSession, "license_scan")
     scanned = cut_lineage(
-        docs.select(F.col(id_col).alias("doc_id"), words.alias("words")).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", count.cast("long").alias("n_words"), near.alias("places")),
-        folder)
+        gated.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", places.alias("places")), folder)
     standing = _resolved(_findings(scanned, signatures)).where("stands OR base")
     each = F.struct("start", "end", "label", "rank", "base", "stands")
     found = standing.groupBy("row").agg(F.array_sort(F.collect_list(each)).alias("findings"))

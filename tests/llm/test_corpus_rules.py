@@ -129,6 +129,13 @@ def test_licenses(spark):
     assert len(license_rules.rules()) > 200
 
 
+def test_keyword_on_every_word_of_a_long_text(spark):
+    """The work grows with the number of keywords, not with its square."""
+    docs = spark.createDataFrame([(1, "under the mit license " * 40_000)], "doc_id long, text string")
+    got = license_scan.summary(license_scan.scan_licenses(docs)).first()
+    assert tuple(got)[1:7] == (160_000, 40_000, 0, 159_996, "mit", "mit")
+
+
 def test_every_license_pattern_starts_at_its_keyword():
     for r in license_rules.rules():
         assert re.compile(r.pattern)
