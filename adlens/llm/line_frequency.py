@@ -1,10 +1,9 @@
 """Quality rules: word and repetition limits per text, and boilerplate lines per host.
 
 A line is boilerplate when many different documents of one host carry it. Copies of
-one document are not different documents: each text has a signature (the smallest
-hash among its words) that nearly all of its near copies share, and a line counts as
-boilerplate only if its documents have varied signatures. Boilerplate lines are
-removed, and a document that little is left of is rejected.
+one document are not different documents: near copies form a group, and a line's
+groups are counted, not its documents. Boilerplate lines are removed, and a document
+that little is left of is rejected.
 
 Lines are compared by a 64-bit hash of their words, in lower case.
 """
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.columns import free_names
+from adlens.llm.minhash import copy_groups, sketch_id, sketches
 from adlens.llm.text_arrays import RunHashes, TextBatch, first_of_each, marked, text_batches
 from adlens.workspace import cut_lineage, run_dir
 
@@ -29,7 +29,7 @@ _WINDOW = 8
 
 _PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "signature long, lines array<long>, line_words array<int>"
+    "sketch binary, lines array<long>, line_words array<int>"
 )
 
 
@@ -37,15 +37,15 @@ _PROFILE = (
 class Limits:
     """When a text fails, and when a line is boilerplate.
 
-    ``max_line_docs``: documents of one host that may carry a line.
-    ``min_variety``: least share of different signatures among a boilerplate line's documents.
+    ``max_line_docs``: different documents of one host that may carry a line.
+    ``min_alike``: least share of word pairs that near copies have in common.
     ``min_left``: least share of a document's words outside boilerplate lines.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_line_docs: int = 20
-    min_variety: float = 0.5
+    min_alike: float = 0.6
     min_left: float = 0.3
 
 
@@ -73,7 +73,7 @@ def _line_hashes(b: TextBatch) -> tuple[np.ndarray, ...]:
 
 
 def profile_texts(texts: list[bytes]) -> pd.DataFrame:
-    """Counts, signature and distinct lines of each text."""
+    """Counts, sketch and distinct lines of each text."""
     b = TextBatch(texts)
     words = b.word_hashes()
     in_word = np.zeros(len(b.data) + 1, np.int8)
@@ -82,10 +82,6 @@ def profile_texts(texts: list[bytes]) -> pd.DataFrame:
     inside = np.cumsum(in_word[:-1], dtype=np.int8).view(bool)
     start, end, text, hashes, n = _line_hashes(b)
     earlier = ~first_of_each(marked(b.byte_runs()(start, end), text))
-    signature = np.zeros(b.n, np.uint64)
-    some = b.n_words > 0
-    if some.any():
-        signature[some] = np.minimum.reduceat(b.word_hashes(lower=True), b.word_offsets[:-1][some])
     _, at, which = np.unique(marked(hashes, text), return_index=True, return_inverse=True)
     weight = np.bincount(which, n, len(at)).astype(np.int32)
     order = np.argsort(text[at], kind="stable")
@@ -96,7 +92,7 @@ def profile_texts(texts: list[bytes]) -> pd.DataFrame:
         "n_symbols": b.per_text(_SYMBOLS[b.data]),
         "n_dup_lines": np.bincount(text[earlier], minlength=b.n),
         "n_repeat_words": _repeated_words(b, words),
-        "signature": signature.view(np.int64),
+        "sketch": sketches(b, b.word_hashes(lower=True)),
         "lines": np.split(hashes[at][order].view(np.int64), cuts),
         "line_words": np.split(weight[order], cuts),
     })
@@ -113,15 +109,17 @@ def text_profile(text: Column) -> Column:
     return run(text)
 
 
-def frequent_lines(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """``host, line``: lines in more than ``max_line_docs`` documents of a host with varied signatures."""
+def frequent_lines(profiles: DataFrame, limits: Limits, folder: str) -> DataFrame:
+    """``host, line``: lines in more than ``max_line_docs`` documents of a host, near copies counted once."""
+    groups = cut_lineage(copy_groups(profiles.select("sketch"), limits.min_alike, folder), folder)
     return (
-        profiles.select("host", "signature", F.explode("lines").alias("line"))
-        .groupBy("host", "line", "signature")
-        .agg(F.count(F.lit(1)).alias("docs"))
+        profiles.select("host", "lines", sketch_id(F.col("sketch")).alias("id"))
+        .join(groups, "id", "left")
+        .select("host", F.coalesce("component", "id").alias("document"), F.explode("lines").alias("line"))
+        .distinct()
         .groupBy("host", "line")
-        .agg(F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("signatures"))
-        .where((F.col("docs") > limits.max_line_docs) & (F.col("signatures") >= limits.min_variety * F.col("docs")))
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") > limits.max_line_docs)
         .select("host", "line")
     )
 
@@ -146,7 +144,7 @@ def judge(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", te
         text_profile(F.col(text_col)).alias("p"),
     )
     profiles = cut_lineage(rows.select("doc_id", "host", "version", "p.*"), folder)
-    frequent = cut_lineage(frequent_lines(profiles, limits), folder)
+    frequent = cut_lineage(frequent_lines(profiles, limits, folder), folder)
     carried = profiles.select("version", "n_words", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     removed = (
         carried.select("version", "n_words", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
@@ -162,7 +160,7 @@ def judge(docs: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", te
     )
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return (
-        profiles.drop("lines", "line_words", "signature", "host")
+        profiles.drop("lines", "line_words", "sketch", "host")
         .join(cut_lineage(removed, folder), ["version", "n_words"], "left")
         .select(
             "doc_id", "version", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

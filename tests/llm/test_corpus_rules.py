@@ -57,6 +57,28 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert all(kept[r[0]] == r[1] for r in rows[30:95])
 
 
+def test_boilerplate_of_a_large_host(spark):
+    """Thousands of pages from a small vocabulary, and pages beside many near copies of one page."""
+    rng = random.Random(2)
+    vocabulary = words_of(rng, 300).split()
+
+    def page(n=60):
+        return rng.choices(vocabulary, k=n)
+
+    def edited(words):
+        return " ".join(rng.choice(vocabulary) if rng.random() < 0.03 else w for w in words)
+
+    rows = [(i, f"share this page\n{' '.join(page())}", "large") for i in range(4000)]
+    one, other = page(120), page(120)
+    rows += [(5000 + i, f"all rights reserved\n{' '.join(page())}", "mixed") for i in range(40)]
+    rows += [(6000 + i, f"all rights reserved\n{edited(one)}", "mixed") for i in range(60)]
+    rows += [(7000 + i, f"only in copies\n{edited(other)}", "mixed") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_frequency.clean(docs).collect()}
+    assert all(kept[i] == text.split("\n")[1] for i, text, _ in rows if i < 7000)
+    assert all(kept[i] == text for i, text, _ in rows if i >= 7000)
+
+
 def test_rules_on_an_empty_table(spark):
     assert line_frequency.clean(spark.createDataFrame([], DOCS)).collect() == []
 
