@@ -4,7 +4,9 @@ Vectors get one more coordinate that lifts them all to the largest norm; the nea
 vectors are then those with the largest inner product. Each table projects vectors on
 a few random Gaussian directions and cuts the projections into cells; equal cells make
 a bucket. A query visits the buckets in order of the estimated chance that a neighbour
-fell there (Lv et al., "Multi-Probe LSH", 2007) until the chances add up to ``reach``.
+fell there (Lv et al., "Multi-Probe LSH", 2007) until the chances add up to ``reach`` and
+the visited buckets hold enough vectors. How far away a query's neighbours are is estimated
+for each query from a sample, so isolated vectors look further than those in a cluster.
 Candidates of all tables are scored exactly on the original vectors and merged.
 
 Equal vectors are hashed once. Buckets are gathered into blocks of bounded size, and a
@@ -52,12 +54,13 @@ def _usable(vector: Column) -> Column:
 class _Index:
     """Random directions, the occupied buckets of each table and the blocks that hold them."""
 
-    def __init__(self, dims: int, norm: float, distance: float, hashing: Hashing):
+    def __init__(self, dims: int, norm: float, enough: int, hashing: Hashing):
         rng = np.random.default_rng(hashing.seed)
-        self.hashing, self.norm, self.distance = hashing, norm, distance
+        self.hashing, self.norm, self.enough = hashing, norm, enough
         self.directions = rng.normal(size=(hashing.tables, dims + 1, hashing.directions))
         self.shift = rng.uniform(0, 1, (hashing.tables, hashing.directions))
         self.buckets: list[np.ndarray] = []
+        self.sizes: list[np.ndarray] = []
         self.first_block: list[np.ndarray] = []
         self.parts: list[np.ndarray] = []
 
@@ -77,6 +80,7 @@ class _Index:
         end = np.cumsum(alone)
         first = (end - alone) // self.hashing.block
         self.buckets.append(buckets)
+        self.sizes.append(sizes)
         self.first_block.append(first)
         self.parts.append(np.where(parts > 1, parts + 1, 1))
 
@@ -84,36 +88,40 @@ class _Index:
         at = np.searchsorted(self.buckets[table], codes)
         return self.first_block[table][at] + salt % self.parts[table][at]
 
-    def visited(self, queries: np.ndarray, table: int) -> np.ndarray:
-        """For each query, which of the table's buckets it visits."""
+    def visited(self, queries: np.ndarray, distance: np.ndarray, table: int) -> np.ndarray:
+        """For each query, which of the table's buckets it visits, given how far away its neighbours are."""
         scaled = queries * (self.norm / np.linalg.norm(queries, axis=1))[:, None]
-        at = self._projected(np.column_stack([scaled, np.zeros(len(queries))]), table)
+        # Summed in the order of the coordinates, so a query visits the same buckets in whatever batch it comes.
+        at = np.zeros((len(queries), self.hashing.directions))
+        for i in range(queries.shape[1]):
+            at += scaled[:, i, None] * self.directions[table][i]
+        at = at / (self.hashing.width * self.norm) + self.shift[table]
         edges = np.arange(_CELLS + 1.0) - _CELLS // 2
         edges[[0, -1]] = -1e3, 1e3
-        z = (edges - at[:, :, None]) * (self.hashing.width * self.norm / self.distance)
+        z = (edges - at[:, :, None]) * (self.hashing.width * self.norm / distance)[:, None, None]
         below = (1 + np.tanh(np.sqrt(2 / np.pi) * (z + 0.044715 * z**3))) / 2  # the normal distribution, closely
-        inside = np.diff(below, axis=2)
+        # Cells too far off for a chance still come in order of their distance.
+        gap = np.maximum(0, np.maximum(z[:, :, :-1], -z[:, :, 1:]))
+        inside = np.diff(below, axis=2) + 1e-12 / (1 + gap**2)
         cells = self.buckets[table][:, None] // _CELLS ** np.arange(self.hashing.directions) % _CELLS
         chance = np.ones((len(queries), len(cells)))
         for i in range(self.hashing.directions):
             chance *= inside[:, i, cells[:, i]]
-        chance += 1e-300
-        order = np.argsort(-chance, axis=1)
+        order = np.argsort(-chance, axis=1, kind="stable")
         ranked = np.take_along_axis(chance, order, axis=1)
         before = np.cumsum(ranked, axis=1) - ranked
+        sizes = self.sizes[table][order]
+        held = np.cumsum(sizes, axis=1) - sizes
+        more = (before < self.hashing.reach * chance.sum(axis=1, keepdims=True)) | (held < self.enough)
         out = np.empty(chance.shape, bool)
-        np.put_along_axis(out, order, before < self.hashing.reach * chance.sum(axis=1, keepdims=True), axis=1)
+        np.put_along_axis(out, order, more, axis=1)
         return out
 
 
-def _distance_scale(sample: np.ndarray, norm: float) -> float:
-    """Typical distance to the nearest neighbour in a sample; in all the data neighbours are closer still."""
-    if len(sample) < 2:
-        return norm
-    scaled = sample * (norm / np.linalg.norm(sample, axis=1))[:, None]
-    dots = scaled[:200] @ scaled.T
-    dots[np.arange(len(dots)), np.arange(len(dots))] = -np.inf
-    return float(max(1e-3 * norm, np.median(np.sqrt(np.maximum(0, 2 * norm**2 - 2 * dots.max(axis=1))))))
+def _distances(queries: np.ndarray, sample: np.ndarray, nth: int, norm: float) -> np.ndarray:
+    """How far each query is from its ``nth`` neighbour in the sample, once all are lifted to the largest norm."""
+    dots = (queries * (norm / np.linalg.norm(queries, axis=1))[:, None]) @ sample.T
+    return np.sqrt(np.maximum(1e-6 * norm**2, 2 * norm**2 - 2 * np.partition(dots, -nth, axis=1)[:, -nth]))
 
 
 def _exact(queries: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -137,7 +145,7 @@ def _compare(index: _Index, k: int):
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at : at + 512]
                 q = np.stack(part["vector"])
-                score = np.where(index.visited(q, key[0])[:, local], q @ x.T, -np.inf)
+                score = np.where(index.visited(q, part["distance"].to_numpy(), key[0])[:, local], q @ x.T, -np.inf)
                 n = min(k + _SPARE, len(x))
                 top = np.argpartition(-score, n - 1, axis=1)[:, :n]
                 seen = np.isfinite(np.take_along_axis(score, top, axis=1))
@@ -174,9 +182,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, hashing: Hashing = Has
         F.array_sort(F.collect_list("vec_id")).alias("members"), F.first("vector").alias("vector")), folder)
     asked = cut_lineage(same.where("asks").select("vec_id", "id"), folder)
 
-    norm = classes.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0] ** 0.5
+    square, count = classes.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)), F.count(F.lit(1))).first()
+    norm = square**0.5
     sample = np.array([r["vector"] for r in classes.orderBy("id").limit(_SAMPLE).select("vector").collect()])
-    index = _Index(lengths["n"], norm, _distance_scale(sample, norm), hashing)
+    # The k-th neighbour of all has this rank in the sample, and one more as the query may be there itself.
+    nth = min(len(sample), math.ceil(k * len(sample) / count) + 1)
+    index = _Index(lengths["n"], norm, k + 1, hashing)
+
+    @F.pandas_udf("double")
+    def distance(x: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([_distances(np.stack(x.iloc[at : at + 512]), sample, nth, norm) for at in range(0, len(x), 512)]))
 
     def codes(table: int) -> Column:
         @F.pandas_udf("long")
@@ -191,21 +206,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, hashing: Hashing = Has
         sizes = coded.groupBy("bucket").count().toPandas().sort_values("bucket")
         index.add_table(sizes["bucket"].to_numpy(), sizes["count"].to_numpy())
         data.append(coded.withColumn("table", F.lit(table)))
-    return _search(data, asked, classes, index, k)
+    queries = asked.select("id").distinct().join(classes.select("id", "vector"), "id").withColumn("distance", distance("vector"))
+    return _search(data, asked, cut_lineage(queries, folder), classes, index, k)
 
 
-def _search(data: list[DataFrame], asked: DataFrame, classes: DataFrame, index: _Index, k: int) -> DataFrame:
+def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes: DataFrame, index: _Index, k: int) -> DataFrame:
     @F.pandas_udf("long")
     def block(bucket: pd.Series, salt: pd.Series, table: pd.Series) -> pd.Series:
         return pd.Series(index.block_of(bucket.to_numpy(), salt.to_numpy(), int(table.iloc[0])))
 
     @F.pandas_udf("array<struct<table:int,block:long>>")
-    def blocks(vector: pd.Series) -> pd.Series:
+    def blocks(vector: pd.Series, distance: pd.Series) -> pd.Series:
         out: list[list[dict]] = [[] for _ in vector]
         for at in range(0, len(vector), 512):
-            q = np.stack(vector.iloc[at : at + 512])
+            q, far = np.stack(vector.iloc[at : at + 512]), distance.iloc[at : at + 512].to_numpy()
             for t in range(index.hashing.tables):
-                seen, start, parts = index.visited(q, t), index.first_block[t], index.parts[t]
+                seen, start, parts = index.visited(q, far, t), index.first_block[t], index.parts[t]
                 for i, row in enumerate(seen):
                     own = np.unique(start[row])
                     more = [np.arange(a, a + n) for a, n in zip(start[row & (parts > 1)], parts[row & (parts > 1)], strict=True)]
@@ -216,8 +232,7 @@ def _search(data: list[DataFrame], asked: DataFrame, classes: DataFrame, index:
     for more in data[1:]:
         stored = stored.unionByName(more)
     stored = stored.withColumn("block", block("bucket", F.pmod(F.xxhash64("id"), F.lit(1 << 30)), "table"))
-    queries = asked.select("id").distinct().join(classes.select("id", "vector"), "id")
-    sent = queries.withColumn("to", F.explode(blocks("vector"))).select("id", "vector", "to.table", "to.block")
+    sent = queries.withColumn("to", F.explode(blocks("vector", "distance"))).select("id", "vector", "distance", "to.table", "to.block")
     found = stored.groupBy("table", "block").cogroup(sent.groupBy("table", "block")).applyInPandas(
         _compare(index, k + 1), "query string, part int, minus array<double>, first array<long>, id array<string>")
     # Tables may find the same vector. Merging in two steps keeps the lists short however many blocks there are.

@@ -194,3 +194,23 @@ def test_search_finds_neighbours(spark):
     few = pstable_search.nearest(frame.where("vec_id < 5"), F.col("vec_id") == 0, 20)
     assert few.count() == 4
     assert pstable_search.nearest(frame.where("vec_id >= 9000 AND vec_id < 9080"), F.lit(True), 20).count() == 0
+
+
+@pytest.mark.parametrize("longest", [1, 30])
+def test_search_fills_up_for_isolated_vectors(spark, longest):
+    """Tight clusters, clusters smaller than the answer and single vectors; then also a few very long ones."""
+    rng = np.random.default_rng(8)
+    sizes = [60] * 20 + [5] * 20 + [1] * 40
+    x = np.repeat(rng.normal(size=(len(sizes), 16)), sizes, axis=0)
+    x = x / np.linalg.norm(x, axis=1)[:, None] + rng.normal(size=x.shape) * 0.002
+    x[:3] *= longest
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asks = (F.col("vec_id") % 20 == 0) | (F.col("vec_id") >= 1200)
+    got = pstable_search.nearest(frame, asks, 20, pstable_search.Hashing(block=100)).toPandas()
+    asked = [i for i in range(len(x)) if i % 20 == 0 or i >= 1200]
+    assert got.groupby("query_id").size().to_dict() == dict.fromkeys(asked, 20)
+    score = x[asked] @ x.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    found = got.groupby("query_id").vec_id.agg(set)
+    assert sum(len(found[q] & set(b)) for q, b in zip(asked, best.tolist(), strict=True)) >= 0.9 * 20 * len(asked)
