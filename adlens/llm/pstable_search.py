@@ -27,7 +27,6 @@ from adlens.workspace import cut_lineage, run_dir
 
 _CELLS = 16  # per direction; the outer two are open-ended
 _SAMPLE = 2000
-_SPARE = 8  # candidates scored again beyond those returned, as fast sums round differently
 
 
 @dataclass(frozen=True)
@@ -124,12 +123,24 @@ def _distances(queries: np.ndarray, sample: np.ndarray, nth: int, norm: float) -
     return np.sqrt(np.maximum(1e-6 * norm**2, 2 * norm**2 - 2 * np.partition(dots, -nth, axis=1)[:, -nth]))
 
 
-def _exact(queries: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Inner products summed in the order of the coordinates, so equal data give equal scores everywhere."""
-    total = np.zeros(found.shape[:2])
-    for i in range(queries.shape[1]):
-        total += queries[:, i, None] * found[:, :, i]
-    return total
+def _best(q: np.ndarray, x: np.ndarray, seen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and score of the ``k`` best rows seen by each query, best first; among equal scores the first row wins.
+
+    Fast sums round differently from place to place. All rows that come within the rounding error
+    of the ``k``-th are scored again, summed in the order of the coordinates, so equal data give
+    equal scores everywhere.
+    """
+    fast = np.where(seen, q @ x.T, -np.inf)
+    cut = np.partition(fast, -min(k, len(x)), axis=1)[:, -min(k, len(x)), None]
+    error = 4 * np.finfo(float).eps * q.shape[1] * np.linalg.norm(q, axis=1)[:, None] * np.linalg.norm(x, axis=1).max()
+    query, row = np.nonzero(seen & (fast >= cut - error))
+    score = np.zeros(len(query))
+    for i in range(q.shape[1]):
+        score += q[query, i] * x[row, i]
+    order = np.lexsort((row, -score, query))
+    query, row, score = query[order], row[order], score[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[top], row[top], score[top]
 
 
 def _compare(index: _Index, k: int):
@@ -145,15 +156,10 @@ def _compare(index: _Index, k: int):
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at : at + 512]
                 q = np.stack(part["vector"])
-                score = np.where(index.visited(q, part["distance"].to_numpy(), key[0])[:, local], q @ x.T, -np.inf)
-                n = min(k + _SPARE, len(x))
-                top = np.argpartition(-score, n - 1, axis=1)[:, :n]
-                seen = np.isfinite(np.take_along_axis(score, top, axis=1))
-                exact = np.where(seen, _exact(q, x[top]), -np.inf)
-                order = np.lexsort((top, -exact), axis=1)[:, :k]
-                for query, o, rows, scores in zip(part["id"], order, top, exact, strict=True):
-                    o = o[np.isfinite(scores[o])]
-                    out.append((query, int(key[1]) % groups, -scores[o], first[rows[o]], ids[rows[o]]))
+                query, row, score = _best(q, x, index.visited(q, part["distance"].to_numpy(), key[0])[:, local], k)
+                ends = np.searchsorted(query, np.arange(len(q) + 1))
+                for name, a, b in zip(part["id"], ends, ends[1:], strict=False):
+                    out.append((name, int(key[1]) % groups, -score[a:b], first[row[a:b]], ids[row[a:b]]))
         return pd.DataFrame(out, columns=["query", "part", "minus", "first", "id"])
 
     return run

@@ -214,3 +214,15 @@ def test_search_fills_up_for_isolated_vectors(spark, longest):
     best = np.argsort(-score, axis=1)[:, :20]
     found = got.groupby("query_id").vec_id.agg(set)
     assert sum(len(found[q] & set(b)) for q, b in zip(asked, best.tolist(), strict=True)) >= 0.9 * 20 * len(asked)
+
+
+def test_search_ties_go_to_the_smaller_id(spark):
+    """Binary vectors: far more than 20 different ones share the score at the cut."""
+    x = np.random.default_rng(9).permutation(np.array([v for v in product([0.0, 1.0], repeat=10) if sum(v) == 5]))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = pstable_search.nearest(frame, F.col("vec_id") < 40, 20, pstable_search.Hashing(reach=2.0)).toPandas()
+    for q, part in got.groupby("query_id"):
+        score = x @ x[q]
+        score[q] = -np.inf
+        assert part.sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(len(x)), -score))[:20].tolist()
+    assert got.query_id.nunique() == 40
