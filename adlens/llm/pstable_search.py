@@ -11,6 +11,7 @@ Candidates of all tables are scored exactly on the original vectors and merged.
 
 Equal vectors are hashed once. Buckets are gathered into blocks of bounded size, and a
 bucket larger than a block is spread over several, so no task gets a hot bucket whole.
+A block that many queries visit is compared with a part of them at a time.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ class Hashing:
     """``tables`` sets of ``directions`` projections, cut into cells ``width`` norms wide.
 
     ``reach``: the estimated chance of a neighbour being in the visited buckets.
-    ``block``: vectors that one task compares at a time.
+    ``block``: vectors, and queries, that one task compares at a time.
     """
 
     tables: int = 2
@@ -238,8 +239,13 @@ def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes
     for more in data[1:]:
         stored = stored.unionByName(more)
     stored = stored.withColumn("block", block("bucket", F.pmod(F.xxhash64("id"), F.lit(1 << 30)), "table"))
-    sent = queries.withColumn("to", F.explode(blocks("vector", "distance"))).select("id", "vector", "distance", "to.table", "to.block")
-    found = stored.groupBy("table", "block").cogroup(sent.groupBy("table", "block")).applyInPandas(
+    folder, place = run_dir(asked.sparkSession, "pstable_search"), ["table", "block"]
+    routed = cut_lineage(queries.withColumn("to", blocks("vector", "distance")), folder)
+    visits = routed.select("id", "vector", "distance", F.explode("to").alias("to")).select("id", "vector", "distance", "to.*")
+    shares = cut_lineage(visits.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / index.hashing.block).alias("shares")), folder)
+    sent = visits.join(shares, place).withColumn("share", F.pmod(F.xxhash64("id"), "shares")).drop("shares")
+    spread = stored.join(shares, place).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    found = spread.groupBy(*place, "share").cogroup(sent.groupBy(*place, "share")).applyInPandas(
         _compare(index, k + 1), "query string, part int, minus array<double>, first array<long>, id array<string>")
     # Tables may find the same vector. Merging in two steps keeps the lists short however many blocks there are.
     best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k + 1).alias("near")
@@ -248,8 +254,7 @@ def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes
         "query", (-F.col("n.minus")).alias("score"), F.col("n.id").alias("id")).join(classes.select("id", "members"), "id")
     each = top.select("query", "score", F.explode("members").alias("vec_id"))
     lists = each.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))).alias("near"))
-    lists = cut_lineage(lists.select(F.col("query").alias("id"), F.slice("near", 1, k + 1).alias("near")),
-                        run_dir(asked.sparkSession, "pstable_search"))
+    lists = cut_lineage(lists.select(F.col("query").alias("id"), F.slice("near", 1, k + 1).alias("near")), folder)
     others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
     ranked = asked.withColumnRenamed("vec_id", "query_id").join(lists, "id").select("query_id", F.posexplode(others).alias("at", "n"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), F.col("n.vec_id").alias("vec_id"),

@@ -226,3 +226,23 @@ def test_search_ties_go_to_the_smaller_id(spark):
         score[q] = -np.inf
         assert part.sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(len(x)), -score))[:20].tolist()
     assert got.query_id.nunique() == 40
+
+
+def test_search_compares_a_part_of_the_queries_at_a_time(spark, monkeypatch):
+    """Every vector asks, and one task never holds all of them."""
+    compare, most = pstable_search._compare, 150
+
+    def watched(index, k):
+        run = compare(index, k)
+
+        def checked(key, data, queries):
+            assert len(queries) <= most
+            return run(key, data, queries)
+
+        return checked
+
+    monkeypatch.setattr(pstable_search, "_compare", watched)
+    x = np.random.default_rng(10).normal(size=(600, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = pstable_search.nearest(frame, F.lit(True), 5, pstable_search.Hashing(block=100))
+    assert got.count() == 5 * 600
