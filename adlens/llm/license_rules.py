@@ -32,19 +32,21 @@ BASE = [
 # Sentences of license texts and notices: label, keyword, lead, pattern.
 NOTICES = [
     ("mit", "granted", 3, "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "sell", 8, "use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("mit", "sell", 9, "use copy modify merge publish distribute sublicense and or sell copies of the software"),
     ("bsd", "redistribution", 0, "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-3", "endorse", 7, r"(?:\S+ ){7}endorse or promote products derived from this software without specific prior written permission"),
     ("isc", "permission", 0, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
-    ("apache-2", "compliance", 8, "may not use this file except in compliance|you may not use this file except in compliance with the license"),
+    ("apache-2", "compliance", 7, "may not use this file except in compliance"),
+    ("apache-2", "compliance", 8, "you may not use this file except in compliance with the license"),
     ("gpl", "redistribute", 6, r"(?:this )?\S+ is free software you can redistribute it and or modify it under the terms of the gnu general public"),
     ("lgpl", "redistribute", 6, r"(?:this )?\S+ is free software you can redistribute it and or modify it under the terms of the gnu lesser"),
     ("agpl", "redistribute", 6, r"(?:this )?\S+ is free software you can redistribute it and or modify it under the terms of the gnu affero"),
     ("mpl-2", "mozilla", 8, "form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "unencumbered", 4, "this is free and unencumbered software released into the public domain"),
-    ("boost-1", "obtaining", 9, "is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying"),
+    ("boost-1", "obtaining", 11, "is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying"),
     ("zlib", "altered", 0, "altered source versions must be plainly marked as such"),
-    ("wtfpl", "fuck", 4, "you just do what the fuck you want to|do what the fuck you want to"),
+    ("wtfpl", "fuck", 5, "you just do what the fuck you want to"),
+    ("wtfpl", "fuck", 3, "do what the fuck you want to"),
     ("public-domain", "domain", 4, "(?:released|placed|dedicated) (?:into|in|to) the public domain"),
     ("all-rights-reserved", "reserved", 2, "all rights reserved"),
     ("cc0-1", "waive", 0, "waive all copyright and related or neighbou?ring rights"),

@@ -162,3 +162,15 @@ def test_every_license_pattern_starts_at_its_keyword():
     for r in license_rules.rules():
         assert re.compile(r.pattern)
     assert np.unique([r.rank for r in license_rules.rules()]).tolist() == [1, 2, 3]
+
+
+def test_every_license_notice_is_found(spark):
+    """One sentence for each notice rule, made from its pattern."""
+    rows = []
+    for i, (label, _, _, pattern) in enumerate(license_rules.NOTICES):
+        plain = re.sub(r"\(\?:\\S\+ \)\{7\}", "the name of the holder may not ", pattern.replace("(?:this )?\\S+ is", "this program is"))
+        plain = re.sub(r"\(\?:([^|)]*)[^)]*\)\??", r"\1", plain).replace("neighbou?ring", "neighbouring").replace("[sz]", "s")
+        rows += [(100 * i + j, f"here {text} there", label) for j, text in enumerate(plain.split("|"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = {r.doc_id: r.labels.split(",") for r in license_scan.summary(license_scan.scan_licenses(docs)).collect()}
+    assert [text for i, text, label in rows if label not in found[i]] == []
