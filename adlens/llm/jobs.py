@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import byte_cnn, entropy_mixing, hilbert, license_scan, line_frequency, mil_quality, packing, pstable_search, simhash, warc
+from adlens.llm import (
+    byte_cnn, entropy_mixing, filter_audit, hilbert, license_scan, line_frequency, mil_quality, packing, pstable_search, simhash,
+    warc, word_bpe,
+)
 from adlens.llm.training import fold
 from adlens.workspace import read_table, run_dir
 
@@ -65,9 +68,9 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
                          "kept", F.coalesce(F.size("boilerplate"), F.lit(0)).alias("n_boilerplate"))
 
 
-def tokenizer_file(path: str | None = None) -> str:
-    """The text of a tokenizer file; by default the byte-level one in the folder ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The text of a tokenizer file; by default that called ``name`` in the folder ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
 
@@ -104,3 +107,35 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every twentieth vector, find the 20 others with the largest inner product."""
     vectors = read_table(spark, base_dir, "embeddings")
     return pstable_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def token_round_trip(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode every document, decode its ids again, and return checksums of both, to compare tokenizer versions."""
+    file = tokenizer_file(tokenizer, "word_bpe_49k.json")
+    encode, decode = word_bpe.encoder(spark, file), word_bpe.decoder(spark, file)
+    tokens = read_table(spark, base_dir, "documents").select("doc_id", encode(F.col("text")).alias("tokens"))
+    return tokens.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(decode(F.col("tokens")), 256).alias("decoded_sha256"))
+
+
+def text_failures(text: Column) -> dict[str, Column]:
+    """Four filters over a text: too short, repetitive, shouting, and with symbols of markup or code."""
+    words = filter_audit.words(text)
+    return {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * filter_audit.capitals(text) > 10 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order: the four of ``text_failures``, and copies (E)."""
+    folder = run_dir(spark, "filter_interactions")
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "lang", text.alias("text"))
+    judged = docs.select("*", *[c.alias(name) for name, c in text_failures(F.col("text")).items()])
+    flagged = filter_audit.with_copies_marked(judged, "text", "doc_id", "E", folder)
+    marks = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit(flagged.join(marks, "doc_id", "left"), list("ABCDE"), ["good", "toxic"], "lang")
