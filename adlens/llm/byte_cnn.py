@@ -98,8 +98,8 @@ _MASK = np.repeat(
 ).astype(np.float32)
 
 
-def fit(texts: list[bytes], labels: list[str], steps: int = 1200, windows_per_text: int = 4, seed: int = 0) -> LanguageModel:
-    """Learn from labelled texts; of each, at most ``windows_per_text`` random windows enter the training."""
+def fit(texts: list[bytes], labels: list[str], steps: int = 1200, seed: int = 0) -> LanguageModel:
+    """Learn from labelled texts. Each step draws texts, and of each any one of its windows."""
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
     n = len(_WIDTHS) * _FILTERS
@@ -111,15 +111,13 @@ def fit(texts: list[bytes], labels: list[str], steps: int = 1200, windows_per_te
     if not texts:
         return model
     rows, text, _ = windows(texts)
-    order = rng.permutation(len(rows))
-    nth = pd.Series(text[order]).groupby(text[order]).cumcount().to_numpy()
-    chosen = order[nth < windows_per_text]
-    y = np.searchsorted(languages, labels)[text]
+    count = np.bincount(text)
+    first, y = np.cumsum(count) - count, np.searchsorted(languages, labels)
     adam = Adam(model.weights, 0.01)
     for step in range(steps):
         adam.rate = 0.01 * (1 - step / steps)
-        batch = rng.choice(chosen, min(64, len(chosen)), replace=False)
-        adam.update(model._gradients(rows[batch], y[batch]))
+        drawn = rng.integers(0, len(texts), 64)
+        adam.update(model._gradients(rows[first[drawn] + rng.integers(0, count[drawn])], y[drawn]))
     return model
 
 

@@ -12,7 +12,7 @@ from adlens.llm import (
     warc, word_bpe,
 )
 from adlens.llm.training import fold
-from adlens.workspace import read_table, run_dir
+from adlens.workspace import cut_lineage, read_table, run_dir
 
 GOOD_FROM = 0.3  # documents scoring less are taken for bad
 
@@ -80,6 +80,16 @@ def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
 
 
+def packed_with_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Like ``packed``, with each piece's ``tokens``; ``packing.sequences`` joins them into sequences."""
+    folder = run_dir(docs.sparkSession, "training_sequences")
+    # Only the lengths are sorted and placed; the tokens are stored once and join their places at the end.
+    pieces = cut_lineage(packing.tokenized_pieces(docs, tokenizer_file(tokenizer)).withColumn("row", F.monotonically_increasing_id()), folder)
+    placed = packing.pack(pieces.select("doc_id", "piece", "row", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(placed, "row").select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset", "tokens")
+
+
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of 2,048 tokens as possible."""
     return packed(read_table(spark, base_dir, "documents"))

@@ -6,9 +6,9 @@ it as their origin. Pages with a payload that another page already has are revis
 records. Reading groups the segments by origin, puts them in order, checks the total
 length that the last one states, and decodes the framing.
 
-Archives are ordinary WARC 1.1 files, gzip-compressed. Records are told apart by the
-header that begins each of them, so Spark's text reader can hand them out one by one.
-The writer cuts chunks so that this mark never stands in a payload.
+Archives are WARC 1.1 files, each compressed as a whole. Spark's text reader cuts them at
+the version line that begins each record, and the record's stated length says where its
+block ends. The writer sees to it that a version line stands nowhere else.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.workspace import cut_lineage, run_dir
+
 _END = "\r\n\r\n"
 _VERSION = "WARC/1.1\r\n"
 _CHUNK = 1 << 14
@@ -56,8 +58,9 @@ def unchunked(body: bytes) -> bytes | None:
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
-    """A record without its version line and closing blank lines. Line breaks in values become spaces."""
-    lines = [f"{k}: {' '.join(str(v).split())}\r\n" for k, v in fields.items() if v is not None]
+    """A record without its closing blank lines. Line breaks in values become spaces."""
+    # A space after each value keeps one that ends like a version line from being taken for one.
+    lines = [_VERSION, *(f"{k}: {' '.join(str(v).split())} \r\n" for k, v in fields.items() if v is not None)]
     return "".join(lines).encode("utf-8", "surrogatepass") + b"Content-Length: %d\r\n\r\n" % len(block) + block
 
 
@@ -94,8 +97,9 @@ def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     ``pages`` has ``id, digest, payload``. Payloads under ``least_bytes`` are always stored.
     """
     rows = pages.where(F.octet_length("payload") >= least_bytes).select("id", "digest")
-    holders = rows.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    again = rows.join(holders.where("n > 1"), "digest")
+    holders = rows.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the pages of a very frequent payload can be split in the join.
+    again = rows.join(cut_lineage(holders, run_dir(pages.sparkSession, "warc")), "digest")
     return again.where(F.col("refers_to") != F.col("id")).select("id", "digest", "refers_to").distinct()
 
 
@@ -114,7 +118,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 15, le
         for part in parts:
             for r in part.itertuples(index=False):
                 records = page_records(r.id, r.url, r.payload, r.refers_to, r.digest, segment_bytes)
-                yield pd.DataFrame({"record": [_VERSION.encode() + x for x in records]})
+                yield pd.DataFrame({"record": [*records]})
 
     # Ids travel as text, since pandas would turn whole numbers beside nulls into floats.
     sent = rows.join(revisits(rows, least_revisit_bytes), ["id", "digest"], "left").withColumns(
@@ -124,7 +128,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 1 << 15, le
 
 
 def _field(head: Column, name: str) -> Column:
-    found = F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1)
+    found = F.rtrim(F.regexp_extract(head, rf"(?i)(?:^|\r\n){name}: *([^\r\n]*)", 1))
     return F.when(found != "", found)
 
 
@@ -133,11 +137,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``whole`` is false where the block is not as long as its header says.
     """
-    text = spark.read.option("lineSep", _END + _VERSION).text(path)
-    # A file's first record still has its version line, and its last the closing lines.
-    raw = F.regexp_replace(F.substring_index("value", _END, 1), "^WARC/1[.]1\r\n", "")
-    data = F.col("value").cast("binary")
-    head = F.substring_index("value", _END, 1).cast("binary")
+    # No part of the version line repeats its beginning, so it is found wherever the reader's buffer ends.
+    text = spark.read.option("lineSep", _VERSION).text(path).where("value != ''")
+    raw = F.substring_index("value", _END, 1)
+    data, head = F.col("value").cast("binary"), raw.cast("binary")
     size = _field(raw, "Content-Length").cast("int")
     rows = text.select(
         _field(raw, "WARC-Type").alias("type"), _field(raw, "WARC-Record-ID").alias("record_id"),

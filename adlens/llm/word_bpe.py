@@ -28,8 +28,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_REMEMBERED = 800_000  # stretches of text, and words
-_TOGETHER = 1 << 22  # characters of text whose new words are encoded together
+_REMEMBERED = 250_000  # stretches of text, and words
+_TOGETHER = 1 << 20  # characters of text whose new words are encoded together
 _SIZES = (8, 16, 32, 64)  # leaves of the trees side by side; longer words have a tree of their own
 _SLICE = 4096  # words side by side
 _LATIN = re.compile(r"[\0-\u024f]*")  # nothing here changes under NFC

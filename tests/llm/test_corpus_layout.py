@@ -152,6 +152,31 @@ def test_archives_round_trip(spark):
         assert r.payload is None or bytes(r.payload) == payload
 
 
+def test_no_page_is_lost_where_the_reader_refills_its_buffer(spark):
+    """Records end at every offset from 40 bytes before to 40 bytes after a multiple of 64 KiB."""
+    def length(page_id, n):
+        return sum(len(r) + 4 for r in warc.page_records(str(page_id), "u", b"x" * n, None, "0" * 40, 1 << 20))
+
+    rows, end = [], 0
+    for i in range(81):
+        page_id, target = 1000 + i, (i + 1) * (1 << 16) - 40 + i
+        n = next(n for n in range(target - end - 700, target - end) if end + length(page_id, n) >= target)
+        end += length(page_id, n)
+        rows.append((page_id, "u", "x" * n))
+    path = f"{jobs.run_dir(spark, 'test')}/archives"
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(frame, path, segment_bytes=1 << 20, least_revisit_bytes=1 << 20)
+    got = warc.read_pages(spark, path).select("page_id", "payload_bytes", "intact").collect()
+    assert sorted(map(tuple, got)) == [(i, len(html), True) for i, _, html in rows]
+
+
+def test_values_that_end_like_a_version_line(spark):
+    path = f"{jobs.run_dir(spark, 'test')}/archives"
+    rows = [(i, "http://a/?about=WARC/1.1", f"{i}") for i in range(5)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    assert sorted(r.page_id for r in warc.read_pages(spark, path).where("intact").collect()) == list(range(5))
+
+
 def test_archives_keep_repeated_and_missing_ids(spark):
     """Large ids stay exact, an id may have several payloads, and a page may have no id."""
     big = 2**60 + 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adlens.llm import byte_cnn, jobs, mil_quality
+from adlens.llm import byte_cnn, jobs, mil_quality, packing
 from adlens.workspace import read_table
 
 
@@ -37,6 +37,37 @@ def test_models_take_any_text(spark):
         assert all(0 <= f.score <= 1 for f in found)
 
 
+def test_language_network_equals_plain_loops():
+    """Probabilities by the definition of the network, and gradients by small differences of the loss."""
+    model = byte_cnn.fit([b"some text of one", b"und anderes hier"], ["aa", "bb"], steps=3)
+    rows = byte_cnn.windows([b"a short window", b"zwei " * 40, b""])[0]
+    for name, w in model.weights.items():
+        model.weights[name] = w.astype(np.float64)
+    w, widths = model.weights, np.repeat(byte_cnn._WIDTHS, byte_cnn._FILTERS)
+
+    def probabilities(row):
+        vectors, top = [w["embed"][b] for b in row], []
+        for f, width in enumerate(widths):
+            kernel = w["filters"][:, f].reshape(-1, vectors[0].size)
+            peak = max(sum(float(vectors[at + j] @ kernel[j]) for j in range(width)) for at in range(len(row) - byte_cnn._SPAN + 1))
+            top.append(max(0.0, peak + w["shift"][f]))
+        e = np.exp(np.array(top) @ w["dense"] + w["bias"])
+        return e / e.sum()
+
+    assert np.allclose(model.probabilities(rows), [probabilities(r) for r in rows])
+    y = np.array([0, 1, 1])
+    loss = lambda: -np.log(model.probabilities(rows)[np.arange(3), y]).mean()
+    rng = np.random.default_rng(1)
+    for name, gradient in model._gradients(rows, y).items():
+        for at in rng.choice(np.flatnonzero(gradient), 5):
+            weight, step = w[name].reshape(-1), 1e-6
+            weight[at] += step
+            up = loss()
+            weight[at] -= 2 * step
+            assert (up - loss()) / (2 * step) == pytest.approx(gradient.reshape(-1)[at], rel=1e-3, abs=1e-7), name
+            weight[at] += step
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_pipeline_stages(spark, data_root, sf):
     base = f"{data_root}/{sf}"
@@ -47,3 +78,15 @@ def test_pipeline_stages(spark, data_root, sf):
         assert docs.columns == columns and 0 < docs.count() < 2 * count, name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert packed.where("piece = 0").count() == docs.count()
+    # The sequences hold every text: cut at the end token and decoded, they give the documents back.
+    encoding = packing.encoding(jobs.tokenizer_file())
+    rows = packing.sequences(packed).collect()
+    assert all(len(r.tokens) <= 4 * packing.CAPACITY for r in rows)
+    whole = {r.sequence_id: np.frombuffer(r.tokens, "<u4") for r in rows}
+    parts = {}
+    for r in packed.orderBy("sequence_id").collect():
+        parts.setdefault((r.doc_id, r.start), []).append(whole[r.sequence_id][r.offset : r.offset + r.length])
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for doc_id, text in texts.items():
+        ids = np.concatenate([parts[k][0] for k in sorted(k for k in parts if k[0] == doc_id)])
+        assert ids[-1] == 0 and encoding.decode(ids[:-1].tolist()) == text
