@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens."""
-    return jobs.packed(docs)
+    """Pack the documents into sequences of 2,048 tokens: a row for each piece, with its tokens and its place."""
+    return jobs.packed_with_tokens(docs)
 
 
 STAGES = [
