@@ -38,6 +38,24 @@ def identity_labels(log: DataFrame, ignore_ids: list[str] | None = None) -> Data
     return connected_components(identity_edges(log, ignore_ids))
 
 
+def fold_in(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, component, previous``: stored ``labels`` after new ``edges`` linked some of their ids, and new ones.
+
+    Only the graph between persons is solved: each known id stands for its stored label. That
+    label is the smallest id of the person, so the smallest one of persons that merge, new ids
+    included, is the label that a run over all edges gives. ``previous`` is null for new ids.
+    """
+    known = labels.select("id", "component")
+    for end in ("src", "dst"):
+        person = known.select(F.col("id").alias(end), F.col("component").alias("_person"))
+        edges = edges.join(person, end, "left").withColumn(end, F.coalesce("_person", end)).drop("_person")
+    merged = connected_components(edges.distinct())
+    moved = merged.select(F.col("id").alias("component"), F.col("component").alias("_now"))
+    old = known.join(moved, "component", "left").select("id", F.coalesce("_now", "component").alias("component"), F.col("component").alias("previous"))
+    new = merged.join(known, "id", "left_anti").select("id", "component", F.lit(None).cast("string").alias("previous"))
+    return old.unionByName(new)
+
+
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Adds ``size``: the number of ids in the id's component."""
     # Stored, so that the rows of a very large person can be split in the join.
@@ -98,6 +116,21 @@ def unified_profiles(log: DataFrame, catalogue: DataFrame, labels: DataFrame | N
     return tag_rows.unionByName(id_rows)
 
 
+def reach_frequency(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """``adorderid, exposures, persons, clicks``: how many persons saw an ad order how often, and their clicks.
+
+    Rows without an order or a device id are left out, and so are persons who neither saw nor clicked the order.
+    """
+    shown, clicked = ((F.col("requestmode") == mode) & (F.col("iseffective") == 1) for mode in (2, 3))
+    rows = rows_with_ids(log.where((F.col("adorderid") != 0) & (shown | clicked)), ["adorderid", "requestmode"])
+    per_id = rows.groupBy("first_id", "adorderid").agg(
+        F.count_if(F.col("requestmode") == 2).alias("exposures"), F.count_if(F.col("requestmode") == 3).alias("clicks"))
+    per_person = per_id.join(labels.withColumnRenamed("id", "first_id"), "first_id").groupBy("component", "adorderid").agg(
+        F.sum("exposures").alias("exposures"), F.sum("clicks").alias("clicks"))
+    return per_person.groupBy("adorderid", "exposures").agg(F.count(F.lit(1)).alias("persons"), F.sum("clicks").alias("clicks")).select(
+        "adorderid", "exposures", "persons", "clicks")
+
+
 def component_size_histogram(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Per group size: how many groups have it and how many log rows fall in them."""
     first_ids = rows_with_ids(log, []).groupBy("first_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import NO_ID_KEY
@@ -67,14 +67,17 @@ def audience_segment(profiles: DataFrame, required_tags: list[str]) -> DataFrame
 _PAIR = r"(?s)\((.*?),([0-9]+)\)(?=,\(|\z)"
 
 
-def parse_profile_text(store: DataFrame) -> DataFrame:
-    """Stored ``tags`` text as rows ``user_key, day, tag, weight``."""
+def profile_pairs() -> Column:
+    """The pairs of a stored ``tags`` text as an array of ``tag, weight``."""
     tags = F.regexp_extract_all(F.col("tags"), F.lit(_PAIR), 1)
     weights = F.regexp_extract_all(F.col("tags"), F.lit(_PAIR), 2)
-    pairs = store.select("user_key", "day", F.arrays_zip(tags.alias("tag"), weights.alias("w")).alias("p"))
-    return pairs.select("user_key", "day", F.explode("p").alias("p")).select(
-        "user_key", "day", F.col("p.tag").alias("tag"), F.col("p.w").cast("long").alias("weight")
-    )
+    return F.zip_with(tags, weights, lambda t, w: F.struct(t.alias("tag"), w.cast("long").alias("weight")))
+
+
+def parse_profile_text(store: DataFrame) -> DataFrame:
+    """Stored ``tags`` text as rows ``user_key, day, tag, weight``."""
+    pairs = store.select("user_key", "day", F.explode(profile_pairs()).alias("p"))
+    return pairs.select("user_key", "day", "p.tag", "p.weight")
 
 
 def profiles_over_days(store: DataFrame, first_day: str, last_day: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.time import wall_clock
 from adlens.operators import identity as ID
+from adlens.operators.attribution import credited_clicks
 from adlens.operators.graph import connected_components
-from adlens.plans.sql import ALL_USER_IDS_SQL, PRIMARY_USER_KEY_SQL, TAGGED_ROWS_SQL
+from adlens.plans.sql import ALL_USER_IDS_SQL, PRIMARY_USER_KEY_SQL, TAGGED_ROWS_SQL, wall_clock_sql
 from adlens.sources.app_dictionary import load_catalogue
-from adlens.workspace import read_table
+from adlens.workspace import materialize, read_table, run_dir
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,6 +34,31 @@ def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return ID.with_component_size(ID.identity_labels(_log(spark, base_dir)))
 
 
+def daily_person_labels(spark: SparkSession, base_dir: str, day: str = "2026-03-07") -> DataFrame:
+    """Person labels after the rows of ``day`` were folded into the stored labels of all earlier days.
+
+    Returns ``id, component, previous``. Later days are left out; rows without a readable day count as stored.
+    """
+    folder = run_dir(spark, "daily_person_labels")
+    log = _log(spark, base_dir).withColumn("day", F.to_date(wall_clock("requestdate")))
+    earlier = log.where(F.col("day").isNull() | (F.col("day") < F.lit(day).cast("date")))
+    stored = materialize(ID.identity_labels(earlier), f"{folder}/before")
+    today = ID.identity_edges(log.where(F.col("day") == F.lit(day).cast("date")))
+    return materialize(ID.fold_in(stored, today), f"{folder}/after")
+
+
+def campaign_reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many persons each ad order reached across their devices, by how often they saw it."""
+    log = _log(spark, base_dir)
+    return ID.reach_frequency(log, ID.identity_labels(log))
+
+
+def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ad click with the last impression of its order that the person saw in the 24 hours before."""
+    log = _log(spark, base_dir)
+    return credited_clicks(log, ID.identity_labels(log), run_dir(spark, "click_attribution"))
+
+
 def row_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row with ids: its user key and person label."""
     log = _log(spark, base_dir)
@@ -132,3 +159,36 @@ UNION ALL
 SELECT component, 'id', id, CAST(0 AS BIGINT) FROM l
 """
 CONTACT_COMPONENTS_SQL = components_sql("SELECT src, dst FROM contact_links", "SELECT id FROM contacts")
+
+
+def _edges_of_days_sql(condition: str) -> str:
+    rows = f"SELECT {ALL_USER_IDS_SQL} AS ids, CAST({wall_clock_sql('requestdate')} AS DATE) AS day FROM ad_events"
+    return f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({rows}) WHERE len(ids) > 0 AND ({condition})"
+
+
+DAILY_PERSON_LABELS_SQL = f"""
+SELECT a.id, a.component, b.component AS previous
+FROM ({components_sql(_edges_of_days_sql("day IS NULL OR day <= DATE '2026-03-07'"))}) a
+LEFT JOIN ({components_sql(_edges_of_days_sql("day IS NULL OR day < DATE '2026-03-07'"))}) b ON a.id = b.id
+"""
+_PERSON_EVENTS_SQL = f"""
+SELECT e.*, l.component AS person
+FROM (SELECT row_number() OVER () AS event, sessionid, adorderid, requestmode, {wall_clock_sql('requestdate')} AS at,
+             {ALL_USER_IDS_SQL} AS ids FROM ad_events WHERE requestmode IN (2, 3) AND iseffective = 1) e
+LEFT JOIN ({IDENTITY_LABELS_SQL}) l ON e.ids[1] = l.id
+"""
+CAMPAIGN_REACH_FREQUENCY_SQL = f"""
+SELECT adorderid, exposures, count(*) AS persons, CAST(sum(clicks) AS BIGINT) AS clicks
+FROM (SELECT adorderid, person, count(*) FILTER (requestmode = 2) AS exposures, count(*) FILTER (requestmode = 3) AS clicks
+      FROM ({_PERSON_EVENTS_SQL}) WHERE adorderid <> 0 AND person IS NOT NULL GROUP BY ALL)
+GROUP BY adorderid, exposures
+"""
+CLICK_ATTRIBUTION_SQL = f"""
+WITH e AS MATERIALIZED ({_PERSON_EVENTS_SQL}),
+     m AS (SELECT c.event, i.sessionid, i.at,
+                  row_number() OVER (PARTITION BY c.event ORDER BY i.at DESC, i.sessionid) AS nth
+           FROM e c JOIN e i ON c.person = i.person AND c.adorderid = i.adorderid AND i.at <= c.at AND i.at >= c.at - INTERVAL 24 HOUR
+           WHERE c.requestmode = 3 AND i.requestmode = 2 AND c.adorderid <> 0)
+SELECT c.sessionid, c.adorderid, c.at AS clicked_at, m.sessionid AS shown_sessionid, m.at AS shown_at
+FROM e c LEFT JOIN m ON c.event = m.event AND m.nth = 1 WHERE c.requestmode = 3
+"""

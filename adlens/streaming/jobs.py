@@ -27,7 +27,8 @@ from adlens.sources.log_lines import ingest_lines, read_log_lines_stream
 from adlens.workspace import finished_parts, read_table
 
 
-def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
+def run_available(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
+    """Process what is available and stop; ``checkpoint`` holds the progress."""
     q = (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -38,7 +39,7 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _versioned_writer(path: str):
+def batch_writer(path: str):
     """A foreachBatch sink writing each batch to ``<path>/batch_id=<n>`` (overwrite: replay-safe)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +48,7 @@ def _versioned_writer(path: str):
     return write
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
     schema += ", batch_id long"
     if not folders:
         return spark.createDataFrame([], schema)
@@ -59,8 +60,8 @@ def _read_updates(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     snapshots = finished_parts(spark, f"{out_dir}/snapshots", "batch_id")
     newest = max(snapshots, default=-1)
     later = [f for n, f in finished_parts(spark, f"{out_dir}/updates", "batch_id").items() if n > newest]
-    start = _read_batches(spark, f"{out_dir}/snapshots", schema, [snapshots[newest]] if snapshots else [])
-    return start.unionByName(_read_batches(spark, f"{out_dir}/updates", schema, later))
+    start = read_batches(spark, f"{out_dir}/snapshots", schema, [snapshots[newest]] if snapshots else [])
+    return start.unionByName(read_batches(spark, f"{out_dir}/updates", schema, later))
 
 
 def _store_snapshot(spark: SparkSession, out_dir: str, published) -> None:
@@ -89,14 +90,14 @@ def region_funnel_stream(lines: DataFrame) -> DataFrame:
 def run_region_funnel(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every available line; the complete report is republished after each batch."""
     stream = region_funnel_stream(read_log_lines_stream(spark, source, max_files_per_trigger))
-    _run(stream, "complete", _versioned_writer(f"{out_dir}/reports"), f"{out_dir}/checkpoint")
+    run_available(stream, "complete", batch_writer(f"{out_dir}/reports"), f"{out_dir}/checkpoint")
 
 
 def published_region_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest complete report."""
     reports = finished_parts(spark, f"{out_dir}/reports", "batch_id")
     latest = [reports[max(reports)]] if reports else []
-    return _read_batches(spark, f"{out_dir}/reports", REGION_FUNNEL_SCHEMA, latest).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/reports", REGION_FUNNEL_SCHEMA, latest).drop("batch_id")
 
 
 # --- first arrival of each distinct line ----------------------------------------
@@ -112,7 +113,7 @@ def first_lines_stream(lines: DataFrame) -> DataFrame:
 def run_dedup_lines(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every available line; each batch publishes the texts it first saw or re-saw."""
     stream = first_lines_stream(read_log_lines_stream(spark, source, max_files_per_trigger))
-    _run(stream, "update", _versioned_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
+    run_available(stream, "update", batch_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
 
 
 def published_first_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def user_profiles_stream(lines: DataFrame, catalogue: DataFrame, cache: DataFram
 def run_user_profiles(spark: SparkSession, source: str, catalogue: DataFrame, cache: DataFrame, out_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
     stream = user_profiles_stream(read_log_lines_stream(spark, source, max_files_per_trigger), catalogue, cache)
-    _run(stream, "update", _versioned_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
+    run_available(stream, "update", batch_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
 
 
 def published_user_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -188,12 +189,12 @@ def hourly_funnel_windows(lines: DataFrame, lateness: str = "2 hours") -> DataFr
 def run_hourly_windows(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
                        max_files_per_trigger: int | None = None) -> None:
     stream = hourly_funnel_windows(read_log_lines_stream(spark, source, max_files_per_trigger), lateness)
-    _run(stream, "append", _versioned_writer(f"{out_dir}/windows"), f"{out_dir}/checkpoint")
+    run_available(stream, "append", batch_writer(f"{out_dir}/windows"), f"{out_dir}/checkpoint")
 
 
 def published_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     windows = finished_parts(spark, f"{out_dir}/windows", "batch_id")
-    return _read_batches(spark, f"{out_dir}/windows", HOURLY_WINDOW_SCHEMA, list(windows.values())).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/windows", HOURLY_WINDOW_SCHEMA, list(windows.values())).drop("batch_id")
 
 
 def hourly_corrections(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
