@@ -8,40 +8,53 @@ checkpoint folder before they are joined: adaptive execution splits a hub's rows
 only where no aggregation stands between the shuffle and the join. The edges of
 each round are written there too, so a lost executor's work is re-read instead
 of recomputed from the start, and a round's tables are deleted once the next one
-is written. The loop ends when the edges form stars (each vertex points to one
-parent and no parent has a parent); the parent is then the smallest vertex of
-the component. Every round lowers some parent, so the loop always ends.
+is written. The loop ends when the edges form stars, which the first aggregation
+of a round notices by itself: its minima are then the smallest vertices of the
+components. Every round lowers some parent, so the loop always ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adlens.workspace import cut_lineage, remove_own_dir, run_dir
 
 
 def _normalise(edges: DataFrame) -> DataFrame:
-    """Undirected edges as distinct ``(node, parent)`` with ``parent < node``; self-loops dropped."""
+    """Undirected edges as ``(node, parent)`` with ``parent < node``; self-loops dropped, repeats kept."""
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    return e.select(
-        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
-    ).distinct()
+    return e.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent"))
 
 
-def _large_star(e: DataFrame, folder: str) -> DataFrame:
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("parent").alias("x"), F.col("node").alias("y")).unionByName(
+        e.select(F.col("node").alias("x"), F.col("parent").alias("y"))
+    )
+
+
+def _neighbourhood_minima(e: DataFrame, folder: str) -> tuple[DataFrame, bool]:
+    """``x, m``: the smallest vertex of each vertex and its neighbours, and whether the edges form stars.
+
+    They do if no vertex has both smaller and larger neighbours, nor two different smaller ones.
+    """
+    smaller = F.when(F.col("y") < F.col("x"), F.col("y"))
+    near = _both_ways(e).groupBy("x").agg(F.min("y").alias("m"), F.max("y").alias("most"), F.max(smaller).alias("below"))
+    bent = F.col("below").isNotNull() & ((F.col("most") > F.col("x")) | (F.col("below") != F.col("m")))
+    seen = Observation()
+    mins = near.observe(seen, F.count_if(bent).alias("bent")).select("x", F.least("x", "m").alias("m"))
+    return cut_lineage(mins, folder), seen.get["bent"] == 0
+
+
+def _large_star(e: DataFrame, mins: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a vertex to the smallest vertex of its neighbourhood.
 
     Duplicates are left in: the small-star step that follows takes minima, which
     ignore them, and removes them in its own final ``distinct``, saving a shuffle.
     """
-    both = e.select(F.col("parent").alias("x"), F.col("node").alias("y")).unionByName(
-        e.select(F.col("node").alias("x"), F.col("parent").alias("y"))
-    )
-    mins = both.groupBy("x").agg(F.min("y").alias("m")).select("x", F.least("x", "m").alias("m"))
     return (
-        both.where(F.col("y") > F.col("x"))
-        .join(cut_lineage(mins, folder), "x")
+        _both_ways(e).where(F.col("y") > F.col("x"))
+        .join(mins, "x")
         .select(F.col("y").alias("node"), F.col("m").alias("parent"))
     )
 
@@ -57,39 +70,24 @@ def _small_star(e: DataFrame, folder: str) -> DataFrame:
     return moved.unionByName(mins.select("node", F.col("m").alias("parent"))).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one parent and no parent has a parent itself.
-
-    One aggregation over both ends of every edge answers both questions.
-    """
-    as_child = e.select(F.col("node").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down"))
-    as_parent = e.select(F.col("parent").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
-    per_vertex = as_child.unionByName(as_parent).groupBy("v").agg(
-        F.sum("up").alias("parents"), F.max("down").alias("is_parent")
-    )
-    bad = per_vertex.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
-    return bad.isEmpty()
-
-
-def star_edges(edges: DataFrame, folder: str) -> DataFrame:
-    """Edges rewritten so each non-root vertex points straight at its component's smallest vertex.
+def _smallest_connected(edges: DataFrame, folder: str) -> DataFrame:
+    """``x, m``: the smallest vertex of the component of each vertex that has an edge to another one.
 
     Each round's tables are written under ``folder``; only the last round's remain.
     """
-    spark = edges.sparkSession
-    held = f"{folder}/round-0"
-    e = cut_lineage(_normalise(edges), held)
-    done = _is_star_forest(e)
-    n = 0
+    spark, e, n, held = edges.sparkSession, _normalise(edges), 0, None
+    mins, done = _neighbourhood_minima(e, f"{folder}/round-0")
     while not done:
         n += 1
         new = f"{folder}/round-{n}"
-        e = cut_lineage(_small_star(cut_lineage(_large_star(e, new), new), new), f"{new}-edges")
-        remove_own_dir(spark, held)
+        e = cut_lineage(_small_star(cut_lineage(_large_star(e, mins), new), new), f"{new}-edges")
         remove_own_dir(spark, new)
+        remove_own_dir(spark, f"{folder}/round-{n - 1}")
+        if held:
+            remove_own_dir(spark, held)
         held = f"{new}-edges"
-        done = _is_star_forest(e)
-    return e
+        mins, done = _neighbourhood_minima(e, new)
+    return mins
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -104,15 +102,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
     rounds = f"{folder}/rounds"
     # The input is read once: both the rounds and the vertex list start from this copy.
     edges = cut_lineage(edges.select("src", "dst"), rounds)
-    stars = star_edges(edges, rounds)
-    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    linked = _smallest_connected(edges, rounds).select(F.col("x").alias("id"), F.col("m").alias("component"))
+    # Vertices without another one stand for themselves. No component is larger than its id, so the minimum is right.
+    alone = edges.where(F.col("src").eqNullSafe(F.col("dst")) | F.col("src").isNull() | F.col("dst").isNull())
+    ids = alone.select(F.coalesce("src", "dst").alias("id"))
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
-    ids = ids.where(F.col("id").isNotNull()).distinct()
-    labels = ids.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce(F.col("parent"), F.col("id")).alias("component")
-    )
+    labels = linked.unionByName(ids.where(F.col("id").isNotNull()).select("id", F.col("id").alias("component")))
     # Callers join the labels more than once; a stored copy keeps them from re-running the rounds.
-    stored = cut_lineage(labels, folder)
+    stored = cut_lineage(labels.groupBy("id").agg(F.min("component").alias("component")), folder)
     remove_own_dir(spark, rounds)
     return stored
