@@ -112,9 +112,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_documents: int = 3000,
     """Fit on at most ``max_documents`` labelled documents, taken in a fixed random order of their ids.
 
     ``docs`` has ``id, text``; ``labels`` has ``id, label`` (0 or 1; nulls are left
-    out). Only the chosen ids meet the texts, so no text is shuffled.
+    out, and of several labels of an id the smallest counts). Only the chosen ids meet the texts, so no text is shuffled.
     """
-    chosen = sample_rows(labels.where("label IS NOT NULL").dropDuplicates(["id"]), max_documents, seed)
+    chosen = sample_rows(labels.where("label IS NOT NULL").groupBy("id").agg(F.min("label").alias("label")), max_documents, seed)
     rows = docs.join(F.broadcast(chosen), "id").select("id", "text", "label").toPandas().sort_values("id")
     texts = [(t or "").encode("utf-8", "surrogatepass") for t in rows["text"]]
     order = np.random.default_rng(seed).permutation(len(texts))

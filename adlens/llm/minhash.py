@@ -21,7 +21,7 @@ from adlens.operators.graph import connected_components
 from adlens.workspace import cut_lineage
 
 _HASHES = 128
-_BAND = 8
+_BAND = 4  # of sketches that agree on 60% of their bytes, 98% agree on one of the 32 bands
 _FACTORS, _SHIFTS = np.random.default_rng(7).integers(0, 2**32, (2, _HASHES), dtype=np.uint32)
 _FACTORS |= np.uint32(1)
 
@@ -61,11 +61,11 @@ def copy_groups(texts: DataFrame, least: float, folder: str) -> DataFrame:
     """
     # Equal sketches are one vertex, so exact copies cost nothing from here on.
     vertices = cut_lineage(texts.groupBy(sketch_id(F.col("sketch")).alias("id")).agg(F.first("sketch").alias("sketch")), folder)
-    bands = F.array(*[F.substring("sketch", at + 1, _BAND) for at in range(0, _HASHES, _BAND)])
-    keyed = vertices.select("id", F.posexplode(bands).alias("band", "key"))
+    bands = F.array(*[F.xxhash64(F.lit(at), F.substring("sketch", at + 1, _BAND)) for at in range(0, _HASHES, _BAND)])
+    keyed = vertices.select("id", F.explode(bands).alias("band"))
     hubs = cut_lineage(
-        keyed.groupBy("band", "key").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), folder)
-    pairs = cut_lineage(keyed.join(hubs, ["band", "key"]).where("id != hub").select("id", "hub").distinct(), folder)
+        keyed.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), folder)
+    pairs = cut_lineage(keyed.join(hubs, "band").where("id != hub").select("id", "hub").distinct(), folder)
     both = pairs.join(vertices, "id").join(vertices.select(F.col("id").alias("hub"), F.col("sketch").alias("other")), "hub")
     links = both.where(_agreement("sketch", "other") >= least)
     return connected_components(links.select(F.col("id").alias("src"), F.col("hub").alias("dst")))

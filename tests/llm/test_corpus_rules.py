@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adlens.llm import license_rules, license_scan, line_frequency, simhash
+from adlens.llm import license_rules, license_scan, line_frequency, minhash, simhash
+from adlens.llm.text_arrays import TextBatch
 from adlens.workspace import run_dir
 
 DOCS = "doc_id long, text string, source string, version string, row string, words string"  # the last three clash with inner names
@@ -79,6 +81,24 @@ def test_boilerplate_of_a_large_host(spark):
     assert all(kept[i] == text for i, text, _ in rows if i >= 7000)
 
 
+def test_near_copies_at_the_threshold_are_grouped(spark):
+    """Pairs of texts whose sketches agree on just over 60% of their bytes."""
+    rng, rows, pairs = random.Random(8), [], []
+    while len(pairs) < 200:
+        one = words_of(rng, 150).split()
+        other = [w if rng.random() > 0.12 else f"new{rng.random()}" for w in one]
+        batch = TextBatch([" ".join(x).encode() for x in (one, other)])
+        a, b = minhash.sketches(batch, batch.word_hashes(lower=True))
+        if 0.6 <= sum(x == y for x, y in zip(a, b, strict=True)) / len(a) < 0.66:
+            pairs.append((a, b))
+            rows += [(a,), (b,)]
+    frame = spark.createDataFrame(rows, "sketch binary").withColumn("id", minhash.sketch_id(F.col("sketch")))
+    ids = {bytes(r.sketch): r.id for r in frame.collect()}
+    group = {r.id: r.component for r in minhash.copy_groups(frame, 0.6, run_dir(spark, "test")).collect()}
+    joined = [group.get(ids[a], a) == group.get(ids[b], b) for a, b in pairs]
+    assert sum(joined) >= 0.9 * len(pairs) and len(set(group.values())) == sum(joined)
+
+
 def test_rules_on_an_empty_table(spark):
     assert line_frequency.clean(spark.createDataFrame([], DOCS)).collect() == []
 
