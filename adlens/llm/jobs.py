@@ -121,11 +121,10 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document, decode its ids again, and return checksums of both, to compare tokenizer versions."""
-    file = tokenizer_file(tokenizer, "word_bpe_49k.json")
-    encode, decode = word_bpe.encoder(spark, file), word_bpe.decoder(spark, file)
-    tokens = read_table(spark, base_dir, "documents").select("doc_id", encode(F.col("text")).alias("tokens"))
-    return tokens.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(decode(F.col("tokens")), 256).alias("decoded_sha256"))
+    docs = read_table(spark, base_dir, "documents")
+    found = word_bpe.tokenized(docs, tokenizer_file(tokenizer, "word_bpe_49k.json"), decode=True)
+    return found.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def text_failures(text: Column) -> dict[str, Column]:

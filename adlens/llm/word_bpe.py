@@ -23,12 +23,14 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-_REMEMBERED = 250_000  # stretches of text, and words
+_REMEMBERED = 400_000  # stretches of text, and words
 _TOGETHER = 1 << 20  # characters of text whose new words are encoded together
 _SIZES = (8, 16, 32, 64)  # leaves of the trees side by side; longer words have a tree of their own
 _SLICE = 4096  # words side by side
@@ -217,31 +219,42 @@ def _held(tokenizer_json: str) -> WordBpe:
     return WordBpe(tokenizer_json)
 
 
-def _batches(texts: list[str | None]) -> Iterator[list[str | None]]:
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Runs of rows with about ``_TOGETHER`` characters: the first row, and the texts. A null text is empty."""
+    held: list[str] = []
     start = size = 0
-    for i, t in enumerate(texts, 1):
-        size += len(t or "")
-        if size >= _TOGETHER or i == len(texts):
-            yield texts[start:i]
-            start, size = i, 0
+    for i, text in enumerate(texts):
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= _TOGETHER or i + 1 == len(texts):
+            yield start, held
+            held, start, size = [], i + 1, 0
 
 
-def encoder(spark: SparkSession, tokenizer_json: str) -> Callable[[Column], Column]:
-    """A function from a text column to its token ids, as little-endian unsigned 32-bit numbers. A null text is empty."""
-    file = spark.sparkContext.broadcast(tokenizer_json)
+def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """The id and ``tokens`` of each row: little-endian unsigned 32-bit ids. A null text is empty and has none.
 
-    @F.pandas_udf("binary")
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    ``decode`` adds ``decoded``, the tokens as text again; see ``decoder`` for tokens that are stored.
+    """
+    file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    id_type = docs.select(id_col).schema[0].dataType
+    schema = StructType([StructField("id", id_type), StructField("tokens", BinaryType())] + decode * [StructField("decoded", StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _held(file.value)
-        for part in parts:
-            out = [ids for texts in _batches(part.tolist()) for ids in bpe.encode([t or "" for t in texts])]
-            yield pd.Series(out, dtype=object)
+        for batch in batches:
+            for start, texts in _slices(batch.column(1)):
+                ids = bpe.encode(texts)
+                columns = [batch.column(0).slice(start, len(texts)), pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(pa.array(map(bpe.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 
-    return run
+    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def decoder(spark: SparkSession, tokenizer_json: str) -> Callable[[Column], Column]:
-    """A function from a column of token ids, as ``encoder`` gives them, to text. Null ids are none."""
+    """A function from a column of token ids, as ``tokenized`` gives them, to text. Null ids are none."""
     file = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("string")

@@ -37,13 +37,13 @@ def test_ids_and_text_equal_the_library(spark, tokenizer):
     rng = random.Random(5)
     long_word = "".join(rng.choice("etaoinshrdlu") for _ in range(20_000))
     texts = [None, "", long_word, "ab" * 5000, "x" * 65 + " " + "y" * 64, "word " * 50_000, *odd_strings(4000)]
-    encode, decode = word_bpe.encoder(spark, file), word_bpe.decoder(spark, file)
-    frame = spark.createDataFrame(list(enumerate(texts)), "row long, text string").withColumn("ids", encode(F.col("text")))
-    got = {r.row: r for r in frame.withColumn("back", decode(F.col("ids"))).select("row", "ids", "back").collect()}
+    frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "row long, text string, tokens string")
+    found = word_bpe.tokenized(frame, file, "row", decode=True)
+    got = {r.row: r for r in found.withColumn("again", word_bpe.decoder(spark, file)(F.col("tokens"))).collect()}
     for i, text in enumerate(texts):
         want = library.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(got[i].ids, "<u4").tolist() == want, repr(text)[:80]
-        assert got[i].back == library.decode(want, skip_special_tokens=False)
+        assert np.frombuffer(got[i].tokens, "<u4").tolist() == want, repr(text)[:80]
+        assert got[i].decoded == got[i].again == library.decode(want, skip_special_tokens=False)
 
 
 def test_bounded_memory_changes_no_ids(tokenizer, monkeypatch):
