@@ -33,6 +33,11 @@ def read_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(store)
 
 
+def on_days(days: list[str | None]) -> Column:
+    """Whether a row's ``day`` is one of ``days``, so that a scan skips the folders of all others."""
+    return F.col("day").isin([d for d in days if d is not None]) | (F.col("day").isNull() if None in days else F.lit(False))
+
+
 def rows_per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -68,8 +73,7 @@ def _stage(spark: SparkSession, store: str, schema: StructType, ids: Column, req
     touched = found.select("day", F.lit(0).cast("long").alias("rows")).distinct()
     days = [r["day"] for r in touched.collect()]
     if days:
-        inside = F.col("day").isin([d for d in days if d is not None]) | (F.col("day").isNull() if None in days else F.lit(False))
-        rows = read_store(spark, store, schema).where(inside).select("*", *place)
+        rows = read_store(spark, store, schema).where(on_days(days)).select("*", *place)
         kept = rows.join(found.select("_file", "_row"), ["_file", "_row"], "left_anti").select(*schema.fieldNames())
         kept.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/rows")
         touched = touched.unionByName(rows_per_day(read_store(spark, f"{staging}/rows", schema)))
