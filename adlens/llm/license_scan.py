@@ -9,6 +9,8 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def normal_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(kept), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def _any_word(words: list[str]) -> str:
+    """A pattern for a place where one of ``words`` stands, which tries only those with the right first letter."""
+    starts = groupby(sorted(words), key=lambda w: w[0])
+    return "(?:^| )(?:" + "|".join(f"{c}(?:{'|'.join(w[1:] for w in group)})" for c, group in starts) + ")(?= |$)"
+
+
 def _places(words: Column, keywords: list[str], lead: int) -> Column:
     """``at, keyword, before, around`` for each keyword in an array of words."""
     found = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("keyword"))),
@@ -76,7 +84,7 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, id_col:
     signatures = signatures or rules()
     keywords = sorted({r.keyword for r in signatures})
     words = normal_words(F.col(text_col))
-    gate = F.col("words").rlike(f"(?:^| )(?:{'|'.join(keywords)})(?= |$)")
+    gate = F.col("words").rlike(_any_word(keywords))
     count = F.when(F.col("words") == "", 0).otherwise(F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "))) + 1)
     # The array is a column of its own, as an expression inside the places would run again for each of them.
     gated = docs.select(F.col(id_col).alias("doc_id"), words.alias("words")).select(

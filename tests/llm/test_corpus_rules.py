@@ -171,6 +171,23 @@ def test_licenses(spark):
     assert len(license_rules.rules()) > 200
 
 
+def test_base_phrases_equal_a_plain_scan(spark):
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    rng = np.random.default_rng(5)
+    parts = [*phrases, "under", "the", "MIT", "License", "Apache", "version", "2", "CC", "by", "nc", "é", "20", "gnu", "licens\u0130"]
+    gaps = [" ", " ", "\n", ", ", "-", "_"]
+    texts = ["".join(rng.choice(parts) + rng.choice(gaps) for _ in range(n)) for n in rng.integers(0, 40, 300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:5]])), "doc_id long, text string")
+    got = {r.doc_id: r for r in license_scan.summary(license_scan.scan_licenses(docs)).collect()}
+    for i, text in enumerate([*texts, *texts[:5]]):
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        found = [(at, label) for p, label in phrases.items() for at in range(len(words)) if words[at:at + len(p.split())] == p.split()]
+        places = [at for at, _ in found]
+        assert tuple(got[i])[1:6] == (len(words), len(found), min(places, default=None), max(places, default=None),
+                                      ",".join(sorted({label for _, label in found})))
+
+
 def test_keyword_on_every_word_of_a_long_text(spark):
     """The work grows with the number of keywords, not with its square."""
     docs = spark.createDataFrame([(1, "under the mit license " * 40_000)], "doc_id long, text string")
@@ -187,9 +204,11 @@ def test_every_license_pattern_starts_at_its_keyword():
 def test_every_license_notice_is_found(spark):
     """One sentence for each notice rule, made from its pattern."""
     rows = []
-    for i, (label, _, _, pattern) in enumerate(license_rules.NOTICES):
+    notices = [(n[0], n[-1]) for n in [*license_rules.NOTICES, *license_rules.SENTENCES]]
+    for i, (label, pattern) in enumerate(notices):
         plain = re.sub(r"\(\?:\\S\+ \)\{7\}", "the name of the holder may not ", pattern.replace("(?:this )?\\S+ is", "this program is"))
-        plain = re.sub(r"\(\?:([^|)]*)[^)]*\)\??", r"\1", plain).replace("neighbou?ring", "neighbouring").replace("[sz]", "s")
+        plain = re.sub(r"\(\?:([^|)]*)[^)]*\)\??", r"\1", plain).replace("u?", "u").replace("e?", "e")
+        plain = plain.replace("[sz]", "s").replace("[cs]", "s")
         rows += [(100 * i + j, f"here {text} there", label) for j, text in enumerate(plain.split("|"))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
     found = {r.doc_id: r.labels.split(",") for r in license_scan.summary(license_scan.scan_licenses(docs)).collect()}
