@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.columns import free_names
-from adlens.llm.ordering import with_position
+from adlens.llm.ordering import with_position, with_total_before
 from adlens.workspace import cut_lineage, run_dir
 
 
@@ -63,23 +63,22 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(corners, start, deeper, lambda s: s["index"])
 
 
-def _cell_table(rows: DataFrame, column: str, bits: int) -> DataFrame:
+def _cell_table(rows: DataFrame, column: str, bits: int, total: int, folder: str) -> DataFrame:
     """Each value of ``column`` with its cell: values in order, cut where the rows before them pass equal shares.
 
-    One row per different value is sorted; a null is the first value.
+    ``total`` is the number of ``rows``; a null is the first value.
     """
-    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy(F.col(column).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.sum("n").over(before) - F.col("n") / 2
-    cell = F.floor(middle * (1 << bits) / F.sum("n").over(Window.partitionBy())).cast("int")
-    return counts.select(F.col(column).alias("value"), cell.alias("cell"))
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = with_total_before(counts, [F.col("value").asc_nulls_first()], "n", folder, "before")
+    middle = F.col("before") + F.col("n") / 2
+    return ordered.select("value", F.floor(middle * (1 << bits) / total).cast("int").alias("cell"))
 
 
-def curve_order(rows: DataFrame, dimensions: list[str], bits: int, folder: str, name: str) -> DataFrame:
-    """Adds ``name``: the Hilbert index of the row's cell over ``dimensions``."""
+def curve_order(rows: DataFrame, dimensions: list[str], bits: int, total: int, folder: str, name: str) -> DataFrame:
+    """Adds ``name``: the Hilbert index of the row's cell over ``dimensions``. ``total`` is the number of ``rows``."""
     cells = []
     for i, column in enumerate(dimensions):
-        table = cut_lineage(_cell_table(rows, column, bits), folder)
+        table = cut_lineage(_cell_table(rows, column, bits, total, folder), folder)
         rows = rows.join(table.select(F.col("value").alias(f"_v{i}"), F.col("cell").alias(f"_c{i}")),
                          F.col(column).eqNullSafe(F.col(f"_v{i}"))).drop(f"_v{i}")
         cells.append(F.col(f"_c{i}"))
@@ -90,21 +89,27 @@ def assign_shards(rows: DataFrame, dimensions: list[str], shards: int, ties: lis
     """Adds ``shard`` (from 0) and ``slot`` (the row's place in it, from 0) by position on the curve.
 
     Shards differ by at most one row. Rows of one cell are ordered by ``ties``, which
-    should tell rows apart. Nulls in ``dimensions`` form cells of their own.
+    should tell rows apart. Nulls in ``dimensions`` form cells of their own. Where ``rows``
+    have a column of such a name, it stays, and the new one gets an underscore at its end.
     """
     folder = run_dir(rows.sparkSession, "hilbert")
     stored = cut_lineage(rows, folder)
-    curve, position = free_names(rows, "curve", "position")
-    placed = with_position(curve_order(stored, dimensions, bits, folder, curve), [F.col(c) for c in (curve, *ties)], folder, position)
     total = max(1, stored.count())
+    shard, slot, curve, position = free_names(rows, "shard", "slot", "curve", "position")
+    ordered = curve_order(stored, dimensions, bits, total, folder, curve)
+    placed = with_position(ordered, [F.col(c) for c in (curve, *ties)], folder, position)
     # Whole-number division: row p goes to the shard that holds the p-th of ``total`` equal steps.
-    shard = F.expr(f"CAST({position} * {shards} DIV {total} AS INT)")
-    first = F.expr(f"(shard * {total} + {shards - 1}) DIV {shards}")
-    return placed.withColumn("shard", shard).withColumn("slot", F.col(position) - first).select(*rows.columns, "shard", "slot")
+    placed = placed.withColumn(shard, F.expr(f"CAST({position} * {shards} DIV {total} AS INT)"))
+    first = F.expr(f"({shard} * {total} + {shards - 1}) DIV {shards}")
+    return placed.withColumn(slot, F.col(position) - first).select(*rows.columns, shard, slot)
 
 
 def write_shards(docs: DataFrame, dimensions: list[str], shards: int, ties: list[str], path: str, files: int = 1) -> None:
-    """Write ``docs`` to new Parquet folders ``path/shard=N``, sorted along the curve so that file statistics are narrow."""
+    """Write ``docs`` to new Parquet folders ``path/shard=N``, sorted along the curve so that file statistics are narrow.
+
+    The folders' name follows ``assign_shards`` if ``docs`` have a column ``shard``.
+    """
     placed = assign_shards(docs, dimensions, shards, ties)
-    placed.repartitionByRange(shards * files, "shard", "slot").sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy(
-        "shard").parquet(path)
+    shard, slot = placed.columns[-2:]
+    ranged = placed.repartitionByRange(shards * files, shard, slot).sortWithinPartitions(shard, slot)
+    ranged.drop(slot).write.partitionBy(shard).parquet(path)

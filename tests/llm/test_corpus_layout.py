@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -135,6 +137,21 @@ def test_shards_are_equal_and_narrow(spark):
     assert hilbert.assign_shards(rows.limit(0), ["a"], 4, ["id"]).collect() == []
 
 
+def test_shard_files_can_be_skipped(spark, scratch):
+    """Filters on either column leave most files out by their statistics; a caller's own ``shard`` column stays."""
+    rows = spark.range(4000).select("id", (F.rand(1) * 100).cast("int").alias("a"), (F.rand(2) * 100).cast("int").alias("b"),
+                                    F.lit("mine").alias("shard"), F.lit(7).alias("SLOT"))
+    hilbert.write_shards(rows, ["a", "b"], 16, ["id"], f"{scratch}/out")
+    back = spark.read.parquet(f"{scratch}/out")
+    columns = ["id", "a", "b", "shard", "SLOT"]
+    assert sorted(map(tuple, back.select(columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert back.select("shard_").distinct().count() == 16
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{scratch}/out/shard_=*/*.parquet")]
+    for column in (1, 2):
+        stats = [m.row_group(g).column(column).statistics for m in files for g in range(m.num_row_groups)]
+        assert sum(s.min <= 10 <= s.max for s in stats) <= len(stats) / 2
+
+
 def test_archives_round_trip(spark):
     tricky = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" * 40
     pages = [(1, "http://a/\r\nX: y", tricky), (2, None, None), (3, "u", "é" * 60_000), (4, "u", tricky), (5, "u", "short"),
