@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3,
     vertices = cut_lineage(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), folder)
     links = close_links(vertices.select("print"), distance, spare, large_block, folder)
     labels = connected_components(links).withColumnRenamed("id", "print").join(vertices, "print")
-    names = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the fingerprints of a very large group can be split in the join.
+    names = cut_lineage(labels.groupBy("component").agg(F.min("first_id").alias("component_id")), folder)
     linked = labels.select("print", "component").join(names, "component").select("print", "component_id")
     groups = cut_lineage(
         vertices.join(linked, "print", "left")
