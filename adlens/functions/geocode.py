@@ -21,7 +21,7 @@ def parse_body(body: Column | str) -> Column:
     The parser stops after the first document, so the text is parsed as the first
     of two array items: only if the other item is still the last one was the text
     complete. A document that repeats a key is refused unless the session sets
-    ``spark.sql.variant.allowDuplicateKeys``.
+    ``spark.sql.variant.allowDuplicateKeys``, as the readers of ``sources.geocode`` do.
     """
     body = F.col(body) if isinstance(body, str) else body
     pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))), "$", "array<variant>")

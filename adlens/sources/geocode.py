@@ -1,26 +1,55 @@
-"""Reverse-geocoder responses: parse once, then read status, areas and POIs."""
+"""Reverse-geocoder responses: status, business areas and POIs.
+
+Each reader parses the bodies once and stores what it found in the shared folder. The
+session settings of that moment apply, so that a body may repeat a key: it is
+well-formed JSON, though Spark's parser refuses it by default.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions import geocode as G
+from adlens.workspace import cut_lineage, run_dir
+
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Of a repeated key the last value counts. Expressions must be built and run within the block."""
+    before = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_KEYS, before)
 
 
 def parsed_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
-    """Adds ``doc`` (variant, NULL when unparsable), ``parsed`` and ``status``."""
-    return (
-        responses.withColumn("doc", G.parse_body(body_col))
-        .withColumn("parsed", F.col("doc").isNotNull())
-        .withColumn("status", G.status_code("doc"))
-    )
+    """The responses with ``parsed, succeeded, status, areas`` in place of their body.
+
+    ``succeeded`` is true if the status is 1; ``areas`` are the business-area names in document order.
+    """
+    spark = responses.sparkSession
+    with _repeated_keys_allowed(spark):
+        docs = responses.withColumn("doc", G.parse_body(body_col)).drop(body_col)
+        docs = docs.withColumn("status", G.status_code("doc"))
+        found = docs.withColumns({
+            "parsed": F.col("doc").isNotNull(),
+            "succeeded": G.status_is_one("doc"),
+            "areas": G.business_area_names("doc", "status"),
+        })
+        return cut_lineage(found.drop("doc"), run_dir(spark, "geocode"))
 
 
 def business_areas(responses: DataFrame) -> DataFrame:
-    """Adds ``areas``: the business-area names of each response, in document order."""
-    p = parsed_responses(responses)
-    return p.withColumn("areas", G.business_area_names("doc", "status")).drop("doc", "parsed", "status")
+    """The responses with ``areas``, the names of their business areas, in place of their body."""
+    return parsed_responses(responses).drop("parsed", "succeeded", "status")
 
 
 def poi_rows(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -29,15 +58,19 @@ def poi_rows(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Non-object items (bare numbers, arrays) are skipped; ``pos`` is the item's
     index in the array.
     """
-    keep = keep or ["response_id"]
-    p = responses.select(*keep, G.parse_body("body").alias("doc")).where(G.status_is_one("doc"))
-    items = p.select(*keep, F.posexplode(G.poi_items("doc")).alias("pos", "item"))
-    return items.where(G.is_object(F.col("item"))).select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        G.poi_business_area(F.col("item")).alias("businessarea"),
-        G.poi_type(F.col("item")).alias("type"),
-    )
+    spark, keep = responses.sparkSession, keep or ["response_id"]
+    with _repeated_keys_allowed(spark):
+        docs = responses.select(*keep, G.parse_body("body").alias("doc"))
+        pois = docs.select(*keep, F.when(G.status_is_one("doc"), G.poi_items("doc")).alias("pois"))
+        # An outer explode keeps Spark from testing the array's size first, which would parse each body twice.
+        items = pois.select(*keep, F.posexplode_outer("pois").alias("pos", "item"))
+        rows = items.where(G.is_object(F.col("item"))).select(
+            *keep,
+            F.col("pos").cast("int").alias("pos"),
+            G.poi_business_area(F.col("item")).alias("businessarea"),
+            G.poi_type(F.col("item")).alias("type"),
+        )
+        return cut_lineage(rows, run_dir(spark, "pois"))
 
 
 def read_geocode_text(spark: SparkSession, path: str) -> DataFrame:

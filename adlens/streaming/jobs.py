@@ -106,12 +106,20 @@ FIRST_LINES_SCHEMA = "line string, first_line_no long"
 
 
 def first_lines_stream(lines: DataFrame) -> DataFrame:
-    """Per distinct line text the smallest line number seen so far (the seen texts are the state)."""
-    return lines.groupBy("line").agg(F.min("line_no").alias("first_line_no"))
+    """Each distinct line text, once, with its smallest line number (the seen texts are the state).
+
+    All rows of a micro-batch have the same current time, also when the batch is replayed. A text
+    passes if its smallest line number came with this batch: when it is new, or when a line that
+    was sent earlier arrives late and corrects the number.
+    """
+    first = lines.withColumn("batch_time", F.current_timestamp()).groupBy("line").agg(
+        F.min("line_no").alias("first_line_no"), F.min_by("batch_time", "line_no").alias("came")
+    )
+    return first.where(F.col("came") == F.current_timestamp()).select("line", "first_line_no")
 
 
 def run_dedup_lines(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every available line; each batch publishes the texts it first saw or re-saw."""
+    """Process every available line; each batch publishes the texts it saw first."""
     stream = first_lines_stream(read_log_lines_stream(spark, source, max_files_per_trigger))
     run_available(stream, "update", batch_writer(f"{out_dir}/updates"), f"{out_dir}/checkpoint")
 

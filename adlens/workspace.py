@@ -38,7 +38,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Used where a result is both published and returned, so it is computed once.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # a known schema saves a job that infers it
 
 
 def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def cut_lineage(df: DataFrame, folder: str) -> DataFrame:
     """
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _hadoop_path(spark: SparkSession, path: str):

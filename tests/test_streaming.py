@@ -71,6 +71,19 @@ def test_dedup_stream_keeps_first_arrival(spark, feed, scratch):
     assert _rows(jobs.published_first_lines(spark, out)) == _rows(want)
 
 
+def test_each_line_text_is_published_once(spark, data_root, scratch):
+    """Lines that come in order, then all of them again, with a restart in between."""
+    lines = read_table(spark, f"{data_root}/sf0.001", "log_lines")
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "dedup")
+    cut = lines.agg(F.expr("percentile(line_no, 0.5)")).first()[0]
+    again = lines.withColumn("line_no", F.col("line_no") + 10_000_000)
+    for part in (lines.where(F.col("line_no") <= cut), lines.where(F.col("line_no") > cut), again):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_dedup_lines(spark, landing, out)
+    want = first_deliveries(lines).select("first_line_no", "line")
+    assert _rows(spark.read.parquet(f"{out}/updates").select("first_line_no", "line")) == _rows(want)
+
+
 def test_user_profile_stream_equals_batch(spark, data_root, feed, scratch):
     lines, landing = feed
     base = f"{data_root}/sf0.001"

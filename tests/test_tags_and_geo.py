@@ -121,6 +121,7 @@ GEOCODE_BODIES = [
     '{"status":"0","regeocode":{"pois":[{"businessarea":"Lost","type":"lost"}]}}',
     '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"X"}',
     '{"status":"01","regeocode":{"addressComponent":{"businessAreas":[{"id":1},{"name":5},{"name":"Y"}]}}}',
+    '{"status":"0","status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"Z","name":"Twice"}]}}}',
 ]
 
 
@@ -132,9 +133,9 @@ def _responses(spark):
 def test_business_areas_and_status(spark):
     resp = _responses(spark)
     areas = {r.response_id: r.areas for r in business_areas(resp).collect()}
-    assert areas == {0: ["North", "Dock,Side"], 1: [], 2: [], 3: [], 4: ["Y"]}
+    assert areas == {0: ["North", "Dock,Side"], 1: [], 2: [], 3: [], 4: ["Y"], 5: ["Twice"]}
     st = {r.response_id: (r.parsed, r.status) for r in parsed_responses(resp).collect()}
-    assert st == {0: (True, 1), 1: (True, 1), 2: (True, 0), 3: (False, None), 4: (True, 1)}
+    assert st == {0: (True, 1), 1: (True, 1), 2: (True, 0), 3: (False, None), 4: (True, 1), 5: (True, 1)}
 
 
 def test_poi_rows_skip_non_objects_and_failed_responses(spark):
