@@ -68,14 +68,59 @@ def test_language_network_equals_plain_loops():
             weight[at] += step
 
 
+def test_quality_network_equals_plain_loops():
+    """Scores by the definition of gated attention, and gradients by small differences of the loss."""
+    texts = [b"good plain words " * 50, b"bad *** words", b"", b"one passage of text " * 16]
+    model = mil_quality.fit(texts[:2], np.array([1, 0]), steps=3)
+    for name, w in model.weights.items():
+        model.weights[name] = w.astype(np.float64)
+    w, (x, first), y = model.weights, mil_quality.passages(texts), np.array([1, 0, 1, 0])
+    assert np.diff(first).tolist() == [3, 1, 1, 1]
+    squash = lambda v: 1 / (1 + np.exp(-v))
+
+    def score(passages):
+        hidden = [np.tanh(p @ w["encode"] + w["shift"]) for p in passages]
+        pull = [np.exp((np.tanh(h @ w["value"]) * squash(h @ w["gate"])) @ w["attend"]) for h in hidden]
+        mean = sum(h * a for h, a in zip(hidden, pull, strict=True)) / sum(pull)
+        return squash(mean @ w["score"] + w["bias"][0])
+
+    assert np.allclose(model.predict(texts), [score(x[a:b]) for a, b in zip(first, first[1:], strict=False)])
+
+    def loss():
+        p = model._forward(x, first)["p"]
+        return -np.where(y == 1, np.log(p), np.log(1 - p)).mean()
+
+    rng = np.random.default_rng(1)
+    for name, gradient in model._gradients(x, first, y).items():
+        for at in rng.choice(np.flatnonzero(gradient), 5):
+            weight, step = w[name].reshape(-1), 1e-6
+            weight[at] += step
+            up = loss()
+            weight[at] -= 2 * step
+            assert (up - loss()) / (2 * step) == pytest.approx(gradient.reshape(-1)[at], rel=1e-3, abs=1e-7), name
+            weight[at] += step
+
+
+def test_jobs_on_empty_tables(spark, data_root, scratch):
+    for name in ("documents", "labels", "pages", "embeddings"):
+        read_table(spark, f"{data_root}/sf0.001", name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.document_quality, jobs.source_mix, jobs.nearest_vectors, jobs.document_language, jobs.document_shards,
+                jobs.quality_rules, jobs.page_archives, jobs.license_mentions, jobs.training_sequences,
+                jobs.near_duplicate_groups, jobs.token_round_trip, corpus_pipeline.run):
+        assert job(spark, scratch).collect() == [], job.__name__
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_pipeline_stages(spark, data_root, sf):
     base = f"{data_root}/{sf}"
-    docs = read_table(spark, base, "documents")
+    # The added columns have names that the stages use themselves.
+    own = ("quality_score", "copies", "group", "version", "component_id", "piece", "row", "tokens", "size")
+    docs = read_table(spark, base, "documents").withColumns({c: F.lit("own") for c in own})
     columns, count = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = spark.createDataFrame(stage(spark, docs, base).toPandas().astype(object).where(lambda x: x.notna(), None), docs.schema)
         assert docs.columns == columns and 0 < docs.count() < 2 * count, name
+        assert docs.select(*own).distinct().collect() == [("own",) * len(own)], name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, base)
     assert packed.where("piece = 0").count() == docs.count()
     # The sequences hold every text: cut at the end token and decoded, they give the documents back.

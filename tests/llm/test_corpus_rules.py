@@ -120,6 +120,26 @@ def test_fingerprints_and_groups(spark):
     assert simhash.drop_near_duplicates(odd_docs(spark)).where("doc_id = 3").count() == 1
 
 
+def test_group_names_equal_all_comparisons(spark):
+    """Long texts with up to a few words changed, so that some copies are linked only through others."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(400)]
+        for _ in range(8):
+            words[rng.randrange(400)] = "changed"
+            texts.append(" ".join(words))
+    texts += ["", None, "A b", "a B"]
+    rng.shuffle(texts)
+    prints = [slow_fingerprint(t) for t in texts]
+    name = list(range(len(texts)))
+    for _ in texts:  # the smallest id spreads by one link at a time
+        name = [min(name[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+    got = simhash.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(name))
+    assert 12 < len(set(name)) < len(texts)
+
+
 @pytest.mark.parametrize("large_block", [1000, 1])
 def test_links_connect_all_close_prints(spark, large_block):
     """A chain of close prints and a dense cluster; with tiny blocks every link comes from midpoints."""
