@@ -16,6 +16,11 @@ FUNNEL_COUNTS = ["raw_requests", "valid_requests", "ad_requests", "impressions",
 FUNNEL_MONEY = ["spend", "cost"]
 FUNNEL_METRICS = FUNNEL_COUNTS + FUNNEL_MONEY
 
+# The log columns that the live metrics read.
+FUNNEL_INPUTS = [
+    "requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "adpayment",
+]
+
 # Output order of the alternative counts.
 SQL_FUNNEL_COUNTS = [
     "raw_requests", "valid_requests", "ad_requests", "impressions", "clicks", "bids", "wins", "billed_wins",

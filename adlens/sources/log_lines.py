@@ -9,6 +9,8 @@ verbatim (an empty field stays ``""``, never NULL).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,12 @@ def split_fields(line: Column | str) -> Column:
     return split_dropping_trailing(line, ",", ",")
 
 
-def typed_columns(fields: Column) -> list[Column]:
-    """The 85 named, typed columns read from a field array, position by position."""
+def typed_columns(fields: Column, names: Collection[str] | None = None) -> list[Column]:
+    """The 85 named, typed columns read from a field array, position by position, or only those in ``names``."""
     out = []
     for i, (name, typ) in enumerate(AD_LOG_FIELDS):
+        if names is not None and name not in names:
+            continue
         raw = F.get(fields, i)
         if typ == "int":
             c = java_int(raw)
@@ -38,14 +42,18 @@ def typed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def ingest_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def ingest_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None,
+                 names: Collection[str] | None = None) -> DataFrame:
     """Typed ad-log rows from raw lines with at least 85 fields; extra fields are ignored.
 
-    ``keep`` names columns of ``lines`` to carry along (for example ``line_no``).
+    ``keep`` names columns of ``lines`` to carry along (for example ``line_no``). ``names`` limits the
+    typed columns to those that a job reads: a stream plans its query anew in every batch, and
+    planning all 85 takes longer than reading a small batch.
     """
     keep = keep or []
-    fields = lines.select(*keep, split_fields(line_col).alias("_fields"))
-    return fields.where(F.size("_fields") >= MIN_FIELDS).select(*keep, *typed_columns(F.col("_fields")))
+    # Filters on typed columns stay above a generator. Below it, each use of a column would split the line again.
+    fields = lines.select(*keep, F.explode_outer(F.array(split_fields(line_col))).alias("_fields"))
+    return fields.where(F.size("_fields") >= MIN_FIELDS).select(*keep, *typed_columns(F.col("_fields"), names))
 
 
 def line_rejects(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import NO_ID_KEY, primary_user_key
+from adlens.functions.ids import ID_COLUMNS, NO_ID_KEY, primary_user_key
 from adlens.functions.schema import AD_LOG_COLUMNS, LOG_LINE_SCHEMA
 from adlens.functions.time import hour_start, utc_wall_clock, wall_clock, wall_clock_instant
 from adlens.sources.log_lines import ingest_lines, read_log_lines_stream
@@ -23,10 +23,12 @@ from adlens.workspace import finished_parts
 ALLOWANCE_HOURS = 48
 
 
-def _typed(lines: DataFrame) -> DataFrame:
-    """Typed rows with ``line_no``, ``received_at``, a ``digest`` of the line's text, and ``time``, the request time read as UTC."""
+def _typed(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The typed columns ``requestdate`` and ``names`` with ``line_no``, ``received_at``, a ``digest`` of the line's text, and
+    ``time``, the request time read as UTC."""
     marked = lines.select("line_no", "received_at", "line", F.unhex(F.sha2("line", 256)).alias("digest"))
-    return ingest_lines(marked, keep=["line_no", "received_at", "digest"]).withColumn("time", wall_clock_instant("requestdate"))
+    rows = ingest_lines(marked, keep=["line_no", "received_at", "digest"], names=["requestdate", *names])
+    return rows.withColumn("time", wall_clock_instant("requestdate"))
 
 
 def _is_on_time(hours: int) -> Column:
@@ -45,7 +47,7 @@ def _published(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def run_late_lines(spark: SparkSession, source: str, out_dir: str, hours: int = ALLOWANCE_HOURS,
                    max_files_per_trigger: int | None = None) -> None:
     """Publish ``line_no, received_at, requestdate`` of new lines that are not on time, or have no readable time."""
-    late = _typed(read_log_lines_stream(spark, source, max_files_per_trigger)).where(~_is_on_time(hours))
+    late = _typed(read_log_lines_stream(spark, source, max_files_per_trigger), []).where(~_is_on_time(hours))
     run_available(late.select("line_no", "received_at", "requestdate"), "append", batch_writer(f"{out_dir}/late"), f"{out_dir}/late_checkpoint")
 
 
@@ -66,7 +68,8 @@ def run_click_through(spark: SparkSession, source: str, out_dir: str, hours: int
     """
 
     def events(mode: int) -> DataFrame:
-        rows = _typed(read_log_lines_stream(spark, source, max_files_per_trigger)).where(_is_on_time(hours))
+        names = ["requestmode", "iseffective", "adorderid", "sessionid"]
+        rows = _typed(read_log_lines_stream(spark, source, max_files_per_trigger), names).where(_is_on_time(hours))
         return rows.where((F.col("requestmode") == mode) & (F.col("iseffective") == 1))
 
     def impressions() -> DataFrame:
@@ -98,7 +101,8 @@ _VISIT_SCHEMA = "user_key string, started_at timestamp_ntz, ended_at timestamp_n
 def run_user_visits(spark: SparkSession, source: str, out_dir: str, hours: int = ALLOWANCE_HOURS, pause_minutes: int = 30,
                     max_files_per_trigger: int | None = None) -> None:
     """Publish each visit once no line on time can change it any more. A pause of ``pause_minutes`` starts a new visit."""
-    rows = _typed(read_log_lines_stream(spark, source, max_files_per_trigger)).where(_is_on_time(hours)).select(
+    names = ["requestmode", "iseffective", *[c for c, _ in ID_COLUMNS]]
+    rows = _typed(read_log_lines_stream(spark, source, max_files_per_trigger), names).where(_is_on_time(hours)).select(
         "digest", "time", primary_user_key().alias("user_key"), ((F.col("requestmode") == 3) & (F.col("iseffective") == 1)).alias("is_click"))
     once = rows.withWatermark("time", _watermark(hours)).dropDuplicates(["digest", "time"])
     # Naming the time keeps this filter behind the watermark, which rows without a user move on too.

@@ -111,3 +111,10 @@ def test_wall_clock_is_strict(spark):
     vals = ["2026-03-01 10:11:12", "2026/03/01 10:11:12", "", None, "2026-02-30 00:00:00", "2026-03-01 10:11"]
     df = spark.createDataFrame([(v,) for v in vals], "s string").select(wall_clock("s").alias("t"))
     assert [r.t for r in df.collect()] == [dt.datetime(2026, 3, 1, 10, 11, 12), None, None, None, None, None]
+
+
+def test_filters_on_typed_columns_split_each_line_once(spark):
+    rows = ingest_lines(spark.createDataFrame([("a,b",)], "line string"), names=["requestmode", "iseffective"])
+    assert rows.columns == [c for c in AD_LOG_COLUMNS if c in ("requestmode", "iseffective")]
+    plan = rows.where("requestmode = 2 AND iseffective = 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
