@@ -51,7 +51,7 @@ def test_only_days_with_requested_ids_are_rewritten(spark, store, scratch):
     erase(spark, store, ["IM3", "IM3", "IM4", "nobody", "IM1 ", None], f"{scratch}/a")
     assert stored(spark, store) == Counter(r for r in ROWS if r not in (ROWS[2], ROWS[4]))
     after = files(store)
-    assert {f: h for f, h in before.items() if "d2" in f or "d3" in f}.items() <= after.items()
+    assert {f: h for f, h in before.items() if "day=d2/" in f or "day=d3/" in f}.items() <= after.items()
     erase(spark, store, ["IM3", "IM4"], f"{scratch}/b")
     assert files(store) == after
     erase(spark, store, [], f"{scratch}/c")
