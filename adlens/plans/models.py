@@ -12,7 +12,7 @@ optimizer reads them on every iteration.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -60,10 +60,12 @@ def click_model_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipelin
 def click_propensity_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted click chance ``p_click`` for every held-out impression (``sessionid, p_click``)."""
     # Fitting passes over the examples many times; they are built once and stored.
-    examples = cut_lineage(impression_examples(read_table(spark, base_dir, "ad_events")),
-                           run_dir(spark, "click_propensity_model"))
+    folder = run_dir(spark, "click_propensity_model")
+    examples = cut_lineage(impression_examples(read_table(spark, base_dir, "ad_events")), folder)
     train = examples.where(~is_holdout())
     holdout = examples.where(is_holdout())
-    model = click_model_pipeline().fit(train)
-    scored = model.transform(holdout)
+    # A fitted model holds its training summary and with it the session, which can't be sent to tasks once the
+    # session has observed a metric. The stored model has no summary.
+    click_model_pipeline().fit(train).write().save(f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(holdout)
     return scored.select("sessionid", vector_to_array("probability")[1].alias("p_click"))
