@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from adlens.functions.time import wall_clock
 from adlens.operators.profiles import profile_pairs
-from adlens.workspace import path_exists
+from adlens.workspace import path_exists, write_by_day
 
 
 def log_day() -> Column:
@@ -53,29 +53,42 @@ def erase(spark: SparkSession, store: str, schema: StructType, ids: Column, requ
     if not days:
         return
     kept = read_store(spark, f"{staging}/rows", schema)
-    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
+    write_by_day(kept, store, "overwrite", partitionOverwriteMode="dynamic")
     # A dynamic overwrite only replaces days that it has rows for; nothing is left of these.
     for day in [r["day"] for r in days if not r["rows"]]:
         folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
         kept.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/day={folder}")
 
 
+def _is_set(bits: str, position: str) -> Column:
+    """Whether a bitmap of ``bitmap_construct_agg`` holds the bit at ``position``."""
+    byte = F.substring(bits, F.floor(F.col(position) / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col(position) % 8).cast("int")) == 1
+
+
 def _stage(spark: SparkSession, store: str, schema: StructType, ids: Column, requests: DataFrame, staging: str) -> None:
     """Store the requests' effect: the rows that stay of each day they touch, and how many these are."""
-    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    number = F.col("_metadata.row_index") + 1
+    bucket, bit = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    place = [F.col("_metadata.file_path").alias("_file"), bucket.alias("_bucket"), bit.alias("_bit")]
     wanted = requests.where("id IS NOT NULL").select("id").distinct()
     wanted.write.mode("overwrite").parquet(f"{staging}/ids")
     # One row for each id that a row holds; a stored table of ids is broadcast only while it is small.
     held = read_store(spark, store, schema).select("day", *place, F.explode(ids).alias("id"))
     found = held.join(spark.read.schema("id string").parquet(f"{staging}/ids"), "id", "left_semi")
-    found.select("day", "_file", "_row").distinct().write.mode("overwrite").parquet(f"{staging}/found")
-    found = spark.read.schema("day string, _file string, _row long").parquet(f"{staging}/found")
+    found.select("day", "_file", "_bucket", "_bit").write.mode("overwrite").parquet(f"{staging}/found")
+    found = spark.read.schema("day string, _file string, _bucket long, _bit long").parquet(f"{staging}/found")
     touched = found.select("day", F.lit(0).cast("long").alias("rows")).distinct()
     days = [r["day"] for r in touched.collect()]
     if days:
+        # A bitmap takes one bit for each stored row, so it can go to every task and whole rows are never shuffled.
+        bits = found.repartition("_file", "_bucket").groupBy("_file", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+        bits.toDF("_gone_file", "_gone_bucket", "_bits").write.mode("overwrite").parquet(f"{staging}/bits")
+        gone = spark.read.schema("_gone_file string, _gone_bucket long, _bits binary").parquet(f"{staging}/bits")
         rows = read_store(spark, store, schema).where(on_days(days)).select("*", *place)
-        kept = rows.join(found.select("_file", "_row"), ["_file", "_row"], "left_anti").select(*schema.fieldNames())
-        kept.write.mode("overwrite").partitionBy("day").parquet(f"{staging}/rows")
+        here = (F.col("_file") == F.col("_gone_file")) & (F.col("_bucket") == F.col("_gone_bucket"))
+        kept = rows.join(F.broadcast(gone), here & _is_set("_bits", "_bit"), "left_anti")
+        write_by_day(kept.select(*schema.fieldNames()), f"{staging}/rows", "overwrite")
         touched = touched.unionByName(rows_per_day(read_store(spark, f"{staging}/rows", schema)))
     touched.groupBy("day").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(f"{staging}/days")
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from adlens.functions.ids import all_user_ids
 from adlens.functions.schema import AD_LOG_SCHEMA
 from adlens.operators import erasure as E
-from adlens.workspace import cut_lineage, read_table, run_dir
+from adlens.workspace import cut_lineage, read_table, run_dir, write_by_day
 
 LOG_SCHEMA = StructType([*AD_LOG_SCHEMA.fields, StructField("day", StringType())])
 PROFILE_SCHEMA = StructType([StructField(c, StringType()) for c in ("user_key", "tags", "day")])
@@ -28,7 +28,7 @@ def store_tables(spark: SparkSession, base_dir: str, folder: str) -> dict[str, D
     tables = {"ad_events": log.withColumn("day", E.log_day()), "profile_store": read_table(spark, base_dir, "profile_store")}
     counts = {}
     for name, (path, schema, _) in stores(folder).items():
-        tables[name].select(*schema.fieldNames()).write.partitionBy("day").parquet(path)
+        write_by_day(tables[name].select(*schema.fieldNames()), path)
         counts[name] = cut_lineage(E.rows_per_day(E.read_store(spark, path, schema)), f"{folder}/counts")
     return counts
 

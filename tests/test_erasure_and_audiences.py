@@ -143,3 +143,21 @@ def test_folding_in_day_by_day_equals_one_run(spark, data_root):
         assert {r.id: r.previous for r in rows if r.previous} == before
         assert {(r.id, r.component) for r in rows} == {tuple(r) for r in identity.identity_labels(used).select("id", "component").collect()}
         labels = folded.select("id", "component")
+
+
+def test_rows_that_stay_are_not_shuffled(spark, scratch):
+    """A stored file stays one file, in its order, wherever the erased rows stand in it."""
+    store, n, gone = f"{scratch}/large", 70_000, {0, 1, 7, 32_766, 32_767, 32_768, 65_535, 65_536, 69_999}
+    rows = spark.range(0, n, 1, 1).selectExpr("concat('IM', id) AS user_key", "'(K,1)' AS tags", "'d1' AS day")
+    rows.write.partitionBy("day").parquet(store)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        erase(spark, store, [f"IM{i}" for i in gone], f"{scratch}/a")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(files(store)) == 1
+    assert [r.user_key for r in erasure.read_store(spark, store, STORE).collect()] == [f"IM{i}" for i in range(n) if i not in gone]
