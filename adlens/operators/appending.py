@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from adlens.functions.hashes import row_hashes
 from adlens.operators.erasure import on_days, read_store, rows_per_day
-from adlens.workspace import cut_lineage
+from adlens.workspace import cut_lineage, write_by_day
 
 
 def append_new(spark: SparkSession, store: str, schema: StructType, rows: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def append_new(spark: SparkSession, store: str, schema: StructType, rows: DataFr
     judged = cut_lineage(hashed.join(held.withColumn("_held", F.lit(True)), ["_first", "_second"], "left"), folder)
     # Ranges of days keep the number of new files near the number of days, and still split a large day.
     new = judged.where("_held IS NULL").repartitionByRange("day", "_first")
-    new.select(*names).write.mode("append").partitionBy("day").parquet(store)
+    write_by_day(new.select(*names), store, "append")
     added = F.when(F.col("_held").isNull(), 1).otherwise(0).cast("long")
     none = F.lit(0).cast("long")
     counts = before.select("day", F.col("rows").alias("stored"), none.alias("added"), none.alias("skipped")).unionByName(

@@ -12,7 +12,7 @@ from adlens.plans.audits import INGEST_LOG_LINES_SQL
 from adlens.plans.erasure import LOG_SCHEMA
 from adlens.plans.sql import wall_clock_sql
 from adlens.sources.log_lines import ingest_lines
-from adlens.workspace import read_table, run_dir
+from adlens.workspace import read_table, run_dir, write_by_day
 
 
 def append_feed_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def append_feed_to_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = run_dir(spark, "append_feed_to_log")
     log = read_table(spark, base_dir, "ad_events").select(*AD_LOG_COLUMNS).withColumn("day", log_day())
-    log.write.partitionBy("day").parquet(f"{folder}/ad_log")
+    write_by_day(log, f"{folder}/ad_log")
     feed = ingest_lines(read_table(spark, base_dir, "log_lines")).withColumn("day", log_day())
     counts = append_new(spark, f"{folder}/ad_log", LOG_SCHEMA, feed, f"{folder}/steps")
     return counts.withColumn("day", F.col("day").cast("date"))

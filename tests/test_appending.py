@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from adlens import workspace
 from adlens.operators.appending import append_new
 from adlens.operators.erasure import read_store
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -54,3 +55,14 @@ def test_nothing_to_add_and_nothing_stored(spark, scratch):
     none.write.partitionBy("day").parquet(store)
     assert append_new(spark, store, SCHEMA, none, f"{scratch}/a").count() == 0
     assert [tuple(r) for r in append_new(spark, store, SCHEMA, spark.createDataFrame(FEED[:1], SCHEMA), f"{scratch}/b").collect()] == [("d1", 0, 1, 0)]
+
+
+def test_rows_are_written_by_day_without_sorting(spark, scratch, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, days = spark.conf.get(name), [f"d{i % 5}" for i in range(50)]
+    feed = spark.createDataFrame([(str(i), 1.0, d) for i, d in enumerate(days)], SCHEMA).coalesce(1)
+    for open_days in (2, 5):  # rows of further days are sorted
+        monkeypatch.setattr(workspace, "OPEN_DAYS", open_days)
+        workspace.write_by_day(feed, f"{scratch}/{open_days}")
+        assert rows(spark, f"{scratch}/{open_days}") == Counter(map(repr, map(tuple, feed.collect())))
+    assert spark.conf.get(name) == before
