@@ -149,21 +149,26 @@ def component_size_histogram(log: DataFrame, labels: DataFrame) -> DataFrame:
 def shared_id_hubs(log: DataFrame, k: int = 50) -> DataFrame:
     """Ids that share a row with more than ``k`` distinct other ids, with partner and row counts.
 
+    An id has at most as many partners as its rows have other ids. Only ids for which
+    that sum exceeds ``k`` are paired, so the pairs of ordinary ids are never shuffled.
     Pairs are formed within a row only (at most 15 ids, so at most 210 pairs per
     row) and made distinct before counting, so a placeholder id that touches
     millions of others is counted by a partial aggregation, never collected.
     """
     rows = log.select(F.array_distinct(all_user_ids()).alias("ids")).where(F.size("ids") > 0)
-    rows_per_id = rows.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    held = rows.select(F.explode("ids").alias("id"), (F.size("ids") - 1).alias("others"))
+    sums = held.groupBy("id").agg(F.count(F.lit(1)).alias("rows"), F.sum("others").alias("others"))
+    likely = stored_lookup(sums.where(F.col("others") > k).select("id", "rows"))
     pairs = (
         rows.where(F.size("ids") > 1)
         .select(F.explode("ids").alias("id"), "ids")
+        .join(likely.select("id"), "id", "left_semi")
         .select("id", F.explode("ids").alias("other"))
         .where(F.col("id") != F.col("other"))
         .distinct()
     )
     partners = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("partners")).where(F.col("partners") > k)
-    return partners.join(rows_per_id, "id").select("id", "partners", "rows")
+    return partners.join(likely, "id").select("id", "partners", "rows")
 
 
 def placeholder_merges(log: DataFrame, k: int = 50, work_dir: str | None = None) -> DataFrame:
@@ -172,18 +177,20 @@ def placeholder_merges(log: DataFrame, k: int = 50, work_dir: str | None = None)
     Components are computed twice: over all ids, and over the ids left after
     dropping the hubs from every row. A person whose non-hub ids land in more
     than one component without the hubs was held together only through them.
-    Rows are numbered once and stored, so the per-row regrouping after the hub
-    filter is a bounded aggregation (at most 15 ids per row) on a stable key.
+    Rows with the same ids give the same links, so each different list of ids is
+    numbered once and stored. The regrouping after the hub filter is then a bounded
+    aggregation (at most 15 ids per list) on a stable key.
     Returns ``component, size, parts, hubs``.
     """
     spark = log.sparkSession
     folder = work_dir or run_dir(spark, "placeholder_merges")
     hubs = cut_lineage(shared_id_hubs(log, k).select("id"), folder)
-    numbered = cut_lineage(rows_with_ids(log, []).select(F.monotonically_increasing_id().alias("row"), "ids"), folder)
+    lists = rows_with_ids(log, []).select("ids").distinct()
+    numbered = cut_lineage(lists.select(F.monotonically_increasing_id().alias("row"), "ids"), folder)
     exploded = numbered.select("row", F.posexplode("ids").alias("pos", "id"))
     kept = exploded.join(hubs, "id", "left_anti")
-    firsts = kept.groupBy("row").agg(F.min_by("id", "pos").alias("first_id"))
-    edges = kept.join(firsts, "row").select(F.col("first_id").alias("src"), F.col("id").alias("dst")).distinct()
+    left = kept.groupBy("row").agg(F.min_by("id", "pos").alias("first_id"), F.collect_set("id").alias("ids"))
+    edges = left.select(F.col("first_id").alias("src"), F.explode("ids").alias("dst")).distinct()
     without = connected_components(edges).withColumnRenamed("component", "part")
     with_hubs = identity_labels(log)
     is_hub = with_hubs.join(hubs.withColumn("hub", F.lit(1)), "id", "left")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
+from adlens.functions.ids import ID_COLUMNS
 from adlens.operators.graph import connected_components
+from adlens.operators.identity import placeholder_merges, shared_id_hubs
 from adlens.plans.identity import contact_components
 from adlens.workspace import read_table
 
@@ -71,3 +74,14 @@ def test_contact_components_match_union_find(spark, data_root, sf):
     want = union_find(verts, links)
     got = {r.id: r.component for r in contact_components(spark, base).collect()}
     assert got == want
+
+
+def test_repeated_rows_are_regrouped_once(spark, scratch):
+    """Made-up log: 40 rows for each of three people who share the id "hub"."""
+    ids = [c for c, _ in ID_COLUMNS]
+    people = [{"imei": f"p{i}", "mac": "hub"} for i in range(3)] * 40
+    log = spark.createDataFrame([tuple(p.get(c, "") for c in ids) for p in people], ", ".join(f"{c} string" for c in ids))
+    assert [tuple(r) for r in placeholder_merges(log, 2, scratch).collect()] == [("IMp0", 4, 3, 1)]
+    assert {tuple(r) for r in shared_id_hubs(log, 2).collect()} == {("MChub", 3, 120)}
+    tables = [spark.read.parquet(f"{scratch}/{d}") for d in os.listdir(scratch)]
+    assert [t.count() for t in tables if "row" in t.columns] == [3]
