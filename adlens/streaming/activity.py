@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.ids import ID_COLUMNS, NO_ID_KEY, primary_user_key
 from adlens.functions.schema import AD_LOG_COLUMNS, LOG_LINE_SCHEMA
 from adlens.functions.time import hour_start, utc_wall_clock, wall_clock, wall_clock_instant
 from adlens.sources.log_lines import ingest_lines, read_log_lines_stream
-from adlens.streaming.jobs import batch_writer, read_batches, run_available
+from adlens.streaming.jobs import JOIN_STATE, batch_writer, finish, read_batches, start_available
 from adlens.workspace import finished_parts
 
 ALLOWANCE_HOURS = 48
@@ -44,11 +45,12 @@ def _published(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_batches(spark, path, schema, list(finished_parts(spark, path, "batch_id").values())).drop("batch_id")
 
 
-def run_late_lines(spark: SparkSession, source: str, out_dir: str, hours: int = ALLOWANCE_HOURS,
-                   max_files_per_trigger: int | None = None) -> None:
-    """Publish ``line_no, received_at, requestdate`` of new lines that are not on time, or have no readable time."""
+def start_late_lines(spark: SparkSession, source: str, out_dir: str, hours: int = ALLOWANCE_HOURS,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start publishing ``line_no, received_at, requestdate`` of new lines that are not on time, or have no readable time."""
     late = _typed(read_log_lines_stream(spark, source, max_files_per_trigger), []).where(~_is_on_time(hours))
-    run_available(late.select("line_no", "received_at", "requestdate"), "append", batch_writer(f"{out_dir}/late"), f"{out_dir}/late_checkpoint")
+    late = late.select("line_no", "received_at", "requestdate")
+    return start_available(late, "append", batch_writer(f"{out_dir}/late"), f"{out_dir}/late_checkpoint")
 
 
 def published_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -82,8 +84,8 @@ def run_click_through(spark: SparkSession, source: str, out_dir: str, hours: int
     clicked = impressions().withWatermark("time", _watermark(hours)).join(clicks.withWatermark("_time", _watermark(hours)), near, "left_semi")
     columns = ["digest", "hour", "adorderid"]
     out = impressions().select(*columns, F.lit(False).alias("clicked")).unionByName(clicked.select(*columns, F.lit(True).alias("clicked")))
-    run_available(out, "append", batch_writer(f"{out_dir}/shown"), f"{out_dir}/checkpoint")
-    run_late_lines(spark, source, out_dir, hours, max_files_per_trigger)
+    late = start_late_lines(spark, source, out_dir, hours, max_files_per_trigger)
+    finish(start_available(out, "append", batch_writer(f"{out_dir}/shown"), f"{out_dir}/checkpoint", JOIN_STATE), late)
 
 
 def published_click_through(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -112,8 +114,8 @@ def run_user_visits(spark: SparkSession, source: str, out_dir: str, hours: int =
     visits = users.groupBy("user_key", F.session_window("time", gap)).agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("rows"), F.count_if("is_click").alias("clicks"))
     out = visits.select("user_key", utc_wall_clock("first").alias("started_at"), utc_wall_clock("last").alias("ended_at"), "rows", "clicks")
-    run_available(out, "append", batch_writer(f"{out_dir}/visits"), f"{out_dir}/checkpoint")
-    run_late_lines(spark, source, out_dir, hours, max_files_per_trigger)
+    late = start_late_lines(spark, source, out_dir, hours, max_files_per_trigger)
+    finish(start_available(out, "append", batch_writer(f"{out_dir}/visits"), f"{out_dir}/checkpoint"), late)
 
 
 def published_user_visits(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from adlens.functions.schema import AD_LOG_COLUMNS, LOG_LINE_SCHEMA
@@ -50,3 +51,17 @@ def test_clicks_find_their_impression_across_a_restart(spark, scratch):
     activity.run_click_through(spark, landing, out)
     got = {tuple(r) for r in activity.published_click_through(spark, out).collect()}
     assert got == {(START, 7, 3, 2, 2 / 3), (START, 0, 1, 1, 1.0), (START + timedelta(hours=1), 7, 1, 1, 1.0)}
+
+
+def test_a_join_keeps_one_store_in_each_partition(spark, scratch):
+    """Every further store adds files to the checkpoint with each batch."""
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    arrive(spark, landing, 0, [(0, line(0)), (1, line(1, mode=3))])
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    activity.run_click_through(spark, landing, out)
+    state = f"{out}/checkpoint/state/0"
+    parts = [p for p in os.listdir(state) if p.isdigit()]
+    assert parts and all(any(f.endswith((".changelog", ".zip")) for f in os.listdir(f"{state}/{p}")) for p in parts)
+    assert not [d for d, _, _ in os.walk(state) if "keyToNumValues" in d]
+    assert spark.conf.get(name, None) == before
