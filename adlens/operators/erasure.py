@@ -4,6 +4,9 @@ A store is a Parquet folder partitioned by day. Erasing scans only the columns w
 then rewrites the days that hold a requested id and leaves the files of all others alone.
 The rewritten days are staged first. If a run breaks off while it replaces them, the next
 run with the same staging folder puts the staged rows in place again, so nothing is lost.
+
+A store that requests keep arriving for can take over the staged files themselves. Each row that
+stays is then written once, and no staging folder keeps a row that a later request erases.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from adlens.functions.time import wall_clock
 from adlens.operators.profiles import profile_pairs
-from adlens.workspace import path_exists, write_by_day
+from adlens.workspace import move_files, partition_folders, path_exists, write_by_day
 
 
 def log_day() -> Column:
@@ -42,22 +45,45 @@ def rows_per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def erase(spark: SparkSession, store: str, schema: StructType, ids: Column, requests: DataFrame, staging: str) -> None:
+def erase(spark: SparkSession, store: str, schema: StructType, ids: Column, requests: DataFrame, staging: str, move: bool = False) -> None:
     """Remove the rows of ``store`` whose ``ids`` hold an ``id`` of ``requests``; all others stay, repeats included.
 
     Null ids ask for nothing. ``staging`` belongs to these requests alone: running them again is harmless.
+    With ``move`` the store takes over the staged files, which must be on its file system, instead of a copy of their rows.
     """
     if not path_exists(spark, f"{staging}/days/_SUCCESS"):
         _stage(spark, store, schema, ids, requests, staging)
     days = spark.read.schema("day string, rows long").parquet(f"{staging}/days").collect()
     if not days:
         return
+    # Neither a dynamic overwrite nor a move replaces days that nothing is left of.
+    bare = ["day=" + ("__HIVE_DEFAULT_PARTITION__" if r["day"] is None else r["day"]) for r in days if not r["rows"]]
     kept = read_store(spark, f"{staging}/rows", schema)
+    if move:
+        _take_over(kept, store, bare, staging)
+        return
     write_by_day(kept, store, "overwrite", partitionOverwriteMode="dynamic")
-    # A dynamic overwrite only replaces days that it has rows for; nothing is left of these.
-    for day in [r["day"] for r in days if not r["rows"]]:
-        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        kept.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/day={folder}")
+    _empty(kept, store, bare)
+
+
+def _empty(kept: DataFrame, store: str, folders: list[str]) -> None:
+    """Replace what ``folders`` of the store hold by no row of ``kept``."""
+    for folder in folders:
+        kept.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/{folder}")
+
+
+def _take_over(kept: DataFrame, store: str, bare: list[str], staging: str) -> None:
+    """Empty the days that were staged and those left ``bare``, then move the staged files there.
+
+    Once all are emptied, a mark says so: a run that broke off while it moved files only moves the others.
+    """
+    spark = kept.sparkSession
+    staged = partition_folders(spark, f"{staging}/rows", "day")
+    if not path_exists(spark, f"{staging}/emptied/_SUCCESS"):
+        _empty(kept, store, [*staged, *bare])
+        spark.range(0).write.mode("overwrite").parquet(f"{staging}/emptied")
+    for folder in staged:
+        move_files(spark, f"{staging}/rows/{folder}", f"{store}/{folder}")
 
 
 def _is_set(bits: str, position: str) -> Column:

@@ -20,7 +20,7 @@ def run_erasure(spark: SparkSession, source: str, folder: str, max_files_per_tri
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for name, (path, schema, ids) in stores(folder).items():
-            erase(spark, path, schema, ids, batch.select("id"), f"{folder}/staging/{name}/{batch_id}")
+            erase(spark, path, schema, ids, batch.select("id"), f"{folder}/staging/{name}/{batch_id}", True)
 
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:

@@ -70,6 +70,27 @@ def test_erasure_that_broke_off_is_completed(spark, store, scratch):
     assert stored(spark, store) == want
 
 
+def test_moved_days_are_completed_and_leave_no_copy(spark, store, scratch, monkeypatch):
+    """The run breaks off after the days were emptied and one of them was filled again; the next one fills the others."""
+    want, real, calls = Counter(r for r in ROWS if r[0] not in ("IM2", "IM5", "IM4")), erasure.move_files, []
+    requests = spark.createDataFrame([("IM2",), ("IM5",), ("IM4",)], "id string")
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("made to fail between two days")
+        real(*args)
+
+    monkeypatch.setattr(erasure, "move_files", failing)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        erasure.erase(spark, store, STORE, erasure.profile_ids(), requests, f"{scratch}/a", True)
+    assert stored(spark, store) != want
+    for _ in range(2):
+        erasure.erase(spark, store, STORE, erasure.profile_ids(), requests, f"{scratch}/a", True)
+        assert stored(spark, store) == want
+    assert not files(f"{scratch}/a/rows")
+
+
 def test_requests_of_a_failed_batch_are_applied_again(spark, data_root, scratch, monkeypatch):
     base, source = f"{data_root}/sf0.001", f"{scratch}/requests"
     requests = spark.read.parquet(f"{base}/erasure_requests.parquet")
