@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from adlens.functions.time import wall_clock
 from adlens.operators.profiles import profile_pairs
-from adlens.workspace import move_files, partition_folders, path_exists, write_by_day
+from adlens.workspace import move_files, partition_folder, partition_folders, path_exists, write_by_day
 
 
 def log_day() -> Column:
@@ -53,14 +53,15 @@ def erase(spark: SparkSession, store: str, schema: StructType, ids: Column, requ
     """
     if not path_exists(spark, f"{staging}/days/_SUCCESS"):
         _stage(spark, store, schema, ids, requests, staging)
-    days = spark.read.schema("day string, rows long").parquet(f"{staging}/days").collect()
+    days = erased_per_day(spark, f"{staging}/days").collect()
     if not days:
         return
+    staged = partition_folders(spark, f"{staging}/rows", "day")
     # Neither a dynamic overwrite nor a move replaces days that nothing is left of.
-    bare = ["day=" + ("__HIVE_DEFAULT_PARTITION__" if r["day"] is None else r["day"]) for r in days if not r["rows"]]
+    bare = [f for f in (partition_folder(spark, "day", r["day"]) for r in days) if f not in staged]
     kept = read_store(spark, f"{staging}/rows", schema)
     if move:
-        _take_over(kept, store, bare, staging)
+        _take_over(kept, store, staged, bare, staging)
         return
     write_by_day(kept, store, "overwrite", partitionOverwriteMode="dynamic")
     _empty(kept, store, bare)
@@ -72,13 +73,12 @@ def _empty(kept: DataFrame, store: str, folders: list[str]) -> None:
         kept.drop("day").limit(0).write.mode("overwrite").parquet(f"{store}/{folder}")
 
 
-def _take_over(kept: DataFrame, store: str, bare: list[str], staging: str) -> None:
-    """Empty the days that were staged and those left ``bare``, then move the staged files there.
+def _take_over(kept: DataFrame, store: str, staged: list[str], bare: list[str], staging: str) -> None:
+    """Empty the days that were ``staged`` and those left ``bare``, then move the staged files there.
 
     Once all are emptied, a mark says so: a run that broke off while it moved files only moves the others.
     """
     spark = kept.sparkSession
-    staged = partition_folders(spark, f"{staging}/rows", "day")
     if not path_exists(spark, f"{staging}/emptied/_SUCCESS"):
         _empty(kept, store, [*staged, *bare])
         spark.range(0).write.mode("overwrite").parquet(f"{staging}/emptied")
@@ -93,7 +93,7 @@ def _is_set(bits: str, position: str) -> Column:
 
 
 def _stage(spark: SparkSession, store: str, schema: StructType, ids: Column, requests: DataFrame, staging: str) -> None:
-    """Store the requests' effect: the rows that stay of each day they touch, and how many these are."""
+    """Store the requests' effect: the rows that stay of each day they touch, and how many others it loses."""
     number = F.col("_metadata.row_index") + 1
     bucket, bit = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
     place = [F.col("_metadata.file_path").alias("_file"), bucket.alias("_bucket"), bit.alias("_bit")]
@@ -102,26 +102,27 @@ def _stage(spark: SparkSession, store: str, schema: StructType, ids: Column, req
     # One row for each id that a row holds; a stored table of ids is broadcast only while it is small.
     held = read_store(spark, store, schema).select("day", *place, F.explode(ids).alias("id"))
     found = held.join(spark.read.schema("id string").parquet(f"{staging}/ids"), "id", "left_semi")
-    found.select("day", "_file", "_bucket", "_bit").write.mode("overwrite").parquet(f"{staging}/found")
-    found = spark.read.schema("day string, _file string, _bucket long, _bit long").parquet(f"{staging}/found")
-    touched = found.select("day", F.lit(0).cast("long").alias("rows")).distinct()
-    days = [r["day"] for r in touched.collect()]
+    # A bitmap takes one bit for each stored row, so it can go to every task and whole rows are never shuffled.
+    bits = found.repartition("_file", "_bucket").groupBy("day", "_file", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    bits.toDF("_gone_day", "_gone_file", "_gone_bucket", "_bits").write.mode("overwrite").parquet(f"{staging}/bits")
+    gone = spark.read.schema("_gone_day string, _gone_file string, _gone_bucket long, _bits binary").parquet(f"{staging}/bits")
+    erased = gone.groupBy(F.col("_gone_day").alias("day")).agg(F.sum(F.bitmap_count("_bits")).alias("erased"))
+    days = [r["day"] for r in erased.collect()]
     if days:
-        # A bitmap takes one bit for each stored row, so it can go to every task and whole rows are never shuffled.
-        bits = found.repartition("_file", "_bucket").groupBy("_file", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
-        bits.toDF("_gone_file", "_gone_bucket", "_bits").write.mode("overwrite").parquet(f"{staging}/bits")
-        gone = spark.read.schema("_gone_file string, _gone_bucket long, _bits binary").parquet(f"{staging}/bits")
         rows = read_store(spark, store, schema).where(on_days(days)).select("*", *place)
         here = (F.col("_file") == F.col("_gone_file")) & (F.col("_bucket") == F.col("_gone_bucket"))
-        kept = rows.join(F.broadcast(gone), here & _is_set("_bits", "_bit"), "left_anti")
+        kept = rows.join(F.broadcast(gone.drop("_gone_day")), here & _is_set("_bits", "_bit"), "left_anti")
         write_by_day(kept.select(*schema.fieldNames()), f"{staging}/rows", "overwrite")
-        touched = touched.unionByName(rows_per_day(read_store(spark, f"{staging}/rows", schema)))
-    touched.groupBy("day").agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(f"{staging}/days")
+    erased.write.mode("overwrite").parquet(f"{staging}/days")
+
+
+def erased_per_day(spark: SparkSession, *paths: str) -> DataFrame:
+    """``day, erased``: the rows that each day lost, as ``erase`` stored them in the folders ``days`` of its staging folders."""
+    return spark.read.schema("day string, erased long").parquet(*paths)
 
 
-def account(source: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """``source, day, rows, erased``: the rows of each day ``before``, and how many of them are gone."""
-    left = after.select(F.col("day").alias("_day"), F.col("rows").alias("_left"))
-    gone = F.col("rows") - F.coalesce("_left", F.lit(0))
-    return before.join(left, F.col("day").eqNullSafe(F.col("_day")), "left").select(
-        F.lit(source).alias("source"), "day", "rows", gone.alias("erased"))
+def account(source: str, before: DataFrame, erased: DataFrame) -> DataFrame:
+    """``source, day, rows, erased``: the rows of each day ``before``, and how many were erased since, by one or more runs."""
+    gone = erased.groupBy(F.col("day").alias("_day")).agg(F.sum("erased").alias("_erased"))
+    return before.join(gone, F.col("day").eqNullSafe(F.col("_day")), "left").select(
+        F.lit(source).alias("source"), "day", "rows", F.coalesce("_erased", F.lit(0)).alias("erased"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from adlens.functions.ids import all_user_ids
 from adlens.functions.schema import AD_LOG_SCHEMA
 from adlens.operators import erasure as E
-from adlens.workspace import cut_lineage, read_table, run_dir, write_by_day
+from adlens.workspace import cut_lineage, path_exists, read_table, run_dir, write_by_day
 
 LOG_SCHEMA = StructType([*AD_LOG_SCHEMA.fields, StructField("day", StringType())])
 PROFILE_SCHEMA = StructType([StructField(c, StringType()) for c in ("user_key", "tags", "day")])
@@ -33,11 +33,17 @@ def store_tables(spark: SparkSession, base_dir: str, folder: str) -> dict[str, D
     return counts
 
 
+def staging(folder: str, name: str, batch: int | str) -> str:
+    """Where a ``batch`` of requests prepares its changes of the stored table ``name``."""
+    return f"{folder}/staging/{name}/{batch}"
+
+
 def accounted(spark: SparkSession, folder: str, before: dict[str, DataFrame]) -> DataFrame:
-    """Rows and erased rows of each stored table and day."""
+    """Rows of each stored table and day, and how many of them all batches of requests erased."""
+    asked = path_exists(spark, f"{folder}/staging")  # not if no request ever came
     ad_log, profiles = (
-        E.account(name, before[name], cut_lineage(E.rows_per_day(E.read_store(spark, path, schema)), f"{folder}/counts"))
-        for name, (path, schema, _) in stores(folder).items())
+        E.account(name, rows, E.erased_per_day(spark, *([f"{staging(folder, name, '*')}/days"] if asked else [])))
+        for name, rows in before.items())
     return ad_log.unionByName(profiles)
 
 
@@ -49,5 +55,5 @@ def erase_user_data(spark: SparkSession, base_dir: str, requests: DataFrame) ->
     folder = run_dir(spark, "erase_user_data")
     before = store_tables(spark, base_dir, folder)
     for name, (path, schema, ids) in stores(folder).items():
-        E.erase(spark, path, schema, ids, requests, f"{folder}/staging/{name}")
+        E.erase(spark, path, schema, ids, requests, staging(folder, name, 0))
     return accounted(spark, folder, before)

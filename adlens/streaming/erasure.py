@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.erasure import erase
-from adlens.plans.erasure import accounted, store_tables, stores
+from adlens.plans.erasure import accounted, staging, store_tables, stores
 from adlens.streaming.jobs import run_available
 
 REQUEST_SCHEMA = "request_id long, requested_at timestamp, id string"
@@ -20,7 +20,7 @@ def run_erasure(spark: SparkSession, source: str, folder: str, max_files_per_tri
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         for name, (path, schema, ids) in stores(folder).items():
-            erase(spark, path, schema, ids, batch.select("id"), f"{folder}/staging/{name}/{batch_id}", True)
+            erase(spark, path, schema, ids, batch.select("id"), staging(folder, name, batch_id), True)
 
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:

@@ -17,6 +17,7 @@ from adlens.operators import audiences, erasure, identity
 from adlens.plans import audiences as jobs
 from adlens.plans.profiles import user_tag_profiles
 from adlens.streaming import erasure as live
+from adlens.workspace import cut_lineage
 
 STORE = StructType([StructField(c, StringType()) for c in ("user_key", "tags", "day")])
 ROWS = [
@@ -91,6 +92,30 @@ def test_moved_days_are_completed_and_leave_no_copy(spark, store, scratch, monke
     assert not files(f"{scratch}/a/rows")
 
 
+def test_erased_rows_are_counted_by_day_when_they_are_found(spark, store, scratch):
+    """Rows that arrive between two requests don't hide erased ones, and days are emptied whatever their names are."""
+    late = [("IM9", "(K,1)", "d1"), ("IM9", "(K,1)", "a:b%2F c"), ("IM8", "(IM9,0),(IM1,0)", None)]
+    before = cut_lineage(erasure.rows_per_day(erasure.read_store(spark, store, STORE)), scratch)
+    erase(spark, store, ["IM1", "IM4", "IM2"], f"{scratch}/a")
+    spark.createDataFrame(late, STORE).write.mode("append").partitionBy("day").parquet(store)
+    erase(spark, store, ["IM1", "IM9"], f"{scratch}/b")
+    erase(spark, store, ["IM1", "nobody", None], f"{scratch}/c")
+    assert stored(spark, store) == Counter(ROWS[5:])
+    lost = erasure.erased_per_day(spark, *[f"{scratch}/{x}/days" for x in "abc"])
+    assert sorted(map(str, map(tuple, lost.collect()))) == sorted(map(str, [
+        ("d1", 3), ("d2", 1), (None, 1), ("d1", 1), ("a:b%2F c", 1), (None, 1)]))
+    got = {tuple(r) for r in erasure.account("store", before, lost).collect()}
+    assert got == {("store", "d1", 3, 4), ("store", "d2", 1, 1), ("store", None, 1, 2), ("store", "d3", 2, 0)}
+
+
+def test_stores_that_nobody_asks_about_are_accounted_for(spark, data_root, scratch):
+    base, source = f"{data_root}/sf0.001", f"{scratch}/requests"
+    os.mkdir(source)
+    rows = live.erase_user_data_stream(spark, base, source, f"{scratch}/run").collect()
+    assert {r["source"] for r in rows} == {"ad_events", "profile_store"} and not any(r["erased"] for r in rows)
+    assert sum(r["rows"] for r in rows if r["source"] == "ad_events") == spark.read.parquet(f"{base}/ad_events.parquet").count()
+
+
 def test_requests_of_a_failed_batch_are_applied_again(spark, data_root, scratch, monkeypatch):
     base, source = f"{data_root}/sf0.001", f"{scratch}/requests"
     requests = spark.read.parquet(f"{base}/erasure_requests.parquet")
