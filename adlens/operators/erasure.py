erase_user_data: find the requested ids once, and move the staged days into the store

Symptom: the job read the log and the profiles again for each stored table that it erased from, and wrote every row that stays twice.
Evidence: over 950,000 log rows it read 6,992,889 rows. The query for the requested ids ran once for each of the two tables, and a stage of 24 task seconds only copied the staged rows of 85 columns into the store.
Fix: the different ids are stored once, before the tables are searched, also for each batch of erase_user_data_stream. The store takes over the staged files, as the stream's store does already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1867 -> 1384 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.48 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 8242 -> 5745 s, shuffle 3.06 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 22.74 -> 15.07 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1753 -> 1453 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.48 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -5,7 +5,7 @@ then rewrites the days that hold a requested id and leaves the files of all othe
 The rewritten days are staged first. If a run breaks off while it replaces them, the next
 run with the same staging folder puts the staged rows in place again, so nothing is lost.
 
-A store that requests keep arriving for can take over the staged files themselves. Each row that
+A store on the same file system can take over the staged files themselves. Each row that
 stays is then written once, and no staging folder keeps a row that a later request erases.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from adlens.functions.time import wall_clock
 from adlens.operators.profiles import profile_pairs
-from adlens.workspace import move_files, partition_folder, partition_folders, path_exists, write_by_day
+from adlens.workspace import cut_lineage, move_files, partition_folder, partition_folders, path_exists, write_by_day
 
 
 def log_day() -> Column:
@@ -45,10 +45,16 @@ def rows_per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def stored_ids(requests: DataFrame, folder: str) -> DataFrame:
+    """The different ids of ``requests``, stored under ``folder``: however many tables are searched for them, they are found once."""
+    return cut_lineage(requests.where("id IS NOT NULL").select("id").distinct(), folder)
+
+
 def erase(spark: SparkSession, store: str, schema: StructType, ids: Column, requests: DataFrame, staging: str, move: bool = False) -> None:
     """Remove the rows of ``store`` whose ``ids`` hold an ``id`` of ``requests``; all others stay, repeats included.
 
     Null ids ask for nothing. ``staging`` belongs to these requests alone: running them again is harmless.
+    To search several stores, pass what ``stored_ids`` returns.
     With ``move`` the store takes over the staged files, which must be on its file system, instead of a copy of their rows.
     """
     if not path_exists(spark, f"{staging}/days/_SUCCESS"):
@@ -97,11 +103,9 @@ def _stage(spark: SparkSession, store: str, schema: StructType, ids: Column, req
     number = F.col("_metadata.row_index") + 1
     bucket, bit = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
     place = [F.col("_metadata.file_path").alias("_file"), bucket.alias("_bucket"), bit.alias("_bit")]
-    wanted = requests.where("id IS NOT NULL").select("id").distinct()
-    wanted.write.mode("overwrite").parquet(f"{staging}/ids")
     # One row for each id that a row holds; a stored table of ids is broadcast only while it is small.
     held = read_store(spark, store, schema).select("day", *place, F.explode(ids).alias("id"))
-    found = held.join(spark.read.schema("id string").parquet(f"{staging}/ids"), "id", "left_semi")
+    found = held.join(requests, "id", "left_semi")
     # A bitmap takes one bit for each stored row, so it can go to every task and whole rows are never shuffled.
     bits = found.repartition("_file", "_bucket").groupBy("day", "_file", "_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
     bits.toDF("_gone_day", "_gone_file", "_gone_bucket", "_bits").write.mode("overwrite").parquet(f"{staging}/bits")

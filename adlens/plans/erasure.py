@@ -54,6 +54,7 @@ def erase_user_data(spark: SparkSession, base_dir: str, requests: DataFrame) ->
     """
     folder = run_dir(spark, "erase_user_data")
     before = store_tables(spark, base_dir, folder)
+    asked = E.stored_ids(requests, f"{folder}/staging/ids")
     for name, (path, schema, ids) in stores(folder).items():
-        E.erase(spark, path, schema, ids, requests, staging(folder, name, 0))
+        E.erase(spark, path, schema, ids, asked, staging(folder, name, 0), move=True)
     return accounted(spark, folder, before)

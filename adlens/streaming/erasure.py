@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators.erasure import erase
+from adlens.operators.erasure import erase, stored_ids
 from adlens.plans.erasure import accounted, staging, store_tables, stores
 from adlens.streaming.jobs import run_available
 
@@ -19,8 +19,9 @@ def run_erasure(spark: SparkSession, source: str, folder: str, max_files_per_tri
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        asked = stored_ids(batch, f"{folder}/staging/ids")
         for name, (path, schema, ids) in stores(folder).items():
-            erase(spark, path, schema, ids, batch.select("id"), staging(folder, name, batch_id), True)
+            erase(spark, path, schema, ids, asked, staging(folder, name, batch_id), True)
 
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adlens.operators import audiences, erasure, identity
-from adlens.plans import audiences as jobs
+from adlens.plans import audiences as jobs, erasure as plans
 from adlens.plans.profiles import user_tag_profiles
 from adlens.streaming import erasure as live
 from adlens.workspace import cut_lineage
@@ -108,6 +108,27 @@ def test_erased_rows_are_counted_by_day_when_they_are_found(spark, store, scratc
     assert got == {("store", "d1", 3, 4), ("store", "d2", 1, 1), ("store", None, 1, 2), ("store", "d3", 2, 0)}
 
 
+def test_requests_are_found_once_and_rows_that_stay_are_stored_once(spark, data_root, scratch, monkeypatch):
+    base, seen = f"{data_root}/sf0.001", spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(plans, "run_dir", lambda *_: f"{scratch}/run")
+
+    @F.udf("string")
+    def found(i):
+        seen.add(1)
+        return i
+
+    log = spark.read.parquet(f"{base}/ad_events.parquet").select(plans.all_user_ids().alias("ids")).where("size(ids) > 0")
+    wanted = [log.first().ids[0], "nobody", None, "nobody"]
+    asked = spark.createDataFrame([(i,) for i in wanted], "id string").select(found.asNondeterministic()("id").alias("id"))
+    rows = plans.erase_user_data(spark, base, asked).collect()
+    assert seen.value == len(wanted)
+    assert sum(r.erased for r in rows if r.source == "ad_events") == log.where(F.array_contains("ids", wanted[0])).count() > 0
+    assert not [f for f in files(f"{scratch}/run/staging") if "/rows/" in f]
+    left = spark.read.schema(plans.LOG_SCHEMA).parquet(f"{scratch}/run/ad_events")
+    assert left.count() == sum(r.rows - r.erased for r in rows if r.source == "ad_events")
+    assert not left.where(F.array_contains(plans.all_user_ids(), wanted[0])).count()
+
+
 def test_stores_that_nobody_asks_about_are_accounted_for(spark, data_root, scratch):
     base, source = f"{data_root}/sf0.001", f"{scratch}/requests"
     os.mkdir(source)
