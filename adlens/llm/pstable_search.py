op3_multiprobe_search: rank a query's buckets once for each table, not again in every block

Symptom: most of the search's CPU time went into Python workers, and the time for a GB rose with the number of vectors.
Evidence: over 51,300 vectors the stage that compares queries with blocks took 21 task seconds. In a profile of one block, 0.93 of 1.30 s ranked all 2,233 buckets of the table for every query, although each query's ranking was already known from choosing its blocks.
Fix: a query now brings along the last bucket that it visits. A block estimates the chances of its own buckets and keeps those that come no later.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 504 -> 397 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 16295 -> 3897 s, shuffle 22.73 -> 22.79 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 106 -> 26 s, peak JVM execution memory of a task 176 -> 210 MB; with hot keys, at 0.6 GB of input CPU 440 -> 401 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -88,8 +88,8 @@ class _Index:
         at = np.searchsorted(self.buckets[table], codes)
         return self.first_block[table][at] + salt % self.parts[table][at]
 
-    def visited(self, queries: np.ndarray, distance: np.ndarray, table: int) -> np.ndarray:
-        """For each query, which of the table's buckets it visits, given how far away its neighbours are."""
+    def _inside(self, queries: np.ndarray, distance: np.ndarray, table: int) -> np.ndarray:
+        """The estimated chance that a neighbour ``distance`` away lies in each cell, for each query and direction."""
         scaled = queries * (self.norm / np.linalg.norm(queries, axis=1))[:, None]
         # Summed in the order of the coordinates, so a query visits the same buckets in whatever batch it comes.
         at = np.zeros((len(queries), self.hashing.directions))
@@ -102,11 +102,19 @@ class _Index:
         below = (1 + np.tanh(np.sqrt(2 / np.pi) * (z + 0.044715 * z**3))) / 2  # the normal distribution, closely
         # Cells too far off for a chance still come in order of their distance.
         gap = np.maximum(0, np.maximum(z[:, :, :-1], -z[:, :, 1:]))
-        inside = np.diff(below, axis=2) + 1e-12 / (1 + gap**2)
-        cells = self.buckets[table][:, None] // _CELLS ** np.arange(self.hashing.directions) % _CELLS
-        chance = np.ones((len(queries), len(cells)))
+        return np.diff(below, axis=2) + 1e-12 / (1 + gap**2)
+
+    def _chance(self, inside: np.ndarray, places: np.ndarray, table: int) -> np.ndarray:
+        """For each query, the chance of the buckets at ``places``: a row of them for all queries, or a column with one for each."""
+        cells = self.buckets[table][places][..., None] // _CELLS ** np.arange(self.hashing.directions) % _CELLS
+        query, chance = np.arange(len(inside))[:, None], np.ones((len(inside), places.shape[1]))
         for i in range(self.hashing.directions):
-            chance *= inside[:, i, cells[:, i]]
+            chance *= inside[query, i, cells[..., i]]
+        return chance
+
+    def visited(self, queries: np.ndarray, distance: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, which of the table's buckets it visits, given how far away its neighbours are, and the place of the last."""
+        chance = self._chance(self._inside(queries, distance, table), np.arange(len(self.buckets[table]))[None], table)
         order = np.argsort(-chance, axis=1, kind="stable")
         ranked = np.take_along_axis(chance, order, axis=1)
         before = np.cumsum(ranked, axis=1) - ranked
@@ -115,7 +123,13 @@ class _Index:
         more = (before < self.hashing.reach * chance.sum(axis=1, keepdims=True)) | (held < self.enough)
         out = np.empty(chance.shape, bool)
         np.put_along_axis(out, order, more, axis=1)
-        return out
+        return out, order[np.arange(len(order)), more.sum(axis=1) - 1]
+
+    def visited_among(self, places: np.ndarray, queries: np.ndarray, distance: np.ndarray, last: np.ndarray, table: int) -> np.ndarray:
+        """What ``visited`` says of the buckets at ``places``, from the ``last`` bucket of each query, without ranking all others."""
+        inside = self._inside(queries, distance, table)
+        chance, least = self._chance(inside, places[None], table), self._chance(inside, last[:, None], table)
+        return (chance > least) | ((chance == least) & (places <= last[:, None]))
 
 
 def _distances(queries: np.ndarray, sample: np.ndarray, nth: int, norm: float) -> np.ndarray:
@@ -153,11 +167,12 @@ def _compare(index: _Index, k: int):
         if len(data) and len(queries):
             data = data.sort_values(["first", "id"])  # among equal scores the smaller row number wins
             x, first, ids = np.stack(data["vector"]), data["first"].to_numpy(), data["id"].to_numpy()
-            local = np.searchsorted(index.buckets[key[0]], data["bucket"].to_numpy())
+            places, local = np.unique(np.searchsorted(index.buckets[key[0]], data["bucket"].to_numpy()), return_inverse=True)
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at : at + 512]
                 q = np.stack(part["vector"])
-                query, row, score = _best(q, x, index.visited(q, part["distance"].to_numpy(), key[0])[:, local], k)
+                seen = index.visited_among(places, q, part["distance"].to_numpy(), part["last"].to_numpy(), key[0])
+                query, row, score = _best(q, x, seen[:, local], k)
                 ends = np.searchsorted(query, np.arange(len(q) + 1))
                 for name, a, b in zip(part["id"], ends, ends[1:], strict=False):
                     out.append((name, int(key[1]) % groups, -score[a:b], first[row[a:b]], ids[row[a:b]]))
@@ -222,17 +237,17 @@ def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes
     def block(bucket: pd.Series, salt: pd.Series, table: pd.Series) -> pd.Series:
         return pd.Series(index.block_of(bucket.to_numpy(), salt.to_numpy(), int(table.iloc[0])))
 
-    @F.pandas_udf("array<struct<table:int,block:long>>")
+    @F.pandas_udf("array<struct<table:int,block:long,last:long>>")
     def blocks(vector: pd.Series, distance: pd.Series) -> pd.Series:
         out: list[list[dict]] = [[] for _ in vector]
         for at in range(0, len(vector), 512):
             q, far = np.stack(vector.iloc[at : at + 512]), distance.iloc[at : at + 512].to_numpy()
             for t in range(index.hashing.tables):
-                seen, start, parts = index.visited(q, far, t), index.first_block[t], index.parts[t]
+                (seen, last), start, parts = index.visited(q, far, t), index.first_block[t], index.parts[t]
                 for i, row in enumerate(seen):
                     own = np.unique(start[row])
                     more = [np.arange(a, a + n) for a, n in zip(start[row & (parts > 1)], parts[row & (parts > 1)], strict=True)]
-                    out[at + i] += [{"table": t, "block": int(b)} for b in np.unique(np.concatenate([own, *more]))]
+                    out[at + i] += [{"table": t, "block": int(b), "last": int(last[i])} for b in np.unique(np.concatenate([own, *more]))]
         return pd.Series(out)
 
     stored = data[0]

@@ -288,3 +288,21 @@ def test_search_compares_a_part_of_the_queries_at_a_time(spark, monkeypatch):
     frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     got = pstable_search.nearest(frame, F.lit(True), 5, pstable_search.Hashing(block=100))
     assert got.count() == 5 * 600
+
+
+@pytest.mark.parametrize("reach", [0.5, 0.95, 2.0])
+def test_blocks_know_visited_buckets_without_ranking_all(reach):
+    """A few queries at a time, over any part of the buckets; queries between two cells give buckets of equal chance."""
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(900, 6)).round(1)
+    index = pstable_search._Index(6, np.linalg.norm(x, axis=1).max(), 21, pstable_search.Hashing(reach=reach))
+    index.directions[0][:, 1] = index.directions[0][:, 0]  # cells of two directions have the same chances
+    index.shift[0][1] = index.shift[0][0]
+    codes = np.unique(np.concatenate([index.codes(x, 0), rng.integers(0, 16**4, 500)]))
+    index.add_table(codes, rng.integers(1, 9, len(codes)))
+    queries, far = x[:80], rng.uniform(0.01, 9, 80)
+    seen, last = index.visited(queries, far, 0)
+    for some in (np.arange(len(codes)), np.sort(rng.choice(len(codes), 70, replace=False)), np.array([0])):
+        for part in (slice(0, 80), slice(3, 4), slice(17, 60)):
+            got = index.visited_among(some, queries[part], far[part], last[part], 0)
+            assert (got == seen[part][:, some]).all()
