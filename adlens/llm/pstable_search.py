op3_multiprobe_search: compare only the best candidates when lists are merged

Symptom: after the comparison of vectors, merging the lists of candidates took the most JVM time of the search.
Evidence: the merging stage took 6.6 CPU seconds over 51,300 vectors. Spark removes copies from a list of structs by comparing every item with every other, so the time grew with the square of the lists' length.
Fix: lists are sorted first. A vector comes at most once for each table, so only the first items, that many times the number wanted, are searched for copies.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 504 -> 397 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 16295 -> 3897 s, shuffle 22.73 -> 22.79 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 106 -> 26 s, peak JVM execution memory of a task 176 -> 210 MB; with hot keys, at 0.6 GB of input CPU 440 -> 401 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -232,6 +232,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, hashing: Hashing = Has
     return _search(data, asked, cut_lineage(queries, folder), classes, index, k)
 
 
+def _smallest(lists: str, n: int, copies: int) -> Column:
+    """The ``n`` smallest different items of a group's ``lists``, in order; none may come more than ``copies`` times.
+
+    Spark finds copies by comparing every item with every other, so only the first of the sorted items are compared.
+    """
+    items = F.sort_array(F.flatten(F.collect_list(lists)))
+    return F.slice(F.array_distinct(F.slice(items, 1, copies * n)), 1, n)
+
+
 def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes: DataFrame, index: _Index, k: int) -> DataFrame:
     @F.pandas_udf("long")
     def block(bucket: pd.Series, salt: pd.Series, table: pd.Series) -> pd.Series:
@@ -263,7 +272,7 @@ def _search(data: list[DataFrame], asked: DataFrame, queries: DataFrame, classes
     found = spread.groupBy(*place, "share").cogroup(sent.groupBy(*place, "share")).applyInPandas(
         _compare(index, k + 1), "query string, part int, minus array<double>, first array<long>, id array<string>")
     # Tables may find the same vector. Merging in two steps keeps the lists short however many blocks there are.
-    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k + 1).alias("near")
+    best = _smallest("near", k + 1, index.hashing.tables).alias("near")
     merged = found.select("query", "part", F.arrays_zip("minus", "first", "id").alias("near")).groupBy("query", "part").agg(best)
     top = merged.groupBy("query").agg(best).select("query", F.explode("near").alias("n")).select(
         "query", (-F.col("n.minus")).alias("score"), F.col("n.id").alias("id")).join(classes.select("id", "members"), "id")

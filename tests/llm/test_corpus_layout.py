@@ -306,3 +306,17 @@ def test_blocks_know_visited_buckets_without_ranking_all(reach):
         for part in (slice(0, 80), slice(3, 4), slice(17, 60)):
             got = index.visited_among(some, queries[part], far[part], last[part], 0)
             assert (got == seen[part][:, some]).all()
+
+
+def test_merged_candidates_are_the_smallest_different_ones(spark):
+    """Every item comes once or twice, in the same list or in two; some groups have fewer items than asked for."""
+    rng, rows, want = np.random.default_rng(13), [], {}
+    for group, size in enumerate([0, 1, 4, 5, 6, 60]):
+        items = [(float(-rng.integers(0, 9)), i, f"v{i}") for i in range(size)]
+        both = [*items, *items[::2], *items[1:4:2]]
+        want[group] = sorted(items)[:5]
+        parts = rng.integers(0, 4, len(both))
+        rows += [(group, [x for x, p in zip(both, parts, strict=True) if p == n]) for n in range(4)]
+    frame = spark.createDataFrame(rows, "group int, near array<struct<minus:double,first:long,id:string>>")
+    got = frame.groupBy("group").agg(pstable_search._smallest("near", 5, 2).alias("near")).collect()
+    assert {r.group: [tuple(x) for x in r.near] for r in got} == want
